@@ -49,12 +49,14 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.000001"))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return _norm(tuple(v))
+        return _norm(v.asDict())
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
     return v
