@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from opsledger.functions.money import money, ratio_cents, zero
 from opsledger.functions.status import opening_payment_status, paid_status
 from opsledger.operators.folds import admit_within_cap
-from opsledger.operators.versions import count_versions, distinct_by, earliest_by, latest_by
+from opsledger.operators.keys import append_new
+from opsledger.operators.versions import count_versions, earliest_by, latest_by
 from opsledger.plans.sqltext import half_up_div
 from opsledger.session import scratch_path
 from opsledger.sources.tables import SCHEMAS, read_table
@@ -173,27 +174,10 @@ def treatment_defaults(new: DataFrame) -> DataFrame:
     return out
 
 
-def insert_ignore(target: DataFrame, new: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Rows of ``new`` whose key is not in ``target``; within the batch the first copy wins."""
-    first = earliest_by(new, keys, order)
-    return first.join(target.select(*keys), keys, "left_anti").select(*new.columns)
-
-
 def append_treatments(spark: SparkSession, new: DataFrame, table_path: str) -> int:
     """Append unseen treatments (defaults filled) to the treatment table; returns rows added."""
-    schema = SCHEMAS["treatments"]
-    if os.path.exists(table_path):
-        target = spark.read.schema(schema).parquet(table_path)
-    else:
-        target = spark.createDataFrame([], schema)
-    fresh = insert_ignore(target, treatment_defaults(new), ["treatment_id"], ["recorded_at"])
-    staged = scratch_path(spark, "treatments-staged")
-    fresh.write.parquet(staged)
-    added = spark.read.parquet(staged)
-    count = added.count()
-    if count:
-        added.write.mode("append").parquet(table_path)
-    return count
+    return append_new(spark, treatment_defaults(new), table_path, ["treatment_id"], ["recorded_at"],
+                      SCHEMAS["treatments"])
 
 
 def doctor_performance(treatments: DataFrame, bills: DataFrame) -> DataFrame:

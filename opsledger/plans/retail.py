@@ -7,6 +7,7 @@ whose repeats (a line re-sent with the same ``order_item_id``) count once.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from opsledger.functions.money import money, zero, rate, ratio_cents
 from opsledger.functions.status import catalog_stock_status
 from opsledger.operators.quality import check_foreign_keys, check_rows, check_unique, not_null_rules
 from opsledger.operators.scans import DEFAULT_BUCKET_WIDTH, id_bucket, running_sum_before
+from opsledger.operators.keys import append_new, with_file_order
 from opsledger.operators.versions import distinct_by
 from opsledger.plans.sqltext import half_up_div, utc_date as sql_utc_date
-from opsledger.sources.tables import read_table
+from opsledger.session import scratch_path
+from opsledger.sources.tables import SCHEMAS, read_table, table_path
 
 ORDER_TAX_RATE = "0.08"
 AS_OF = dt.date(2025, 12, 31)
@@ -295,6 +298,90 @@ def order_line_orphans(lines: DataFrame, orders: DataFrame, products: DataFrame)
     return checked.filter(F.col("missing").isNotNull())
 
 
+# ---------------------------------------------------------------- loading and order placement
+
+def load_order_lines(spark: SparkSession, source: str, table: str) -> int:
+    """Idempotent load of line files into the line table; returns the rows added.
+
+    Files are read with the declared schema.  Ids already in the table are
+    skipped and, within the batch, the first copy of a repeated id in file
+    order wins.  Loading the same batch again adds nothing.
+    """
+    batch = with_file_order(spark.read.schema(SCHEMAS["order_lines"]).parquet(source))
+    return append_new(spark, batch, table, ["order_item_id"], ["_file", "_pos"], SCHEMAS["order_lines"])
+
+
+def order_requests(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every order request with its verdict: ``reason`` is NULL for an accepted order.
+
+    An order is rejected whole when it has no line (``no lines``), a line of
+    an unknown product (``unknown product``) or a line with quantity <= 0
+    (``bad quantity``).  Also returns the request's total and line count.
+    """
+    known = products.select("product_id", F.lit(True).alias("_known"))
+    checked = (distinct_lines(lines.select("order_item_id", "order_id", "product_id", "quantity",
+                                           "unit_price"))
+               .join(known, "product_id", "left"))
+    per_order = checked.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(F.col("_known").isNull()).alias("_unknown"),
+        F.count_if(~(F.col("quantity") > 0)).alias("_bad"),
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("_total"))
+    reason = (F.when(F.col("line_count").isNull(), F.lit("no lines"))
+               .when(F.col("_unknown") > 0, F.lit("unknown product"))
+               .when(F.col("_bad") > 0, F.lit("bad quantity")))
+    return (orders.join(per_order, "order_id", "left")
+            .withColumn("reason", reason)
+            .withColumn("line_count", F.coalesce("line_count", F.lit(0)).cast("long"))
+            .drop("_unknown", "_bad"))
+
+
+def place_orders(orders: DataFrame, lines: DataFrame, products: DataFrame,
+                 tax_rate: str = ORDER_TAX_RATE) -> DataFrame:
+    """Accepted order requests as numbered, priced, completed and paid orders.
+
+    Prices are the request's own; stock is not checked.  Numbers are filled as
+    in :func:`order_numbers`, over the accepted orders only.  A missing customer
+    is the walk-in customer 1.
+    """
+    accepted = order_requests(orders, lines, products).filter(F.col("reason").isNull())
+    numbers = order_numbers(accepted.select("order_id", "order_number", "order_date"))
+    total = money(F.coalesce(F.col("_total"), zero()))
+    tax = money(total * rate(tax_rate))
+    return (accepted.drop("order_number").join(numbers, "order_id")
+            .select("order_id", "order_number",
+                    F.coalesce("customer_id", F.lit(1)).cast("long").alias("customer_id"), "order_date",
+                    F.lit("completed").alias("status"), F.lit("paid").alias("payment_status"),
+                    total.alias("total_amount"), tax.alias("tax_amount"),
+                    money(total + tax).alias("final_amount"), "line_count"))
+
+
+def run_place_orders(orders: DataFrame, lines: DataFrame, products: DataFrame, out_root: str) -> dict[str, str]:
+    """Write every table of an order batch under ``out_root``; rerunning the batch rewrites the same tables.
+
+    rejected orders and orphan lines (with reasons), orders, order lines, one
+    OUT inventory log row per accepted line, and the new product stock.
+    """
+    names = ("rejected_orders", "orphan_lines", "orders", "order_items", "inventory_logs", "products")
+    paths = {n: os.path.join(out_root, n) for n in names}
+    requests = order_requests(orders, lines, products)
+    (requests.filter(F.col("reason").isNotNull()).select("order_id", "reason", "order_date")
+     .write.mode("overwrite").parquet(paths["rejected_orders"]))
+    (order_line_orphans(lines, orders, products).withColumnRenamed("missing", "reason")
+     .write.mode("overwrite").parquet(paths["orphan_lines"]))
+    placed = place_orders(orders, lines, products)
+    placed.write.mode("overwrite").parquet(paths["orders"])
+    placed = placed.sparkSession.read.parquet(paths["orders"])
+    accepted_lines = distinct_lines(lines).join(placed.select("order_id"), "order_id", "left_semi")
+    (accepted_lines.withColumn("subtotal", money(F.col("quantity") * F.col("unit_price")))
+     .write.mode("overwrite").parquet(paths["order_items"]))
+    inventory_ledger(accepted_lines, products).write.mode("overwrite").parquet(paths["inventory_logs"])
+    (decrement_stock(products, accepted_lines).join(products, "product_id")
+     .withColumn("stock_quantity", F.col("new_stock").cast("int")).drop("sold", "new_stock")
+     .write.mode("overwrite").parquet(paths["products"]))
+    return paths
+
+
 # ---------------------------------------------------------------- jobs
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -369,6 +456,21 @@ def order_line_orphans_job(spark: SparkSession, root: str) -> DataFrame:
     return order_line_orphans(*_tables(spark, root, "order_lines", "pos_orders", "products"))
 
 
+def load_order_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the line table into an empty line table twice; the second load adds nothing."""
+    table = scratch_path(spark, "order-lines")
+    load_order_lines(spark, table_path(root, "order_lines"), table)
+    load_order_lines(spark, table_path(root, "order_lines"), table)
+    return spark.read.schema(SCHEMAS["order_lines"]).parquet(table)
+
+
+def place_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Place the order batch into a fresh folder and return the orders it wrote."""
+    orders, lines, products = _tables(spark, root, "pos_orders", "order_lines", "products")
+    paths = run_place_orders(orders, lines, products, scratch_path(spark, "place-orders"))
+    return spark.read.parquet(paths["orders"])
+
+
 # ---------------------------------------------------------------- DuckDB cross-checks
 
 _DISTINCT_LINES = "SELECT DISTINCT order_item_id, order_id, product_id, quantity, unit_price FROM order_lines"
@@ -529,3 +631,40 @@ FROM (SELECT DISTINCT l.order_item_id, l.order_id, l.product_id,
       FROM order_lines l)
 WHERE no_order OR no_product
 """
+
+LOAD_ORDER_LINES_SQL = """
+SELECT DISTINCT ON (order_item_id) order_item_id, order_id, product_id, line_no, quantity, unit_price, created_at
+FROM order_lines ORDER BY order_item_id
+"""
+
+PLACE_ORDERS_SQL = f"""
+WITH l AS ({_DISTINCT_LINES}),
+r AS (SELECT o.*, (SELECT COUNT(*) FROM l WHERE l.order_id = o.order_id) AS n,
+             (SELECT COUNT(*) FROM l WHERE l.order_id = o.order_id
+                AND l.product_id NOT IN (SELECT product_id FROM products)) AS unknown,
+             (SELECT COUNT(*) FROM l WHERE l.order_id = o.order_id AND NOT (l.quantity > 0)) AS bad,
+             COALESCE((SELECT SUM(quantity * unit_price) FROM l WHERE l.order_id = o.order_id), 0) AS total
+      FROM pos_orders o),
+a AS (SELECT * FROM r WHERE n > 0 AND unknown = 0 AND bad = 0),
+o AS (SELECT order_id, order_number, {sql_utc_date('order_date')} AS day,
+             TRY_CAST(NULLIF(regexp_extract(split_part(order_number, '-', -1), '^[0-9]+'), '') AS BIGINT) AS sfx
+      FROM a),
+k AS (SELECT *, COALESCE(SUM(CASE WHEN order_number IS NULL THEN 1 ELSE 0 END)
+            OVER (PARTITION BY day ORDER BY order_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS k
+      FROM o),
+d AS (SELECT *, GREATEST(0, COALESCE(MAX(sfx - k) OVER (PARTITION BY day ORDER BY order_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS dmax
+      FROM k),
+num AS (SELECT order_id,
+               COALESCE(order_number, 'ORD-' || strftime(day, '%Y%m%d') || '-' ||
+                        lpad(CAST(dmax + k + 1 AS VARCHAR),
+                             CAST(GREATEST(4, length(CAST(dmax + k + 1 AS VARCHAR))) AS INTEGER), '0'))
+                 AS order_number
+        FROM d)
+SELECT a.order_id, num.order_number, COALESCE(a.customer_id, 1) AS customer_id, a.order_date,
+       'completed' AS status, 'paid' AS payment_status, CAST(a.total AS DECIMAL(18,2)) AS total_amount,
+       CAST(ROUND(a.total * 0.08, 2) AS DECIMAL(18,2)) AS tax_amount,
+       CAST(a.total + ROUND(a.total * 0.08, 2) AS DECIMAL(18,2)) AS final_amount,
+       CAST(a.n AS BIGINT) AS line_count
+FROM a JOIN num USING (order_id)
+"""

@@ -79,3 +79,33 @@ def test_order_totals_rounding(spark):
     got = {r.order_id: r for r in retail.order_totals(orders, lines).collect()}
     assert got[1].total_amount == Decimal("1.19")
     assert got[2].total_amount == Decimal("0.00") and got[2].final_amount == Decimal("0.00")
+
+
+@pytest.mark.parametrize("root", ROOTS)
+@pytest.mark.parametrize("name,job,sql", [
+    ("load_order_lines", retail.load_order_lines_job, retail.LOAD_ORDER_LINES_SQL),
+    ("place_orders", retail.place_orders_job, retail.PLACE_ORDERS_SQL)], ids=["load_order_lines", "place_orders"])
+def test_loads_match_sql(spark, root, name, job, sql):
+    path = sf_dir(root)
+    assert_same(job(spark, path), duck(path), sql)
+
+
+def test_place_orders_tables(spark, tmp_path):
+    path = sf_dir("odd")
+    orders = spark.read.parquet(f"{path}/pos_orders.parquet")
+    lines = spark.read.parquet(f"{path}/order_lines.parquet")
+    products = spark.read.parquet(f"{path}/products.parquet")
+    out = str(tmp_path / "batch")
+    first = retail.run_place_orders(orders, lines, products, out)
+    counts = {k: spark.read.parquet(v).count() for k, v in first.items()}
+    retail.run_place_orders(orders, lines, products, out)
+    assert counts == {k: spark.read.parquet(v).count() for k, v in first.items()}
+    placed = spark.read.parquet(first["orders"]).count()
+    rejected = spark.read.parquet(first["rejected_orders"]).count()
+    assert placed + rejected == orders.count()
+    items = spark.read.parquet(first["order_items"]).count()
+    assert items == spark.read.parquet(first["inventory_logs"]).count()
+    sold = spark.read.parquet(first["order_items"]).agg(F.sum("quantity")).first()[0]
+    before = products.agg(F.sum("stock_quantity")).first()[0]
+    after = spark.read.parquet(first["products"]).agg(F.sum("stock_quantity")).first()[0]
+    assert before - after == sold
