@@ -73,3 +73,76 @@ def check_foreign_keys(child: DataFrame, parents: Sequence[tuple[str, DataFrame,
     missing_list = F.array_compact(F.array(*[F.when(~F.col(f"_has_{n}"), F.lit(n)) for n in names]))
     out = out.withColumn(missing, F.when(F.size(missing_list) > 0, F.array_join(missing_list, ",")))
     return out.drop(*[f"_has_{n}" for n in names])
+
+
+# Referential actions of a foreign key when its parent row is deleted.
+CASCADE, SET_NULL, RESTRICT = "cascade", "set_null", "restrict"
+
+
+def delete_with_references(tables: dict[str, DataFrame], root: str, doomed: DataFrame,
+                           references: Sequence[tuple[str, str, str, str, str]]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete rows of ``root`` whose key is in ``doomed`` and apply each foreign key's action.
+
+    ``references`` lists ``(child, child_column, parent, parent_key, action)``
+    with action ``cascade``, ``set_null`` or ``restrict`` (the default of a
+    plain foreign key).  Tables are visited parent before child.  A parent row
+    that a ``restrict`` child still references is not deleted and is reported;
+    ``cascade`` deletes the referencing child rows (and follows their own
+    references); ``set_null`` clears the child's column.  All steps are semi,
+    anti and left joins on the key, so no table is collected.
+
+    Returns the new tables and a report ``(table_name, action, rows)``.
+    """
+    spark = doomed.sparkSession
+    parent_key = {p: pk for _, _, p, pk, _ in references}
+    pk = parent_key.get(root) or doomed.columns[0]
+    deleting = {root: doomed.select(F.col(doomed.columns[0]).alias(pk)).distinct()}
+    out = dict(tables)
+    report = []
+    order = [root]
+    for child, _, parent, _, _ in references:
+        for name in (parent, child):
+            if name not in order:
+                order.append(name)
+    for name in order:
+        if name not in deleting:
+            continue
+        key = parent_key.get(name)
+        keys = deleting[name]
+        for child, col, parent, pkey, action in references:
+            if parent == name and action == RESTRICT:
+                held = out[child].select(F.col(col).alias(pkey)).distinct()
+                blocked = keys.join(held, pkey, "left_semi")
+                report.append((name, "blocked", blocked))
+                keys = keys.join(held, pkey, "left_anti")
+        deleting[name] = keys
+        before = out[name]
+        out[name] = before.join(keys, key or pk, "left_anti")
+        report.append((name, "deleted", before.join(keys, key or pk, "left_semi")))
+        for child, col, parent, pkey, action in references:
+            if parent != name or action == RESTRICT:
+                continue
+            refs = keys.select(F.col(pkey).alias(col), F.lit(True).alias("_hit"))
+            marked = out[child].join(refs, col, "left")
+            if action == CASCADE:
+                gone = marked.filter(F.col("_hit").isNotNull()).drop("_hit")
+                child_key = parent_key.get(child)
+                if child_key:
+                    prior = deleting.get(child)
+                    new_keys = gone.select(child_key).distinct()
+                    deleting[child] = new_keys if prior is None else prior.unionByName(new_keys).distinct()
+                else:
+                    report.append((child, "deleted", gone))
+                    out[child] = marked.filter(F.col("_hit").isNull()).drop("_hit")
+            elif action == SET_NULL:
+                report.append((child, "set_null", marked.filter(F.col("_hit").isNotNull())))
+                out[child] = (marked.withColumn(col, F.when(F.col("_hit").isNull(), F.col(col)))
+                              .drop("_hit").select(*tables[child].columns))
+    summary = None
+    for table_name, action, rows in report:
+        part = rows.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(table_name).alias("table_name"), F.lit(action).alias("action"), "rows")
+        summary = part if summary is None else summary.unionByName(part)
+    if summary is None:
+        summary = spark.createDataFrame([], "table_name string, action string, rows long")
+    return out, summary

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from opsledger.functions.calendar import on_utc_day, utc_date, utc_midnight
 from opsledger.functions.money import money, zero, rate, ratio_cents
 from opsledger.functions.status import catalog_stock_status
-from opsledger.operators.quality import check_foreign_keys, check_rows, check_unique, not_null_rules
+from opsledger.operators.quality import (CASCADE, RESTRICT, check_foreign_keys, check_rows, check_unique,
+                                        delete_with_references, not_null_rules)
 from opsledger.operators.scans import DEFAULT_BUCKET_WIDTH, id_bucket, running_sum_before
 from opsledger.operators.keys import append_new, with_file_order
 from opsledger.operators.versions import distinct_by
@@ -382,6 +383,29 @@ def run_place_orders(orders: DataFrame, lines: DataFrame, products: DataFrame, o
     return paths
 
 
+# Foreign keys of the point-of-sale tables: (child, column, parent, key, action on delete).
+POS_REFERENCES = [
+    ("order_lines", "order_id", "pos_orders", "order_id", CASCADE),
+    ("order_lines", "product_id", "products", "product_id", RESTRICT),
+]
+
+
+def purge_orders_and_products(orders: DataFrame, lines: DataFrame, products: DataFrame,
+                              order_status: str = "cancelled") -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete orders of one status (their lines cascade), then retire inactive products.
+
+    A product still referenced by an order line is kept (restrict) and
+    reported as blocked.  Returns the new tables and a report of rows deleted,
+    cleared or blocked per table.
+    """
+    tables = {"pos_orders": orders, "order_lines": lines, "products": products}
+    doomed = orders.filter(F.col("status") == order_status).select("order_id")
+    tables, first = delete_with_references(tables, "pos_orders", doomed, POS_REFERENCES)
+    retired = tables["products"].filter(F.col("is_active") == F.lit(False)).select("product_id")
+    tables, second = delete_with_references(tables, "products", retired, POS_REFERENCES)
+    return tables, first.unionByName(second)
+
+
 # ---------------------------------------------------------------- jobs
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -471,6 +495,12 @@ def place_orders_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["orders"])
 
 
+def delete_with_references_job(spark: SparkSession, root: str) -> DataFrame:
+    """Purge cancelled orders with their lines and retire inactive products; report the row counts."""
+    orders, lines, products = _tables(spark, root, "pos_orders", "order_lines", "products")
+    return purge_orders_and_products(orders, lines, products)[1]
+
+
 # ---------------------------------------------------------------- DuckDB cross-checks
 
 _DISTINCT_LINES = "SELECT DISTINCT order_item_id, order_id, product_id, quantity, unit_price FROM order_lines"
@@ -668,3 +698,16 @@ SELECT a.order_id, num.order_number, COALESCE(a.customer_id, 1) AS customer_id,
        CAST(a.n AS BIGINT) AS line_count
 FROM a JOIN num USING (order_id)
 """
+
+DELETE_WITH_REFERENCES_SQL = """
+WITH doomed AS (SELECT order_id FROM pos_orders WHERE status = 'cancelled'),
+lines_left AS (SELECT * FROM order_lines WHERE order_id NOT IN (SELECT order_id FROM doomed)),
+retired AS (SELECT product_id FROM products WHERE is_active = FALSE)
+SELECT 'pos_orders' AS table_name, 'deleted' AS action, COUNT(*) AS rows FROM doomed
+UNION ALL
+SELECT 'order_lines', 'deleted', COUNT(*) FROM order_lines WHERE order_id IN (SELECT order_id FROM doomed)
+UNION ALL
+SELECT 'products', 'blocked', COUNT(*) FROM retired WHERE product_id IN (SELECT product_id FROM lines_left)
+UNION ALL
+SELECT 'products', 'deleted', COUNT(*) FROM retired WHERE product_id NOT IN (SELECT product_id FROM lines_left)
+"""

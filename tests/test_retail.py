@@ -109,3 +109,31 @@ def test_place_orders_tables(spark, tmp_path):
     before = products.agg(F.sum("stock_quantity")).first()[0]
     after = spark.read.parquet(first["products"]).agg(F.sum("stock_quantity")).first()[0]
     assert before - after == sold
+
+
+@pytest.mark.parametrize("root", ROOTS)
+def test_purge_matches_sql(spark, root):
+    path = sf_dir(root)
+    assert_same(retail.delete_with_references_job(spark, path), duck(path), retail.DELETE_WITH_REFERENCES_SQL)
+
+
+def test_delete_actions(spark):
+    from opsledger.operators.quality import CASCADE, RESTRICT, SET_NULL, delete_with_references
+    parents = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "pid long, name string")
+    kids = spark.createDataFrame([(10, 1), (11, 2), (12, None)], "kid long, pid long")
+    notes = spark.createDataFrame([(100, 10), (101, 11)], "nid long, kid long")
+    tags = spark.createDataFrame([(7, 3)], "tid long, pid long")
+    refs = [("kids", "pid", "parents", "pid", CASCADE), ("notes", "kid", "kids", "kid", CASCADE),
+            ("tags", "pid", "parents", "pid", SET_NULL)]
+    tables = {"parents": parents, "kids": kids, "notes": notes, "tags": tags}
+    doomed = spark.createDataFrame([(1,), (3,)], "pid long")
+    out, report = delete_with_references(tables, "parents", doomed, refs)
+    assert sorted(r.pid for r in out["parents"].collect()) == [2]
+    assert sorted(r.kid for r in out["kids"].collect()) == [11, 12]
+    assert sorted(r.nid for r in out["notes"].collect()) == [101]
+    assert [r.pid for r in out["tags"].collect()] == [None]
+    refs_r = [("kids", "pid", "parents", "pid", RESTRICT)]
+    out, report = delete_with_references({"parents": parents, "kids": kids}, "parents", doomed, refs_r)
+    assert sorted(r.pid for r in out["parents"].collect()) == [1, 2]
+    got = {(r.table_name, r.action): r.rows for r in report.collect()}
+    assert got[("parents", "blocked")] == 1 and got[("parents", "deleted")] == 1
