@@ -392,3 +392,35 @@ SELECT movie_id, title, {_ROI} AS roi,
                  FROM screenings s WHERE s.movie_id = cur.movie_id), []) AS screenings
 FROM cur
 """
+
+
+# ---------------------------------------------------------------- people
+
+MIN_ACTOR_AGE = 5
+
+
+def normalize_actors(actors: DataFrame, as_of: dt.date = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Reject actors born after the current year - 5; raise a debut year to birth + 5.
+
+    ``actors`` has ``birth_year`` and ``debut_year``.  Returns ``(ok, rejects)``.
+    """
+    too_young = F.col("birth_year") > as_of.year - MIN_ACTOR_AGE
+    ok = actors.filter(~F.coalesce(too_young, F.lit(False)))
+    earliest = F.col("birth_year") + MIN_ACTOR_AGE
+    ok = ok.withColumn("debut_year", F.when(F.col("debut_year") < earliest, earliest)
+                       .otherwise(F.col("debut_year")))
+    return ok, actors.filter(too_young).withColumn("reason", F.lit("birth year too recent"))
+
+
+def touch_parents(parents: DataFrame, children: DataFrame, key: str, ts: str = "updated_at",
+                  child_ts: str = "created_at") -> DataFrame:
+    """Refresh each parent's ``ts`` to its newest child's ``child_ts`` when that is later."""
+    newest = children.groupBy(key).agg(F.max(child_ts).alias("_newest"))
+    return (parents.join(newest, key, "left")
+            .withColumn(ts, F.greatest(F.col(ts), F.col("_newest")))
+            .select(*parents.columns))
+
+
+def recent_audit(audit: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` latest audit rows (ties: higher record id first); a top-k report."""
+    return audit.orderBy(F.col("changed_at").desc(), F.col("record_id").desc()).limit(n)
