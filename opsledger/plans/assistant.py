@@ -73,9 +73,8 @@ def command_text(text: Column) -> Column:
     return F.lower(strip(text))
 
 
-def classify(text: Column) -> tuple[Column, Column]:
-    """``(intent, argument)`` of an utterance; the first matching rule wins."""
-    cmd = command_text(text)
+def classify(cmd: Column) -> tuple[Column, Column]:
+    """``(intent, argument)`` of a routed command (see :func:`command_text`); the first matching rule wins."""
     intent = (F.when(cmd.isNull() | (cmd == ""), F.lit("empty"))
                .when(cmd.isin(EXIT_WORDS), F.lit("exit"))
                .when(cmd.isin(GREETING_WORDS), F.lit("greeting"))
@@ -95,10 +94,14 @@ def classify(text: Column) -> tuple[Column, Column]:
 
 
 def classify_commands(utterances: DataFrame) -> DataFrame:
-    """Every distinct utterance with its intent and argument."""
-    intent, argument = classify(F.col("text"))
-    return distinct_by(utterances, "utterance_id").select(
-        "*", intent.alias("intent"), argument.alias("argument"))
+    """Every distinct utterance with its intent and argument.
+
+    The routed text is computed once as a column, so the rule chain compares
+    a stored value instead of re-deriving it in every branch.
+    """
+    routed = distinct_by(utterances, "utterance_id").withColumn("_cmd", command_text(F.col("text")))
+    intent, argument = classify(F.col("_cmd"))
+    return routed.withColumn("intent", intent).withColumn("argument", argument).drop("_cmd")
 
 
 def greeting_for(ts: Column) -> Column:
@@ -147,7 +150,7 @@ def run_command_log(spark: SparkSession, log_path: str, out_root: str) -> dict[s
     paths = {"resolved": os.path.join(out_root, "utterances_resolved"),
              "daily": os.path.join(out_root, "daily_intents")}
     log = spark.read.schema(SCHEMAS["utterances"]).parquet(log_path)
-    (resolve_commands(log).withColumn("day", utc_date("spoken_at"))
+    (resolve_commands(log).withColumn("day", utc_date("spoken_at")).repartition("day")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("day").parquet(paths["resolved"]))
     resolved = spark.read.parquet(paths["resolved"])
@@ -160,13 +163,15 @@ def run_command_log(spark: SparkSession, log_path: str, out_root: str) -> dict[s
 
 RULE = "─" * 70
 ASSISTANT_NAME = "Jarvis"
+CONVERSATIONS_PER_FILE = 10_000
 
 
 def render_transcripts(turns: DataFrame, assistant_name: str = ASSISTANT_NAME) -> DataFrame:
     """One text per conversation: a header, then ``[hh:mm AM] Speaker: text`` lines between rules.
 
     ``turns`` has conv_id, turn, role ('user' or another speaker), text and ts.
-    The first turn's time dates the conversation in the header.
+    The header names the assistant, the conversation and the first turn's
+    time, then a line of ``=``.
     """
     speaker = F.when(F.col("role") == "user", F.lit("You")).otherwise(F.lit(assistant_name))
     line = F.concat(F.lit("["), F.date_format(utc_wall(F.col("ts")), "hh:mm a"), F.lit("] "), speaker,
@@ -174,58 +179,74 @@ def render_transcripts(turns: DataFrame, assistant_name: str = ASSISTANT_NAME) -
     grouped = turns.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("turn", line.alias("line")))).alias("_lines"),
         F.min("ts").alias("_start"))
-    header = F.concat(F.lit(f"Conversation with {assistant_name}\nExported: "),
-                      F.date_format(utc_wall(F.col("_start")), "yyyy-MM-dd HH:mm:ss"),
+    header = F.concat(F.lit(f"Conversation with {assistant_name}\nSession: "), F.col("conv_id").cast("string"),
+                      F.lit("\nExported: "), F.date_format(utc_wall(F.col("_start")), "yyyy-MM-dd HH:mm:ss"),
                       F.lit("\n" + "=" * 50 + "\n\n"))
     body = F.array_join(F.transform("_lines", lambda x: x["line"]), "\n" + RULE + "\n")
     return grouped.select("conv_id", F.concat(header, body, F.lit("\n")).alias("transcript"))
 
 
-def write_transcripts(rendered: DataFrame, path: str) -> str:
-    """Write one text file per conversation under ``path/conv_id=<id>/``."""
-    rendered.write.mode("overwrite").partitionBy("conv_id").text(path)
+def write_transcripts(rendered: DataFrame, path: str,
+                      per_file: int = CONVERSATIONS_PER_FILE) -> str:
+    """Write transcripts as text files of at most ``per_file`` conversations each."""
+    (rendered.sortWithinPartitions("conv_id").select("transcript")
+     .write.mode("overwrite").option("maxRecordsPerFile", per_file).text(path))
     return path
 
 
 _TURN_START = r"^\[(\d{1,2}:\d{2} [AP]M)\] ([^:]+): ?(.*)$"
+_TURNS_TYPE = "array<struct<head:string,body:array<string>>>"
 
 
 def parse_transcripts(spark: SparkSession, path: str) -> DataFrame:
-    """Exported chat files to one row per turn: file, turn, role, ts and text.
-
-    The header's ``Exported:`` line dates the turns; ``[hh:mm AM] Role: text``
-    starts a turn and other lines continue it; rule lines separate turns.  A
-    turn earlier in the day than the one before it is taken to be after
-    midnight.
+    """Exported chat files to one row per turn: file, conversation, session, turn, role, ts and text.
+
+    A file may hold one or many conversations, each starting with its
+    ``Conversation with`` header; ``Session:`` (optional) names it and
+    ``Exported:`` dates it.  ``[hh:mm AM] Role: text`` starts a turn, other
+    lines continue it, rule lines separate turns.  A turn earlier in the day
+    than the one before it is taken to be after midnight.  Each conversation is
+    parsed inside its own row with array functions, so nothing is regrouped.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .withColumn("file", F.col("_metadata.file_path")))
-    exported = F.regexp_extract("value", r"(?m)^Exported: (\d{4}-\d{2}-\d{2})", 1)
-    lines = files.select("file", F.to_date(F.nullif(exported, F.lit(""))).alias("_day"),
-                         F.posexplode(F.split("value", "\n")).alias("_n", "_line"))
-    lines = lines.filter((F.col("_line") != RULE) & ~F.col("_line").rlike(r"^=+$"))
-    starts = F.col("_line").rlike(_TURN_START)
-    by_file = Window.partitionBy("file").orderBy("_n")
-    lines = lines.withColumn("turn", F.sum(starts.cast("int")).over(
-        by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    turns = (lines.filter(F.col("turn") > 0)
-             .groupBy("file", "turn", "_day")
-             .agg(F.sort_array(F.collect_list(F.struct("_n", "_line"))).alias("_ls")))
-    first = F.col("_ls")[0]["_line"]
-    rest = F.transform(F.slice("_ls", 2, 1 << 30), lambda x: x["_line"])
-    text = F.concat_ws("\n", F.array_prepend(rest, F.regexp_extract(first, _TURN_START, 3)))
-    clock = F.regexp_extract(first, _TURN_START, 1)
-    t = turns.select("file", F.col("turn").cast("int").alias("turn"),
-                     F.regexp_extract(first, _TURN_START, 2).alias("role"),
-                     F.regexp_replace(text, r"\n+$", "").alias("text"), "_day",
-                     F.to_timestamp(F.concat(F.col("_day").cast("string"), F.lit(" "), clock),
-                                    "yyyy-MM-dd hh:mm a").alias("_ts"))
-    per_file = Window.partitionBy("file").orderBy("turn")
-    rolled = F.sum(F.when(F.col("_ts") < F.lag("_ts").over(per_file), 1).otherwise(0)).over(
-        per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (t.withColumn("_rolled", rolled)
-             .select("file", "turn", "role", F.timestamp_add("DAY", F.col("_rolled"), F.col("_ts")).alias("ts"),
-                     "text"))
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"), "value")
+    convs = (files.select("file", F.posexplode(F.split("value", r"(?m)^(?=Conversation with )"))
+                          .alias("conversation", "body"))
+             .filter(F.col("body").rlike("^Conversation with ")))
+    convs = convs.select(
+        "file", "conversation",
+        F.nullif(F.regexp_extract("body", r"(?m)^Session: (.*)$", 1), F.lit("")).alias("session"),
+        F.nullif(F.regexp_extract("body", r"(?m)^Exported: (\d{4}-\d{2}-\d{2})", 1), F.lit("")).alias("_day"),
+        F.filter(F.split("body", "\n"), lambda ln: ln != RULE).alias("_lines"))
+
+    def step(acc, line):
+        last = F.element_at(acc, -1)
+        extended = F.concat(F.slice(acc, 1, F.size(acc) - 1),
+                            F.array(F.struct(last["head"].alias("head"),
+                                             F.array_append(last["body"], line).alias("body"))))
+        opened = F.array_append(acc, F.struct(line.alias("head"), F.array().cast("array<string>").alias("body")))
+        return (F.when(line.rlike(_TURN_START), opened)
+                 .when(F.size(acc) == 0, acc)
+                 .otherwise(extended))
+
+    turns = F.aggregate("_lines", F.array().cast(_TURNS_TYPE), step)
+    clocks = F.transform(turns, lambda t: F.to_timestamp(
+        F.concat(F.col("_day"), F.lit(" "), F.regexp_extract(t["head"], _TURN_START, 1)), "yyyy-MM-dd hh:mm a"))
+    convs = convs.select("file", "conversation", "session", turns.alias("_turns"), clocks.alias("_clock"))
+    # Days rolled over before turn i: the number of earlier turns whose clock went backwards.
+    rolled = F.transform("_clock", lambda c, i: F.size(F.filter(
+        F.sequence(F.lit(1), F.greatest(i, F.lit(1))),
+        lambda k: (i > 0) & (F.get(F.col("_clock"), k) < F.get(F.col("_clock"), k - 1)))))
+    exploded = convs.select("file", "conversation", "session",
+                            F.posexplode(F.arrays_zip(F.col("_turns").alias("t"), F.col("_clock").alias("c"),
+                                                      rolled.alias("r"))).alias("_i", "_z"))
+    head = F.col("_z.t.head")
+    text = F.array_join(F.array_prepend(F.col("_z.t.body"), F.regexp_extract(head, _TURN_START, 3)), "\n")
+    return exploded.select(
+        "file", "conversation", "session", (F.col("_i") + 1).cast("int").alias("turn"),
+        F.regexp_extract(head, _TURN_START, 2).alias("role"),
+        F.timestamp_add("DAY", F.col("_z.r"), F.col("_z.c")).alias("ts"),
+        F.regexp_replace(text, r"\n+$", "").alias("text"))
 
 
 def session_turns(utterances: DataFrame) -> DataFrame:

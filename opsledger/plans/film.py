@@ -265,6 +265,45 @@ def movie_dossiers_job(spark: SparkSession, root: str) -> DataFrame:
     return movie_dossiers(_rev(spark, root), read_table(spark, root, "screenings"))
 
 
+FESTIVAL_MOVIE = "array<struct<movie_id:bigint,title:string,director_name:string>>"
+FESTIVAL_SCREENING = ("array<struct<screening_id:bigint,movie_id:bigint,venue_name:string,screening_date:date,"
+                      "screening_time:string,tickets_sold:int>>")
+
+
+def festival_dossiers(revisions: DataFrame, screenings: DataFrame) -> DataFrame:
+    """Per festival: its statistics, its current movies with director, and its screenings by date and time."""
+    stats = festival_statistics(revisions, screenings)
+    cur = current_movies(revisions).select("movie_id", "title", "director_name",
+                                           F.col("festival.festival_id").alias("festival_id"))
+    movies = (cur.filter(F.col("festival_id").isNotNull()).groupBy("festival_id")
+              .agg(F.sort_array(F.collect_list(F.struct("movie_id", "title", "director_name"))).alias("_m")))
+    entry = F.struct(F.col("screening_date").alias("k1"), F.col("screening_time").alias("k2"),
+                     F.col("screening_id").alias("k3"), "movie_id", F.col("venue.venue_name").alias("venue_name"),
+                     "tickets_sold")
+    shows = (screenings.join(cur.select("movie_id", "festival_id"), "movie_id")
+             .filter(F.col("festival_id").isNotNull())
+             .groupBy("festival_id").agg(F.sort_array(F.collect_list(entry)).alias("_s")))
+    shaped = F.transform("_s", lambda x: F.struct(
+        x["k3"].alias("screening_id"), x["movie_id"], x["venue_name"], x["k1"].alias("screening_date"),
+        x["k2"].alias("screening_time"), x["tickets_sold"]))
+    return (stats.join(movies, "festival_id", "left").join(shows, "festival_id", "left")
+            .select("*", F.coalesce("_m", F.array().cast(FESTIVAL_MOVIE)).alias("movie_list"),
+                    F.coalesce(shaped, F.array().cast(FESTIVAL_SCREENING)).cast(FESTIVAL_SCREENING)
+                    .alias("screening_list"))
+            .drop("_m", "_s"))
+
+
+def festival_dossiers_job(spark: SparkSession, root: str) -> DataFrame:
+    return festival_dossiers(_rev(spark, root), read_table(spark, root, "screenings"))
+
+
+def recent_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all movie revisions into a fresh folder and report the 100 latest audit rows written."""
+    from opsledger.session import scratch_path
+    paths = run_movie_revisions(_rev(spark, root), scratch_path(spark, "movie-revisions"))
+    return recent_audit(spark.read.parquet(paths["audit"]))
+
+
 # ---------------------------------------------------------------- DuckDB cross-checks
 
 _CUR = """cur AS (SELECT * FROM movie_revisions
@@ -424,3 +463,14 @@ def touch_parents(parents: DataFrame, children: DataFrame, key: str, ts: str = "
 def recent_audit(audit: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` latest audit rows (ties: higher record id first); a top-k report."""
     return audit.orderBy(F.col("changed_at").desc(), F.col("record_id").desc()).limit(n)
+
+FESTIVAL_DOSSIERS_SQL = FESTIVAL_STATISTICS_SQL.replace("FROM fest f", """,
+       COALESCE((SELECT list(struct_pack(movie_id := m2.movie_id, title := m2.title,
+                                         director_name := m2.director_name) ORDER BY m2.movie_id)
+                 FROM cur m2 WHERE m2.festival.festival_id = f.festival_id), []) AS movie_list,
+       COALESCE((SELECT list(struct_pack(screening_id := s.screening_id, movie_id := s.movie_id,
+                                         venue_name := s.venue.venue_name, screening_date := s.screening_date,
+                                         screening_time := s.screening_time, tickets_sold := s.tickets_sold)
+                             ORDER BY s.screening_date NULLS FIRST, s.screening_time NULLS FIRST, s.screening_id)
+                 FROM screenings s JOIN m USING (movie_id) WHERE m.festival_id = f.festival_id), []) AS screening_list
+FROM fest f""")

@@ -302,10 +302,10 @@ def daily_sales_writer(out_root: str) -> Callable[[DataFrame, int], None]:
         staged = os.path.join(out_root, "_staged", f"batch_id={batch_id}")
         merged.write.mode("overwrite").parquet(staged)
         merged = spark.read.parquet(staged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("day").parquet(orders_path))
-        (_daily_rows(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(daily_path))
+        (_daily_rows(merged).repartition("day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(daily_path))
     return write
 
 

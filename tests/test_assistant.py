@@ -53,15 +53,27 @@ def test_transcripts_round_trip(spark, root, tmp_path):
     turns = assistant.session_turns(utterances)
     path = assistant.write_transcripts(assistant.render_transcripts(turns), str(tmp_path / "t"))
     parsed = assistant.parse_transcripts(spark, path)
-    got = sorted((int(r.file.split("conv_id=")[1].split("/")[0]), r.turn, r.ts.replace(second=0, microsecond=0),
-                  r.text) for r in parsed.collect())
-    expect = (turns.withColumn("n", F.row_number().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("conv_id").orderBy("turn")))
-        .collect())
-    want = sorted((r.conv_id, r.n, r.ts.replace(second=0, microsecond=0, tzinfo=None)
-                   if r.ts.tzinfo else r.ts.replace(second=0, microsecond=0),
+    got = sorted((int(r.session), r.turn, r.ts.time().replace(second=0, microsecond=0), r.text)
+                 for r in parsed.collect())
+    from pyspark.sql import Window
+    expect = turns.withColumn("n", F.row_number().over(Window.partitionBy("conv_id").orderBy("turn"))).collect()
+    want = sorted((r.conv_id, r.n, r.ts.astimezone(dt.timezone.utc).time().replace(second=0, microsecond=0)
+                   if r.ts.tzinfo else r.ts.time().replace(second=0, microsecond=0),
                    (r.text or "").rstrip("\n")) for r in expect)
     assert len(got) == len(want)
     # The line format carries the time of day; dates are inferred from the header.
-    assert [(g[0], g[1], g[2].time()) for g in got] == [(w[0], w[1], w[2].time()) for w in want]
+    assert [g[:3] for g in got] == [w[:3] for w in want]
     assert [g[3] for g in got] == [w[3] for w in want]
+
+
+def test_transcripts_roll_over_midnight(spark, tmp_path):
+    # A made-up exported transcript spanning midnight.
+    text = ("Conversation with Jarvis\nExported: 2025-03-01 23:50:00\n" + "=" * 50 + "\n\n"
+            "[11:50 PM] You: open gmail\n" + assistant.RULE + "\n[11:50 PM] Jarvis: Opening gmail\nsecond line\n"
+            + assistant.RULE + "\n[12:05 AM] You: time\n")
+    path = tmp_path / "one.txt"
+    path.write_text(text)
+    rows = sorted(assistant.parse_transcripts(spark, str(path)).collect(), key=lambda r: r.turn)
+    assert [(r.role, r.text) for r in rows] == [("You", "open gmail"), ("Jarvis", "Opening gmail\nsecond line"),
+                                               ("You", "time")]
+    assert rows[2].ts == dt.datetime(2025, 3, 2, 0, 5) and rows[0].session is None

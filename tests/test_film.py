@@ -76,3 +76,17 @@ def test_revenue_guard_and_budget_audit(spark):
     assert (row.revenue, row.release_year, row.status, row.revisions) == (Decimal("300.00"), 2025, "Released", 5)
     audits = film.audit_budget_changes(df).collect()
     assert [(a.revision, a.old_budget, a.new_budget) for a in audits] == [(3, Decimal("150.00"), Decimal("226.00"))]
+
+
+@pytest.mark.parametrize("root", ROOTS)
+def test_festival_dossiers_match_sql(spark, root):
+    path = sf_dir(root)
+    assert_same(film.festival_dossiers_job(spark, path), duck(path), film.FESTIVAL_DOSSIERS_SQL)
+
+
+def test_recent_audit_is_latest_hundred(spark):
+    path = sf_dir("sf0.01")
+    rows = film.recent_audit_job(spark, path).collect()
+    assert 0 < len(rows) <= 100
+    stamps = [(r.changed_at, r.record_id) for r in rows]
+    assert stamps == sorted(stamps, reverse=True)
