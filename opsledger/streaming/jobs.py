@@ -213,52 +213,32 @@ def rejected_payments(spark: SparkSession, out_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily sales
 
-ORDER_STATE = "known boolean, order_date timestamp, status string, total decimal(30,2), line_ids array<long>"
-ORDER_SNAPSHOT = "order_id long, order_date timestamp, status string, total_amount decimal(30,2)"
-
-
-def _order_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    from decimal import Decimal
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        known, order_date, status, total, line_ids = state.get
-        line_ids = set(line_ids or [])
-        total = Decimal(total)
-    else:
-        known, order_date, status, total, line_ids = False, None, None, Decimal(0), set()
-    line_ids = {int(i) for i in line_ids if i is not None}
-    headers = rows[rows["kind"] == "order"]
-    if not headers.empty:
-        known, order_date, status = True, headers["order_date"].iloc[-1], headers["status"].iloc[-1]
-    lines = rows[(rows["kind"] == "line") & rows["order_item_id"].notna()]
-    for item, subtotal in zip(lines["order_item_id"].astype("int64"), lines["subtotal"]):
-        if int(item) not in line_ids:
-            line_ids.add(int(item))
-            total += Decimal(subtotal) if subtotal is not None else Decimal(0)
-    if pd.isna(status):
-        status = None
-    state.update((known, None if order_date is None or pd.isna(order_date) else order_date.to_pydatetime()
-                  if hasattr(order_date, "to_pydatetime") else order_date, status, total, sorted(line_ids)))
-    if known:
-        yield pd.DataFrame({"order_id": [key[0]], "order_date": [order_date], "status": [status],
-                            "total_amount": [total]})
-
-
 def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders and their lines as one event stream keyed by order id."""
-    o = orders.select("order_id", F.lit("order").alias("kind"), "order_date", "status",
-                      F.lit(None).cast("long").alias("order_item_id"),
+    """Orders and their lines as one event stream keyed by order id, each event with a unique key."""
+    o = orders.select("order_id", F.concat(F.lit("order:"), F.col("order_id").cast("string")).alias("event_key"),
+                      F.lit(True).alias("is_header"), "order_date", "status",
                       F.lit(None).cast("decimal(30,2)").alias("subtotal"))
-    ln = lines.select("order_id", F.lit("line").alias("kind"), F.lit(None).cast("timestamp").alias("order_date"),
-                      F.lit(None).cast("string").alias("status"), "order_item_id",
+    ln = lines.select("order_id", F.concat(F.lit("line:"), F.col("order_item_id").cast("string")).alias("event_key"),
+                      F.lit(False).alias("is_header"), F.lit(None).cast("timestamp").alias("order_date"),
+                      F.lit(None).cast("string").alias("status"),
                       (F.col("quantity") * F.col("unit_price")).cast("decimal(30,2)").alias("subtotal"))
     return o.unionByName(ln)
 
 
 def stream_order_snapshots(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Current date, status and line total of every order whose header has arrived, as it changes."""
-    return order_events(orders, lines).groupBy("order_id").applyInPandasWithState(
-        _order_step, ORDER_SNAPSHOT, ORDER_STATE, "append", "NoTimeout")
+    """Date, status and line total of every order as they change (update mode).
+
+    Orders and lines are one event stream; a streaming de-duplication on the
+    event key drops re-sent lines, and a built-in streaming aggregation per
+    order keeps its header and running total.  An order's row is emitted
+    whenever one of its events arrives; rows without a header yet carry a NULL
+    date and are held back by the sink.
+    """
+    events = order_events(orders, lines).dropDuplicates(["event_key"])
+    return events.groupBy("order_id").agg(
+        F.max("order_date").alias("order_date"), F.max("status").alias("status"),
+        F.coalesce(F.sum("subtotal"), F.lit(0).cast("decimal(30,2)")).alias("total_amount"),
+        F.max("is_header").alias("known"))
 
 
 def _daily_rows(snapshots: DataFrame, tax_rate: str = ORDER_TAX_RATE) -> DataFrame:
@@ -290,6 +270,7 @@ def daily_sales_writer(out_root: str) -> Callable[[DataFrame, int], None]:
         batch_path = os.path.join(out_root, "_changes", f"batch_id={batch_id}")
         batch.withColumn("_seq", F.monotonically_increasing_id()).write.mode("overwrite").parquet(batch_path)
         changed = (latest_by(spark.read.parquet(batch_path), ["order_id"], ["_seq"]).drop("_seq")
+                   .filter(F.col("known")).drop("known")
                    .withColumn("day", utc_date("order_date")))
         # The days one micro-batch touches: a short list.
         days = [r.day for r in changed.select("day").distinct().collect()]
@@ -314,7 +295,7 @@ def run_daily_sales(spark: SparkSession, orders_source: str, lines_source: str,
     orders = table_stream(spark, orders_source, "pos_orders", files_per_batch)
     lines = table_stream(spark, lines_source, "order_lines", files_per_batch)
     return _run(stream_order_snapshots(orders, lines), daily_sales_writer(out_root),
-                os.path.join(out_root, "_checkpoint"), "append", once)
+                os.path.join(out_root, "_checkpoint"), "update", once)
 
 
 def daily_sales_table(spark: SparkSession, out_root: str) -> DataFrame:
