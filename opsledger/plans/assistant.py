@@ -73,8 +73,8 @@ def command_text(text: Column) -> Column:
     return F.lower(strip(text))
 
 
-def classify(cmd: Column) -> tuple[Column, Column]:
-    """``(intent, argument)`` of a routed command (see :func:`command_text`); the first matching rule wins."""
+def intent_of(cmd: Column) -> Column:
+    """Intent of a routed command (see :func:`command_text`); the first matching rule wins."""
     intent = (F.when(cmd.isNull() | (cmd == ""), F.lit("empty"))
                .when(cmd.isin(EXIT_WORDS), F.lit("exit"))
                .when(cmd.isin(GREETING_WORDS), F.lit("greeting"))
@@ -85,23 +85,29 @@ def classify(cmd: Column) -> tuple[Column, Column]:
                .when(cmd.isin(SINGLE_WORD_INTENTS), cmd)
                .when(cmd == "search", F.lit("search_prompt"))
                .when(cmd.isin("play", "play music"), F.lit("song_prompt")))
+    for prefix, name in PREFIXES:
+        intent = intent.when(cmd.startswith(prefix), F.lit(name))
+    return intent.otherwise(F.lit("fallback"))
+
+
+def argument_of(cmd: Column, intent: Column) -> Column:
+    """Argument of a classified command: the name for sites and apps, the text after the prefix otherwise."""
     argument = F.when(intent.isin("site", "app"), cmd)
     for prefix, name in PREFIXES:
-        hit = intent.isNull() & cmd.startswith(prefix)
-        argument = F.when(hit, strip(F.substring(cmd, len(prefix) + 1, 1 << 30))).otherwise(argument)
-        intent = F.when(hit, F.lit(name)).otherwise(intent)
-    return F.coalesce(intent, F.lit("fallback")), argument
+        argument = argument.when((intent == name) & cmd.startswith(prefix),
+                                 strip(F.substring(cmd, len(prefix) + 1, 1 << 30)))
+    return argument
 
 
 def classify_commands(utterances: DataFrame) -> DataFrame:
     """Every distinct utterance with its intent and argument.
 
-    The routed text is computed once as a column, so the rule chain compares
-    a stored value instead of re-deriving it in every branch.
+    The routed text and the intent are columns computed once, each a single
+    flat rule chain.
     """
     routed = distinct_by(utterances, "utterance_id").withColumn("_cmd", command_text(F.col("text")))
-    intent, argument = classify(F.col("_cmd"))
-    return routed.withColumn("intent", intent).withColumn("argument", argument).drop("_cmd")
+    with_intent = routed.withColumn("intent", intent_of(F.col("_cmd")))
+    return with_intent.withColumn("argument", argument_of(F.col("_cmd"), F.col("intent"))).drop("_cmd")
 
 
 def greeting_for(ts: Column) -> Column:
