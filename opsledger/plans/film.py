@@ -230,7 +230,10 @@ def normalize_movies_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_movie_revisions_job(spark: SparkSession, root: str) -> DataFrame:
-    return apply_movie_revisions(_rev(spark, root))
+    """Write the current movie table and audit log into a fresh folder and return the movies written."""
+    from opsledger.session import scratch_path
+    paths = run_movie_revisions(_rev(spark, root), scratch_path(spark, "movie-revisions"))
+    return spark.read.parquet(paths["movies"])
 
 
 def audit_inserts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +265,11 @@ def movie_details_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movie_dossiers_job(spark: SparkSession, root: str) -> DataFrame:
-    return movie_dossiers(_rev(spark, root), read_table(spark, root, "screenings"))
+    """Export the dossiers as JSON into a fresh folder and return them."""
+    from opsledger.session import scratch_path
+    dossiers = movie_dossiers(_rev(spark, root), read_table(spark, root, "screenings"))
+    write_dossiers(dossiers, scratch_path(spark, "movie-dossiers"))
+    return dossiers
 
 
 FESTIVAL_MOVIE = "array<struct<movie_id:bigint,title:string,director_name:string>>"

@@ -74,7 +74,10 @@ def admit_payments(payments: DataFrame, bills: DataFrame) -> DataFrame:
 
 def settle_bill_payments(bills: DataFrame, payments: DataFrame) -> DataFrame:
     """Per bill: payable, accepted total, rejected count and resulting status."""
-    decided = admit_payments(payments, bills)
+    return _settle(bills, admit_payments(payments, bills))
+
+
+def _settle(bills: DataFrame, decided: DataFrame) -> DataFrame:
     sums = decided.groupBy("bill_id").agg(
         F.sum(F.when(F.col("accepted"), F.col("amount_paid"))).alias("_paid"),
         F.count_if(F.col("accepted")).alias("_accepted"),
@@ -89,6 +92,29 @@ def settle_bill_payments(bills: DataFrame, payments: DataFrame) -> DataFrame:
                     status.alias("payment_status"))
 
 
+def run_settlement(spark: SparkSession, bills_path: str, payments_path: str, out_root: str) -> dict[str, str]:
+    """Hospital billing run: read with declared schemas, admit payments, write every table.
+
+    Accepted payments, a quarantine of rejected and orphan payments with their
+    reason, and the bills with payable, paid amount and status.  The payment
+    decisions are written once and the bill table is derived from that copy.
+    """
+    paths = {n: os.path.join(out_root, n) for n in ("decisions", "payments", "payments_quarantine", "bills")}
+    bills = spark.read.schema(SCHEMAS["patient_bills"]).parquet(bills_path)
+    payments = spark.read.schema(SCHEMAS["bill_payments"]).parquet(payments_path)
+    known = bills.select("bill_id", F.lit(True).alias("_known"))
+    (admit_payments(payments, bills).join(known, "bill_id", "left")
+     .withColumn("reason", F.when(F.col("_known").isNull(), F.lit("unknown bill"))
+                 .when(~F.col("accepted"), F.lit("exceeds payable")))
+     .drop("_known").write.mode("overwrite").parquet(paths["decisions"]))
+    decided = spark.read.parquet(paths["decisions"])
+    decided.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(paths["payments"])
+    decided.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(paths["payments_quarantine"])
+    settled = _settle(bills, decided)
+    (bills.join(settled, "bill_id").write.mode("overwrite").parquet(paths["bills"]))
+    return paths
+
+
 def restate_payments(bills: DataFrame, payments: DataFrame) -> DataFrame:
     """Bills touched by payment corrections, with paid amount and status before and after.
 
@@ -240,7 +266,10 @@ def admit_payments_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def settle_bill_payments_job(spark: SparkSession, root: str) -> DataFrame:
-    return settle_bill_payments(*_read(spark, root, "patient_bills", "bill_payments"))
+    """Run the billing settlement into a fresh folder and return the bills it wrote."""
+    paths = run_settlement(spark, os.path.join(root, "patient_bills.parquet"),
+                           os.path.join(root, "bill_payments.parquet"), scratch_path(spark, "settlement"))
+    return spark.read.parquet(paths["bills"]).select("bill_id", "payable", "paid", "rejected", "payment_status")
 
 
 def restate_payments_job(spark: SparkSession, root: str) -> DataFrame:

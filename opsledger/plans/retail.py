@@ -283,6 +283,17 @@ def check_order_lines(lines: DataFrame) -> DataFrame:
     return check_rows(lines, order_line_rules())
 
 
+def write_order_line_checks(lines: DataFrame, out_root: str) -> dict[str, str]:
+    """Write accepted lines to ``order_lines`` and failing ones, with their rule names, to a quarantine table."""
+    paths = {"accepted": os.path.join(out_root, "order_lines"),
+             "quarantine": os.path.join(out_root, "order_lines_quarantine")}
+    checked = check_order_lines(lines)
+    checked.filter("accepted").drop("accepted", "failed").write.mode("overwrite").parquet(paths["accepted"])
+    (checked.filter(~F.col("accepted")).drop("accepted")
+     .withColumn("reason", F.array_join("failed", ",")).write.mode("overwrite").parquet(paths["quarantine"]))
+    return paths
+
+
 def check_unique_barcodes(products: DataFrame) -> DataFrame:
     """Flag products repeating another's barcode; the smallest product id keeps it."""
     flagged = check_unique(products.select("product_id", "barcode"), ["barcode"], "product_id")
@@ -468,8 +479,14 @@ def low_stock_alert_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_order_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    return check_order_lines(read_table(spark, root, "order_lines")).select(
-        "order_item_id", "accepted", "failed")
+    """Split the lines into an accepted table and a quarantine table, and report every line's verdict."""
+    lines = read_table(spark, root, "order_lines")
+    paths = write_order_line_checks(lines, scratch_path(spark, "order-line-checks"))
+    accepted = spark.read.parquet(paths["accepted"]).select(
+        "order_item_id", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("failed"))
+    rejected = spark.read.parquet(paths["quarantine"]).select("order_item_id", F.lit(False).alias("accepted"),
+                                                              "failed")
+    return accepted.unionByName(rejected)
 
 
 def check_unique_barcodes_job(spark: SparkSession, root: str) -> DataFrame:

@@ -74,3 +74,16 @@ def test_admission_matches_loop(spark):
     got = {r.payment_id: r.accepted for r in hospital.admit_payments(payments, bills).collect()}
     assert got == _model(rows, {10: Decimal("100"), 11: Decimal("50")})
     assert got[1] and not got[2] and got[3] and got[4]
+
+
+def test_settlement_writes_every_table(spark, tmp_path):
+    path = sf_dir("odd")
+    paths = hospital.run_settlement(spark, f"{path}/patient_bills.parquet", f"{path}/bill_payments.parquet",
+                                    str(tmp_path / "run"))
+    payments = spark.read.parquet(f"{path}/bill_payments.parquet")
+    current = payments.select("payment_id").distinct().count()
+    loaded = spark.read.parquet(paths["payments"]).count()
+    held = spark.read.parquet(paths["payments_quarantine"])
+    assert loaded + held.count() == current
+    assert {r.reason for r in held.select("reason").distinct().collect()} <= {"unknown bill", "exceeds payable"}
+    assert spark.read.parquet(paths["bills"]).count() == spark.read.parquet(f"{path}/patient_bills.parquet").count()
