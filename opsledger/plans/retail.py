@@ -240,6 +240,11 @@ def low_stock_products(products: DataFrame) -> DataFrame:
             .orderBy("stock_quantity", "product_id"))
 
 
+def active_products(products: DataFrame) -> DataFrame:
+    """Every column of the active products, by name (then id)."""
+    return _active(products).orderBy("product_name", "product_id")
+
+
 def product_catalog(products: DataFrame) -> DataFrame:
     """Active products with category and three-way stock status."""
     return _active(products).select(
@@ -356,7 +361,12 @@ def place_orders(orders: DataFrame, lines: DataFrame, products: DataFrame,
     in :func:`order_numbers`, over the accepted orders only.  A missing customer
     is the walk-in customer 1.
     """
-    accepted = order_requests(orders, lines, products).filter(F.col("reason").isNull())
+    return placed_from(order_requests(orders, lines, products), tax_rate)
+
+
+def placed_from(requests: DataFrame, tax_rate: str = ORDER_TAX_RATE) -> DataFrame:
+    """Orders placed from judged requests (see :func:`order_requests`)."""
+    accepted = requests.filter(F.col("reason").isNull())
     numbers = order_numbers(accepted.select("order_id", "order_number", "order_date"))
     total = money(F.coalesce(F.col("_total"), zero()))
     tax = money(total * rate(tax_rate))
@@ -374,16 +384,17 @@ def run_place_orders(orders: DataFrame, lines: DataFrame, products: DataFrame, o
     rejected orders and orphan lines (with reasons), orders, order lines, one
     OUT inventory log row per accepted line, and the new product stock.
     """
-    names = ("rejected_orders", "orphan_lines", "orders", "order_items", "inventory_logs", "products")
+    names = ("requests", "rejected_orders", "orphan_lines", "orders", "order_items", "inventory_logs", "products")
     paths = {n: os.path.join(out_root, n) for n in names}
-    requests = order_requests(orders, lines, products)
+    spark = orders.sparkSession
+    order_requests(orders, lines, products).write.mode("overwrite").parquet(paths["requests"])
+    requests = spark.read.parquet(paths["requests"])
     (requests.filter(F.col("reason").isNotNull()).select("order_id", "reason", "order_date")
      .write.mode("overwrite").parquet(paths["rejected_orders"]))
     (order_line_orphans(lines, orders, products).withColumnRenamed("missing", "reason")
      .write.mode("overwrite").parquet(paths["orphan_lines"]))
-    placed = place_orders(orders, lines, products)
-    placed.write.mode("overwrite").parquet(paths["orders"])
-    placed = placed.sparkSession.read.parquet(paths["orders"])
+    placed_from(requests).write.mode("overwrite").parquet(paths["orders"])
+    placed = spark.read.parquet(paths["orders"])
     accepted_lines = distinct_lines(lines).join(placed.select("order_id"), "order_id", "left_semi")
     (accepted_lines.withColumn("subtotal", money(F.col("quantity") * F.col("unit_price")))
      .write.mode("overwrite").parquet(paths["order_items"]))
@@ -466,6 +477,10 @@ def low_stock_products_job(spark: SparkSession, root: str) -> DataFrame:
     return low_stock_products(read_table(spark, root, "products"))
 
 
+def active_products_job(spark: SparkSession, root: str) -> DataFrame:
+    return active_products(read_table(spark, root, "products"))
+
+
 def product_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     return product_catalog(read_table(spark, root, "products"))
 
@@ -728,3 +743,7 @@ SELECT 'products', 'blocked', COUNT(*) FROM retired WHERE product_id IN (SELECT
 UNION ALL
 SELECT 'products', 'deleted', COUNT(*) FROM retired WHERE product_id NOT IN (SELECT product_id FROM lines_left)
 """
+
+ACTIVE_PRODUCTS_SQL = """
+SELECT * FROM products WHERE is_active ORDER BY product_name, product_id
+"""

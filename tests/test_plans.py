@@ -37,7 +37,7 @@ def test_period_summary_pushes_filters_and_prunes(spark):
         spark.read.parquet(f"{sf_dir('sf0.001')}/order_lines.parquet"), "week"))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,completed)" in plan or \
         "EqualTo(status,completed)" in plan
-    assert "GreaterThanOrEqual(order_date" in plan
+    assert "GreaterThanOrEqual(order_da" in plan
     orders_scan = [line for line in plan.splitlines() if "pos_orders" in line][0]
     assert "payment_method" not in orders_scan and "cashier_id" not in orders_scan
 

@@ -23,6 +23,7 @@ CASES = [
     ("decrement_stock", retail.decrement_stock_job, retail.DECREMENT_STOCK_SQL),
     ("low_stock_products", retail.low_stock_products_job, retail.LOW_STOCK_PRODUCTS_SQL),
     ("product_catalog", retail.product_catalog_job, retail.PRODUCT_CATALOG_SQL),
+    ("active_products", retail.active_products_job, retail.ACTIVE_PRODUCTS_SQL),
     ("search_products", retail.search_products_job, retail.SEARCH_PRODUCTS_SQL),
     ("low_stock_alert", retail.low_stock_alert_job, retail.LOW_STOCK_ALERT_SQL),
     ("check_order_lines", retail.check_order_lines_job, retail.CHECK_ORDER_LINES_SQL),
