@@ -58,15 +58,18 @@ def bfs_forest(und: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFram
     state = _persist(arcs.select(F.col("src").alias("v")).distinct()
                      .select("v", F.array("v").alias("path")))
     for _ in range(max_rounds):
-        offers = (arcs.join(state.withColumnRenamed("v", "src"), "src")
-                  .select(F.col("dst").alias("v"),
-                          F.array_append("path", F.col("dst")).alias("path")))
-        candidates = state.unionByName(offers)
+        offers = (arcs.join(state.select(F.col("v").alias("src"), "path"), "src")
+                  .select(F.col("dst").alias("v"), F.array_append("path", F.col("dst")).alias("path"),
+                          F.lit(None).cast("array<long>").alias("_old")))
+        # The vertex's own row carries its current path, so a round knows what changed.
+        candidates = state.select("v", "path", F.col("path").alias("_old")).unionByName(offers)
         rank = F.struct(F.col("path")[0], F.size("path"), F.get("path", F.size("path") - 2))
-        best = _persist(candidates.groupBy("v").agg(F.min_by("path", rank).alias("path")))
-        changed = best.join(state.withColumnRenamed("path", "_old"), "v").filter(
-            F.col("path") != F.col("_old")).limit(1).count()
-        state = best
+        best = _persist(candidates.groupBy("v").agg(F.min_by("path", rank).alias("path"),
+                                                    F.max("_old").alias("_old"))
+                        .withColumn("_changed", F.col("_old").isNull() | (F.col("path") != F.col("_old")))
+                        .drop("_old"))
+        changed = best.filter("_changed").limit(1).count()
+        state = best.drop("_changed")
         if changed == 0:
             return state
     raise RuntimeError(f"breadth-first forest did not settle within {max_rounds} rounds")
@@ -80,12 +83,14 @@ def connected_components(vertices: DataFrame, arcs: DataFrame,
     """
     labels = _persist(vertices.select("v", F.col("v").alias("label")))
     for _ in range(max_rounds):
-        offers = arcs.join(labels.withColumnRenamed("v", "src"), "src").select(
-            F.col("dst").alias("v"), "label")
-        best = _persist(labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label")))
-        changed = best.join(labels.withColumnRenamed("label", "_old"), "v").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = best
+        offers = arcs.join(labels.select(F.col("v").alias("src"), "label"), "src").select(
+            F.col("dst").alias("v"), "label", F.lit(None).cast("long").alias("_old"))
+        candidates = labels.select("v", "label", F.col("label").alias("_old")).unionByName(offers)
+        best = _persist(candidates.groupBy("v").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
+                        .withColumn("_changed", F.col("_old").isNull() | (F.col("label") != F.col("_old")))
+                        .drop("_old"))
+        changed = best.filter("_changed").limit(1).count()
+        labels = best.drop("_changed")
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -146,22 +146,25 @@ PAID_STATE = "paid decimal(30,2), seen long"
 
 
 def _admission_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["recorded_at", "payment_id"])
-    paid, seen = state.get if state.exists else (None, 0)
     from decimal import Decimal
-    paid = Decimal(paid) if paid is not None else Decimal(0)
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values(["recorded_at", "payment_id"], kind="stable")
+    paid, seen = state.get if state.exists else (Decimal(0), 0)
+    paid = Decimal(paid)
     accepted, after = [], []
-    for amount, cap in zip(rows["amount_paid"], rows["patient_payable"]):
-        amount = None if amount is None or (isinstance(amount, float) and pd.isna(amount)) else Decimal(amount)
-        cap = None if cap is None or (isinstance(cap, float) and pd.isna(cap)) else Decimal(cap)
+    for amount, cap in zip(rows["amount_paid"].tolist(), rows["patient_payable"].tolist()):
+        amount = None if amount is None or amount != amount else Decimal(amount)
+        cap = None if cap is None or cap != cap else Decimal(cap)
         ok = seen == 0 or cap is None or amount is None or paid + amount <= cap
-        if ok:
-            paid += amount or 0
+        if ok and amount is not None:
+            paid += amount
         seen += 1
         accepted.append(ok)
         after.append(paid)
     state.update((paid, seen))
-    yield pd.DataFrame({"payment_id": rows["payment_id"].astype("int64"),
+    yield pd.DataFrame({"payment_id": rows["payment_id"].to_numpy(dtype="int64"),
                         "bill_id": rows["bill_id"].astype("Int64"),
                         "amount_paid": rows["amount_paid"], "recorded_at": rows["recorded_at"],
                         "accepted": accepted, "paid_after": after})
