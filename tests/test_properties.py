@@ -92,3 +92,79 @@ def test_results_do_not_depend_on_partition_count(spark):
                         rows_of_spark(retail.inventory_ledger(lines.repartition(n), products))))
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert results[0] == results[1]
+
+
+def guard_model(revisions):
+    """Apply cleaned revisions one at a time, keeping revenue from falling while both sides are known."""
+    stored = None
+    for _, revenue in sorted(revisions):
+        if stored is not None and revenue is not None and revenue < stored:
+            continue
+        stored = revenue
+    return stored
+
+
+@SETTINGS
+@given(movies=st.lists(st.lists(st.one_of(st.none(), st.integers(0, 50)), min_size=1, max_size=6),
+                       min_size=1, max_size=5))
+def test_revenue_guard_matches_model(spark, movies):
+    from opsledger.plans import film
+    t = dt.datetime(2025, 1, 1)
+    rows = [(m, r + 1, "T", 2020, Decimal(10), None if v is None else Decimal(v), t)
+            for m, revs in enumerate(movies) for r, v in enumerate(revs)]
+    df = spark.createDataFrame(rows, "movie_id long, revision int, title string, release_year int, "
+                                     "budget decimal(18,2), revenue decimal(18,2), changed_at timestamp")
+    got = {r.movie_id: r.revenue for r in film.apply_movie_revisions(df).collect()}
+    want = {m: guard_model([(r + 1, None if v is None else Decimal(v)) for r, v in enumerate(revs)])
+            for m, revs in enumerate(movies)}
+    assert got == want
+
+
+def festival_model(festivals):
+    """Admit festivals in id order per location; only accepted ones block later ones."""
+    kept, out = {}, {}
+    for fid, loc, start, end in sorted(festivals):
+        if loc is None or start is None or end is None:
+            out[fid] = True
+            continue
+        clash = any(start <= e and s <= end for s, e in kept.get(loc.lower(), []))
+        out[fid] = not clash
+        if not clash:
+            kept.setdefault(loc.lower(), []).append((start, end))
+    return out
+
+
+@SETTINGS
+@given(fests=st.lists(st.tuples(st.sampled_from(["Rome", "rome", "Oslo", None]),
+                                st.one_of(st.none(), st.integers(0, 30)), st.integers(0, 6)),
+                      min_size=1, max_size=12))
+def test_festival_admission_matches_model(spark, fests):
+    from opsledger.plans import film
+    base = dt.date(2025, 1, 1)
+    rows = []
+    for i, (loc, s, length) in enumerate(fests):
+        start = None if s is None else base + dt.timedelta(days=s)
+        end = None if start is None else start + dt.timedelta(days=length)
+        rows.append((i + 1, loc, start, end))
+    df = spark.createDataFrame(
+        [(i, (i, f"F{i}", loc, s, e, "Regional")) for i, loc, s, e in rows],
+        "movie_id long, festival struct<festival_id:long,festival_name:string,location:string,"
+        "start_date:date,end_date:date,festival_type:string>")
+    got = dict(film.admit_festivals(df).collect())
+    assert got == festival_model(rows)
+
+
+def test_checkout_conserves_carts_and_stock(spark, tmp_path):
+    from opsledger.plans import checkout
+    path = sf_dir("odd")
+    carts, products = read_table(spark, path, "checkout_carts"), read_table(spark, path, "products")
+    paths = checkout.run_checkout(carts, products, str(tmp_path / "batch"))
+    bills = spark.read.parquet(paths["bills"]).count()
+    rejected = spark.read.parquet(paths["rejected_carts"]).count()
+    assert bills + rejected == carts.select("cart_id").distinct().count()
+    sold = spark.read.parquet(paths["bill_items"]).agg(F.sum("quantity")).first()[0] or 0
+    before = products.agg(F.sum("stock_quantity")).first()[0]
+    after = spark.read.parquet(paths["products"]).agg(F.sum("stock_quantity")).first()[0]
+    assert before - after == sold
+    ids = [r.bill_id for r in spark.read.parquet(paths["bills"]).collect()]
+    assert sorted(ids) == list(range(1, bills + 1))
