@@ -267,7 +267,9 @@ def movie_details_job(spark: SparkSession, root: str) -> DataFrame:
 def movie_dossiers_job(spark: SparkSession, root: str) -> DataFrame:
     """Export the dossiers as JSON into a fresh folder and return them."""
     from opsledger.session import scratch_path
-    dossiers = movie_dossiers(_rev(spark, root), read_table(spark, root, "screenings"))
+    staged = scratch_path(spark, "movie-dossiers-staged")
+    movie_dossiers(_rev(spark, root), read_table(spark, root, "screenings")).write.parquet(staged)
+    dossiers = spark.read.parquet(staged)
     write_dossiers(dossiers, scratch_path(spark, "movie-dossiers"))
     return dossiers
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,22 +91,27 @@ STOCK_STATE = "stock long, last_item long"
 
 
 def _ledger_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("order_item_id")
-    rows = rows.drop_duplicates("order_item_id")
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    ids = rows["order_item_id"].to_numpy(dtype="int64")
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    fresh = np.ones(len(ids), dtype=bool)
+    fresh[1:] = ids[1:] != ids[:-1]
     if state.exists:
         stock, last = state.get
+        fresh &= ids > last
     else:
-        stock, last = int(rows["stock_quantity"].iloc[0]), None
-    if last is not None:
-        rows = rows[rows["order_item_id"] > last]
-    if rows.empty:
+        stock = int(rows["stock_quantity"].iloc[0])
+    picked = order[fresh]
+    if len(picked) == 0:
         return
-    qty = rows["quantity"].astype("int64")
-    before = stock - qty.cumsum().shift(fill_value=0)
-    state.update((int(stock - qty.sum()), int(rows["order_item_id"].iloc[-1])))
-    yield pd.DataFrame({"order_item_id": rows["order_item_id"].astype("int64"),
-                        "product_id": rows["product_id"].astype("int64"),
-                        "reference_id": rows["order_id"].astype("int64"),
+    qty = rows["quantity"].to_numpy(dtype="int64")[picked]
+    before = stock - np.concatenate(([0], np.cumsum(qty)[:-1]))
+    state.update((int(stock - qty.sum()), int(ids[fresh][-1])))
+    yield pd.DataFrame({"order_item_id": ids[fresh],
+                        "product_id": rows["product_id"].to_numpy(dtype="int64")[picked],
+                        "reference_id": rows["order_id"].to_numpy(dtype="int64")[picked],
                         "quantity": qty.astype("int32"),
                         "previous_stock": before.astype("int32"),
                         "new_stock": (before - qty).astype("int32")})
