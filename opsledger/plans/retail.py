@@ -17,7 +17,7 @@ from opsledger.functions.money import money, zero, rate, ratio_cents
 from opsledger.functions.status import catalog_stock_status
 from opsledger.operators.quality import (CASCADE, RESTRICT, check_foreign_keys, check_rows, check_unique,
                                         delete_with_references, not_null_rules)
-from opsledger.operators.scans import DEFAULT_BUCKET_WIDTH, id_bucket, running_sum_before
+from opsledger.operators.scans import DEFAULT_BUCKET_WIDTH, id_bucket, running_sum_before, sum_in_buckets
 from opsledger.operators.keys import append_new, with_file_order
 from opsledger.operators.versions import distinct_by
 from opsledger.plans.sqltext import half_up_div, utc_date as sql_utc_date
@@ -36,15 +36,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def line_sums(lines: DataFrame) -> DataFrame:
-    """``(order_id, total_amount)`` from the distinct lines, quantities as stored.
+    """``(order_id, _line_total)`` from the distinct lines, quantities as stored.
 
-    Copies are removed by ``order_item_id`` (a uniformly spread key) before the
-    per-order sum, which Spark combines map-side; an order with very many lines
-    never lands whole in one task.
+    Lines are shuffled once on (order, line-id bucket); copies are dropped and
+    summed inside those groups, and the small partial sums are added per order,
+    so an order with very many lines never lands whole in one task.
     """
-    return (distinct_lines(lines.select("order_item_id", "order_id", "quantity", "unit_price"))
-            .groupBy("order_id")
-            .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_line_total")))
+    return sum_in_buckets(lines.select("order_item_id", "order_id", "quantity", "unit_price"),
+                          ["order_id"], "order_item_id", F.col("quantity") * F.col("unit_price"),
+                          "_line_total")
 
 
 def order_totals(orders: DataFrame, lines: DataFrame, tax_rate: str = ORDER_TAX_RATE) -> DataFrame:
@@ -201,11 +201,13 @@ def inventory_ledger(lines: DataFrame, products: DataFrame,
     share of all lines (a carry bag) is spread over many tasks.
     """
     known = products.select("product_id", "stock_quantity")
-    sold = (distinct_lines(lines.select("order_item_id", "order_id", "product_id", "quantity"))
-            .join(known, "product_id"))
+    sold = lines.select("order_item_id", "order_id", "product_id", "quantity")
+    # One shuffle of the lines: copies are dropped and known products (with
+    # their opening stock) joined inside the bucketed scan.
     scanned = running_sum_before(sold, ["product_id"], ["order_item_id"],
                                  id_bucket("order_item_id", bucket_width),
-                                 F.col("quantity").cast("long"), "_sold_before")
+                                 F.col("quantity").cast("long"), "_sold_before",
+                                 distinct_on="order_item_id", key_table=known)
     previous = F.col("stock_quantity") - F.col("_sold_before")
     return scanned.select(
         "order_item_id", "product_id", F.col("order_id").alias("reference_id"), "quantity",
@@ -217,8 +219,8 @@ def inventory_ledger(lines: DataFrame, products: DataFrame,
 
 def decrement_stock(products: DataFrame, lines: DataFrame) -> DataFrame:
     """New stock per product after subtracting every distinct sold line, no floor."""
-    sold = (distinct_lines(lines.select("order_item_id", "product_id", "quantity"))
-            .groupBy("product_id").agg(F.sum(F.col("quantity").cast("long")).alias("sold")))
+    sold = sum_in_buckets(lines.select("order_item_id", "product_id", "quantity"), ["product_id"],
+                          "order_item_id", F.col("quantity").cast("long"), "sold")
     return (products.select("product_id", "stock_quantity")
             .join(sold, "product_id", "left")
             .select("product_id", F.coalesce("sold", F.lit(0)).cast("long").alias("sold"),
