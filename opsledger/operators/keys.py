@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opsledger.operators.versions import earliest_by
 from opsledger.session import scratch_path
+from opsledger.sources.tables import read_existing
 
 
 def with_file_order(df: DataFrame) -> DataFrame:
@@ -33,9 +32,8 @@ def append_new(spark: SparkSession, new: DataFrame, table: str, keys: list[str],
     input.  Running the same batch again (also after a stop part-way) adds
     nothing, because keys already in the table are skipped.
     """
-    if os.path.exists(table):
-        target = spark.read.schema(schema).parquet(table)
-    else:
+    target = read_existing(spark, table, schema)
+    if target is None:
         target = spark.createDataFrame([], schema)
     fresh = insert_ignore(target, new, keys, order).select(*[f.name for f in schema.fields])
     staged = scratch_path(spark, "append-staged")

@@ -156,7 +156,8 @@ def run_command_log(spark: SparkSession, log_path: str, out_root: str) -> dict[s
     paths = {"resolved": os.path.join(out_root, "utterances_resolved"),
              "daily": os.path.join(out_root, "daily_intents")}
     log = spark.read.schema(SCHEMAS["utterances"]).parquet(log_path)
-    (resolve_commands(log).withColumn("day", utc_date("spoken_at")).repartition("day")
+    # Range partitioning on (day, id) keeps few files per day and splits a busy day over several tasks.
+    (resolve_commands(log).withColumn("day", utc_date("spoken_at")).repartitionByRange("day", "utterance_id")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("day").parquet(paths["resolved"]))
     resolved = spark.read.parquet(paths["resolved"])

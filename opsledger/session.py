@@ -47,12 +47,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     system temporary directory used, and it is registered with the context.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = None
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         import tempfile
         root = tempfile.mkdtemp(prefix="opsledger-ckpt-")
-    spark.sparkContext.setCheckpointDir(root)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 

@@ -110,3 +110,19 @@ def read_table(spark: SparkSession, root: str, name: str,
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Scan several tables of one folder at once."""
     return [read_table(spark, root, name) for name in names]
+
+
+def read_existing(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` when nothing has been written there yet.
+
+    Goes through Spark's own file system layer, so it works the same on local
+    disks and on cluster storage.
+    """
+    from pyspark.errors import AnalysisException
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise

@@ -16,7 +16,7 @@ from opsledger.functions.money import money, rate, ratio_cents, zero
 from opsledger.functions.status import paid_status
 from opsledger.operators.versions import latest_by
 from opsledger.plans.hospital import patient_payable
-from opsledger.sources.tables import SCHEMAS, table_path
+from opsledger.sources.tables import SCHEMAS, read_existing, table_path
 
 ORDER_TAX_RATE = "0.08"
 
@@ -286,15 +286,17 @@ def daily_sales_writer(out_root: str) -> Callable[[DataFrame, int], None]:
         if not days:
             return
         merged = changed
-        if os.path.exists(orders_path):
-            old = spark.read.parquet(orders_path).filter(F.col("day").isin(days))
+        existing = read_existing(spark, orders_path)
+        if existing is not None:
+            old = existing.filter(F.col("day").isin(days))
             merged = old.join(changed.select("order_id"), "order_id", "left_anti").unionByName(changed)
         staged = os.path.join(out_root, "_staged", f"batch_id={batch_id}")
         merged.write.mode("overwrite").parquet(staged)
         merged = spark.read.parquet(staged)
-        (merged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.repartitionByRange("day", "order_id").write.mode("overwrite")
+               .option("partitionOverwriteMode", "dynamic")
                .partitionBy("day").parquet(orders_path))
-        (_daily_rows(merged).repartition("day").write.mode("overwrite")
+        (_daily_rows(merged).repartitionByRange("day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(daily_path))
     return write
 
