@@ -400,6 +400,8 @@ def run_place_orders(orders: DataFrame, lines: DataFrame, products: DataFrame, o
     accepted_lines = distinct_lines(lines).join(placed.select("order_id"), "order_id", "left_semi")
     (accepted_lines.withColumn("subtotal", money(F.col("quantity") * F.col("unit_price")))
      .write.mode("overwrite").parquet(paths["order_items"]))
+    # The ledger and the stock snapshot read the written order items (already distinct).
+    accepted_lines = spark.read.parquet(paths["order_items"]).drop("subtotal")
     inventory_ledger(accepted_lines, products).write.mode("overwrite").parquet(paths["inventory_logs"])
     (decrement_stock(products, accepted_lines).join(products, "product_id")
      .withColumn("stock_quantity", F.col("new_stock").cast("int")).drop("sold", "new_stock")
