@@ -43,3 +43,34 @@ def append_new(spark: SparkSession, new: DataFrame, table: str, keys: list[str],
     if count:
         added.write.mode("append").parquet(table)
     return count
+
+
+def with_defaults(new: DataFrame, defaults: dict, empty_as_null: list[str] = (),
+                  stamp: tuple[str, object] | None = None) -> DataFrame:
+    """Insert defaults: NULL columns take ``defaults``; ``empty_as_null`` text columns turn '' into NULL.
+
+    ``stamp`` = (column, instant) fills a creation time that the row lacks.
+    """
+    out = new
+    for col in empty_as_null:
+        out = out.withColumn(col, F.when(F.col(col) != "", F.col(col)))
+    for col, value in defaults.items():
+        out = out.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
+    if stamp is not None:
+        col, instant = stamp
+        out = out.withColumn(col, F.coalesce(F.col(col), F.lit(instant)))
+    return out
+
+
+def assign_ids(new: DataFrame, existing: DataFrame, key: str, order: list[str], bucket) -> DataFrame:
+    """Give ``new`` consecutive ``key`` values after the largest one in ``existing``, in ``order``.
+
+    Numbering uses :func:`opsledger.operators.scans.dense_sequence` (no global
+    window); the current maximum is a one-row aggregate.  ``bucket`` must not
+    decrease along ``order``.
+    """
+    from opsledger.operators.scans import dense_sequence
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
+    numbered = dense_sequence(new.drop(key) if key in new.columns else new, order, bucket, "_n")
+    # One-row aggregate: the cross join only attaches the current maximum.
+    return numbered.crossJoin(top).withColumn(key, F.col("_top") + F.col("_n")).drop("_top", "_n")

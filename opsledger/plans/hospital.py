@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from opsledger.functions.money import money, ratio_cents, zero
 from opsledger.functions.status import opening_payment_status, paid_status
 from opsledger.operators.folds import admit_within_cap
-from opsledger.operators.keys import append_new
+from opsledger.operators.keys import append_new, with_defaults
 from opsledger.operators.versions import count_versions, earliest_by, latest_by
 from opsledger.plans.sqltext import half_up_div
 from opsledger.session import scratch_path
@@ -194,10 +194,8 @@ def write_bill_payment_load(payments: DataFrame, bills: DataFrame, out_root: str
 
 def treatment_defaults(new: DataFrame) -> DataFrame:
     """Fill insert defaults: status ``Ongoing``, empty optional texts become NULL."""
-    out = new.withColumn("status", F.coalesce(F.col("status"), F.lit("Ongoing")))
-    for c in ("diagnosis", "description", "medicine_prescribed"):
-        out = out.withColumn(c, F.when(F.col(c) != "", F.col(c)))
-    return out
+    return with_defaults(new, {"status": "Ongoing"},
+                         empty_as_null=["diagnosis", "description", "medicine_prescribed"])
 
 
 def append_treatments(spark: SparkSession, new: DataFrame, table_path: str) -> int:
