@@ -77,18 +77,24 @@ def bfs_forest(und: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFram
 
 def connected_components(vertices: DataFrame, arcs: DataFrame,
                          max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """``(v, label)`` with label = smallest vertex of its component (min-label propagation).
+    """``(v, label)`` with label = smallest vertex of its component.
 
-    ``vertices`` has column ``v``; ``arcs`` has ``src``, ``dst`` in both directions.
+    ``vertices`` has column ``v``; ``arcs`` has ``src``, ``dst`` in both
+    directions.  Each round takes the least label among a vertex and its
+    neighbours, then jumps once more through the label's own label (pointer
+    jumping), so a long chain settles in far fewer rounds than its length.
+    A label is always a vertex of the same component and only decreases.
     """
     labels = _persist(vertices.select("v", F.col("v").alias("label")))
     for _ in range(max_rounds):
         offers = arcs.join(labels.select(F.col("v").alias("src"), "label"), "src").select(
-            F.col("dst").alias("v"), "label", F.lit(None).cast("long").alias("_old"))
-        candidates = labels.select("v", "label", F.col("label").alias("_old")).unionByName(offers)
-        best = _persist(candidates.groupBy("v").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
-                        .withColumn("_changed", F.col("_old").isNull() | (F.col("label") != F.col("_old")))
-                        .drop("_old"))
+            F.col("dst").alias("v"), "label")
+        hooked = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
+        jumped = (hooked.join(hooked.select(F.col("v").alias("label"), F.col("label").alias("_next")),
+                              "label", "left")
+                  .select("v", F.least("label", F.coalesce("_next", "label")).alias("label")))
+        best = _persist(jumped.join(labels.select("v", F.col("label").alias("_old")), "v")
+                        .withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"))
         changed = best.filter("_changed").limit(1).count()
         labels = best.drop("_changed")
         if changed == 0:

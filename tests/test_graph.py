@@ -70,3 +70,12 @@ def test_treatment_network(spark, root):
     want = brute_force(edges)
     got = {(r.kind, r.vertex_id) for r in treatment_cut_vertices(t).collect()}
     assert got == want
+
+
+def test_components_of_long_chains(spark):
+    from opsledger.operators.graph import connected_components
+    edges = [(i, i + 1) for i in range(1, 60)] + [(100 + i, 101 + i) for i in range(30)]
+    arcs = spark.createDataFrame(edges + [(b, a) for a, b in edges], "src long, dst long")
+    vertices = arcs.select(arcs.src.alias("v")).distinct()
+    got = {r.v: r.label for r in connected_components(vertices, arcs).collect()}
+    assert all(got[v] == 1 for v in range(1, 61)) and all(got[v] == 100 for v in range(100, 131))
