@@ -20,6 +20,8 @@ from opsledger.operators.versions import distinct_by, latest_by
 from opsledger.plans.sqltext import half_up_div
 from opsledger.sources.tables import read_table
 
+# Reporting date, and the movie cleansing limits: budget and revenue caps, and how far
+# beyond the current year a release year may lie before it is reset to the current year.
 AS_OF = dt.date(2025, 12, 31)
 BUDGET_CAP = "1000000000.00"
 REVENUE_CAP = "5000000000.00"

@@ -24,6 +24,7 @@ from opsledger.plans.sqltext import half_up_div, utc_date as sql_utc_date
 from opsledger.session import scratch_path
 from opsledger.sources.tables import SCHEMAS, read_table, table_path
 
+# Point-of-sale tax rate on the order total, and the reporting date of the day reports.
 ORDER_TAX_RATE = "0.08"
 AS_OF = dt.date(2025, 12, 31)
 
