@@ -7,6 +7,8 @@ items within half the linking distance of a leader are all linked with each
 other by the triangle inequality; no pair of them needs a look.  Only balls that
 meet under some key are compared, centre with centre: beyond twice the linking
 distance no members can be linked, and for the rest the members are compared.
+Where it only matters which items are connected, links with the leaders are
+united first, and balls that are connected by then are not compared any more.
 
 Similarity must stem from a metric (Jaccard distance, angle).  Joins are keyed
 by node or key and free to be split by Spark where one side is skewed.
@@ -68,8 +70,7 @@ def find_links(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame],
 
     ``items_of(nodes)`` returns ``(node, item)`` for the nodes that share a key
     with another; ``similarity`` takes two Arrow arrays of items.  Without
-    ``every_link``, two balls with linked centres get that one link, which is
-    enough to tell which nodes are connected.
+    ``every_link``, links that connect nothing new are left out.
     """
     checkpoint_root(postings.sparkSession)
     leaders = (postings.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
@@ -78,14 +79,19 @@ def find_links(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame],
     nodes = shared.select("node").distinct()
     items = items_of(nodes).checkpoint()
     to_leader = shared.filter("node > leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    centres = (_measured(to_leader, items, similarity, bounds.tight)
-               .groupBy(F.col("a").alias("node")).agg(F.min("b").alias("centre")))
-    balls = (nodes.join(centres, "node", "left")
-             .select("node", F.coalesce("centre", "node").alias("centre")).checkpoint())
-    meeting = shared.select("key", "node").join(balls, "node").select("key", "centre").distinct()
-    ball_pairs = (meeting.select("key", F.col("centre").alias("a"))
-                  .join(meeting.select("key", F.col("centre").alias("b")), "key").filter("a < b")
-                  .select("a", "b").distinct())
+    star = _measured(to_leader, items, similarity, bounds.link).checkpoint()
+    centres = star.filter(F.col("sim") >= bounds.tight).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("centre"))
+    balls = nodes.join(centres, "node", "left").select("node", F.coalesce("centre", "node").alias("centre"))
+    if every_link:
+        balls = balls.withColumn("label", F.col("centre"))
+    else:
+        balls = (balls.join(unite(star.select("a", "b")), "node", "left")
+                 .select("node", "centre", F.coalesce("label", "node").alias("label")))
+    balls = balls.checkpoint()
+    meeting = shared.select("key", "node").join(balls, "node").select("key", "centre", "label").distinct()
+    ball_pairs = (meeting.select("key", F.col("centre").alias("a"), F.col("label").alias("label_a"))
+                  .join(meeting.select("key", F.col("centre").alias("b"), F.col("label").alias("label_b")), "key")
+                  .filter("a < b and label_a != label_b").select("a", "b").distinct())
     near = _measured(ball_pairs, items, similarity, bounds.loose).checkpoint()
     opened = near if every_link else near.filter(F.col("sim") < bounds.link)
     members = (opened.select(F.col("a").alias("ball_a"), F.col("b").alias("ball_b"))
@@ -94,8 +100,9 @@ def find_links(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame],
                .select("a", "b"))
     links = _measured(members, items, similarity, bounds.link).select("a", "b")
     if not every_link:
-        links = links.unionByName(near.filter(F.col("sim") >= bounds.link).select("a", "b"))
-    return Links(balls, links.checkpoint())
+        links = (links.unionByName(near.filter(F.col("sim") >= bounds.link).select("a", "b"))
+                 .unionByName(star.select("a", "b")))
+    return Links(balls.select("node", "centre"), links.checkpoint())
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,15 +123,19 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*roots)], names=["a", "b"])
 
 
-def group_linked(found: Links) -> DataFrame:
-    """``(node, label)``: the smallest node reachable from each node that has a link.
+def unite(links: DataFrame) -> DataFrame:
+    """``(node, label)``: the smallest node reachable over ``links`` (``a, b``) from each node in them.
 
     Links are first united within tasks, which leaves fewer links than nodes
     per task, then across tasks.
     """
-    links = found.links.unionByName(found.balls.select(F.col("node").alias("a"), F.col("centre").alias("b")))
     united = links.filter("a != b").mapInArrow(_joined, "a long, b long").filter("a != b").distinct().checkpoint()
     arcs = united.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     arcs = arcs.unionByName(united.select(F.col("b").alias("src"), F.col("a").alias("dst")))
     return (connected_components(arcs.select(F.col("src").alias("v")).distinct(), arcs)
             .select(F.col("v").alias("node"), "label"))
+
+
+def group_linked(found: Links) -> DataFrame:
+    """``(node, label)``: the smallest node reachable from each node that has a link."""
+    return unite(found.links.unionByName(found.balls.select(F.col("node").alias("a"), F.col("centre").alias("b"))))
