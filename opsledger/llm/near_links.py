@@ -31,10 +31,11 @@ PAIRS_AT_ONCE = 4096
 
 
 class Bounds(NamedTuple):
-    """Similarities: of a link, within half a link's distance, and within twice a link's distance."""
+    """Similarities at a link's distance and at half, one and a half and two times that distance."""
 
     link: float
     tight: float
+    near: float
     loose: float
 
 
@@ -94,10 +95,16 @@ def find_links(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame],
                   .filter("a < b and label_a != label_b").select("a", "b").distinct())
     near = _measured(ball_pairs, items, similarity, bounds.loose).checkpoint()
     opened = near if every_link else near.filter(F.col("sim") < bounds.link)
-    members = (opened.select(F.col("a").alias("ball_a"), F.col("b").alias("ball_b"))
-               .join(balls.select(F.col("node").alias("a"), F.col("centre").alias("ball_a")), "ball_a")
-               .join(balls.select(F.col("node").alias("b"), F.col("centre").alias("ball_b")), "ball_b")
-               .select("a", "b"))
+    # Only members near the other ball's centre can have a link into that ball.
+    to_ball = opened.select(F.col("a").alias("centre"), "b").unionByName(
+        opened.select(F.col("b").alias("centre"), F.col("a").alias("b")))
+    edge = (_measured(to_ball.join(balls.select("centre", F.col("node").alias("a")), "centre").select("a", "b"),
+                      items, similarity, bounds.near)
+            .join(balls.select(F.col("node").alias("a"), F.col("centre").alias("ball")), "a")
+            .select("a", "ball", F.col("b").alias("other")).checkpoint())
+    members = (edge.filter("ball < other").join(
+        edge.select(F.col("a").alias("b"), F.col("ball").alias("other"), F.col("other").alias("ball")), ["ball", "other"])
+        .select("a", "b"))
     links = _measured(members, items, similarity, bounds.link).select("a", "b")
     if not every_link:
         links = (links.unionByName(near.filter(F.col("sim") >= bounds.link).select("a", "b"))

@@ -91,13 +91,10 @@ def _cuts(queued: DataFrame, weights, budget_share: float, max_passes: int) -> D
               .withColumn("finish", (F.col("start") + F.col("size")) / F.col("target"))
               .select(*key, "pass", "turn", "size", "target", "start", "finish").checkpoint())
     total = targets.agg(F.max("budget").alias("budget"), F.sum("slices").alias("slices")).first()
-    if total["budget"] is None:
-        return targets.withColumn("cuts", F.map_from_arrays(F.array().cast("array<int>"), F.array(F.lit(None)).cast(
-            "array<struct<place:double,id:string>>")))
-    time_slice = F.floor(F.least(F.col("finish"), F.lit(float(max_passes))) * F.lit(total["slices"]))
+    time_slice = F.floor(F.least(F.col("finish"), F.lit(float(max_passes))) * F.lit(total["slices"] or 1))
     order = ["finish", *key, "pass", "turn"]
     queue = running_sum_before(copies, [], order, time_slice, F.col("size"), "before")
-    end = queue.filter(F.col("before") + F.col("size") <= total["budget"]).agg(F.max("finish")).first()[0] or 0.0
+    end = queue.filter(F.col("before") + F.col("size") <= (total["budget"] or 0.0)).agg(F.max("finish")).first()[0] or 0.0
     # The document that the end of the mix cuts through is in when at least half of it fits.
     taken = copies.filter((F.col("start") + F.col("size") / 2) / F.col("target") <= F.lit(end))
     cuts = (taken.groupBy(*key, "pass").agg(F.max("turn").alias("cut"))

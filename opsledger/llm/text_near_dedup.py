@@ -187,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     distance = 1 - similarity
     found = find_links(nodes.select("node", F.explode("keys").alias("key")), full_sets, _jaccard,
-                       Bounds(similarity, 1 - distance / 2, 1 - 2 * distance), every_link=False)
+                       Bounds(similarity, 1 - distance / 2, 1 - 1.5 * distance - 1e-9, 1 - 2 * distance - 1e-9), every_link=False)
     labels = group_linked(found)
     labelled = nodes.select("node", "digest", "first_id").join(labels, "node", "left")
     groups = labelled.filter("label is not null").groupBy("label").agg(F.min("first_id").alias("least_id"))
