@@ -31,7 +31,7 @@ def is_blank(c: Column | str) -> Column:
 def capitalize_first(c: Column | str) -> Column:
     """Upper-case the first character, keep the rest."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, 2, 1 << 30))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.substr(c, F.lit(2)))
 
 
 def insensitive_key(c: Column | str) -> Column:

@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from opsledger.operators.scans import id_bucket, running_sum_before
 from opsledger.session import checkpoint_root
 
-DEFAULT_MAX_ROUNDS = 10_000
-
 
 def _persist(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -47,7 +45,7 @@ def _both_ways(und: DataFrame) -> DataFrame:
         und.select(F.col("b").alias("src"), F.col("a").alias("dst")))
 
 
-def bfs_forest(und: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def bfs_forest(und: DataFrame) -> DataFrame:
     """Per vertex: ``path`` from its component's smallest vertex (the root) down to itself.
 
     A vertex's parent is its smallest neighbour one level closer to the root.
@@ -57,7 +55,7 @@ def bfs_forest(und: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFram
     arcs = _both_ways(und)
     state = _persist(arcs.select(F.col("src").alias("v")).distinct()
                      .select("v", F.array("v").alias("path")))
-    for _ in range(max_rounds):
+    while True:
         offers = (arcs.join(state.select(F.col("v").alias("src"), "path"), "src")
                   .select(F.col("dst").alias("v"), F.array_append("path", F.col("dst")).alias("path"),
                           F.lit(None).cast("array<long>").alias("_old")))
@@ -72,11 +70,9 @@ def bfs_forest(und: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFram
         state = best.drop("_changed")
         if changed == 0:
             return state
-    raise RuntimeError(f"breadth-first forest did not settle within {max_rounds} rounds")
 
 
-def connected_components(vertices: DataFrame, arcs: DataFrame,
-                         max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
     """``(v, label)`` with label = smallest vertex of its component.
 
     ``vertices`` has column ``v``; ``arcs`` has ``src``, ``dst`` in both
@@ -86,7 +82,7 @@ def connected_components(vertices: DataFrame, arcs: DataFrame,
     A label is always a vertex of the same component and only decreases.
     """
     labels = _persist(vertices.select("v", F.col("v").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offers = arcs.join(labels.select(F.col("v").alias("src"), "label"), "src").select(
             F.col("dst").alias("v"), "label")
         hooked = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
@@ -99,18 +95,16 @@ def connected_components(vertices: DataFrame, arcs: DataFrame,
         labels = best.drop("_changed")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
-def articulation_points(edges: DataFrame, src: str = "src", dst: str = "dst",
-                        max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def articulation_points(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Vertices whose removal disconnects their component; returns column ``v``.
 
     Repeated edges count once and self-loops are ignored.  The graph may have
     any number of components.
     """
     und = _persist(undirected_edges(edges, src, dst))
-    forest = bfs_forest(und, max_rounds)
+    forest = bfs_forest(und)
     tree = forest.select("v", F.size("path").alias("depth"),
                          F.get("path", F.size("path") - 2).alias("parent"))
     # Every (ancestor, descendant) pair, the vertex itself included.
@@ -155,7 +149,7 @@ def articulation_points(edges: DataFrame, src: str = "src", dst: str = "dst",
                   .select(F.col("v").alias("src"), F.col("parent").alias("dst")))
     links = links_cycle.unionByName(links_tree)
     aux_arcs = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    blocks = connected_components(child.select("v"), aux_arcs, max_rounds)
+    blocks = connected_components(child.select("v"), aux_arcs)
     incident = (blocks.select("v", "label")
                 .unionByName(blocks.join(child.select("v", "parent"), "v")
                              .select(F.col("parent").alias("v"), "label")))

@@ -95,7 +95,7 @@ def argument_of(cmd: Column, intent: Column) -> Column:
     argument = F.when(intent.isin("site", "app"), cmd)
     for prefix, name in PREFIXES:
         argument = argument.when((intent == name) & cmd.startswith(prefix),
-                                 strip(F.substring(cmd, len(prefix) + 1, 1 << 30)))
+                                 strip(F.substr(cmd, F.lit(len(prefix) + 1))))
     return argument
 
 
@@ -169,7 +169,7 @@ def run_command_log(spark: SparkSession, log_path: str, out_root: str) -> dict[s
 # ---------------------------------------------------------------- transcripts
 
 RULE = "─" * 70
-ASSISTANT_NAME = "Jarvis"
+ASSISTANT_NAME = "Assistant"
 CONVERSATIONS_PER_FILE = 10_000
 
 

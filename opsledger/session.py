@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,8 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``, which a cluster points at shared
-    storage.  Only when it is unset (a laptop or a test) is a folder under the
-    system temporary directory used, and it is registered with the context.
+    storage.  On a single machine it may be unset; a folder under the system
+    temporary directory is used then and registered with the context.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = None
@@ -55,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if context is None or not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         import tempfile
         root = tempfile.mkdtemp(prefix="opsledger-ckpt-")
     if context is not None and context.getCheckpointDir() is None:

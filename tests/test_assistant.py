@@ -68,12 +68,12 @@ def test_transcripts_round_trip(spark, root, tmp_path):
 
 def test_transcripts_roll_over_midnight(spark, tmp_path):
     # A made-up exported transcript spanning midnight.
-    text = ("Conversation with Jarvis\nExported: 2025-03-01 23:50:00\n" + "=" * 50 + "\n\n"
-            "[11:50 PM] You: open gmail\n" + assistant.RULE + "\n[11:50 PM] Jarvis: Opening gmail\nsecond line\n"
+    text = ("Conversation with Assistant\nExported: 2025-03-01 23:50:00\n" + "=" * 50 + "\n\n"
+            "[11:50 PM] You: open gmail\n" + assistant.RULE + "\n[11:50 PM] Assistant: Opening gmail\nsecond line\n"
             + assistant.RULE + "\n[12:05 AM] You: time\n")
     path = tmp_path / "one.txt"
     path.write_text(text)
     rows = sorted(assistant.parse_transcripts(spark, str(path)).collect(), key=lambda r: r.turn)
-    assert [(r.role, r.text) for r in rows] == [("You", "open gmail"), ("Jarvis", "Opening gmail\nsecond line"),
+    assert [(r.role, r.text) for r in rows] == [("You", "open gmail"), ("Assistant", "Opening gmail\nsecond line"),
                                                ("You", "time")]
     assert rows[2].ts == dt.datetime(2025, 3, 2, 0, 5) and rows[0].session is None

@@ -96,3 +96,11 @@ def test_receipts_follow_item_order(spark):
     for r in receipts:
         assert [x.product_id for x in r.lines] == by_cart.get(r.cart_id, [])
         assert all(x.line_total == x.unit_price * x.quantity for x in r.lines)
+
+
+def test_typed_amounts_of_any_size(spark):
+    from opsledger.functions.money import LARGEST_TYPED, decimal_text
+    typed = {"5\t": 5, " 12.50 ": 12.5, "9" * 20: LARGEST_TYPED, "9" * 60: LARGEST_TYPED, "-" + "9" * 40: -LARGEST_TYPED,
+             "abc": None}
+    rows = spark.createDataFrame([(t,) for t in typed], "t string").select("t", decimal_text("t").alias("v")).collect()
+    assert {r.t: r.v if r.v is None else float(r.v) for r in rows} == typed
