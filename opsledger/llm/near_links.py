@@ -2,9 +2,11 @@
 
 Hashing puts similar items under common keys.  A key shared by a third of all
 items would give far too many pairs, so items are first gathered into *balls*:
-every item is compared with the leader (smallest node) of each of its keys, and
-items within half the linking distance of a leader are all linked with each
-other by the triangle inequality; no pair of them needs a look.  Only balls that
+every item is compared with the leader of each of its keys, and items within
+half the linking distance of a leader are all linked with each
+other by the triangle inequality; no pair of them needs a look.  The leader of a key is
+the item that meets most others under all its keys: the text that others were
+copied from is closer to the copies than they are to each other.  Only balls that
 meet under some key are compared, centre with centre: beyond twice the linking
 distance no members can be linked, and for the rest the members are compared.
 Where it only matters which items are connected, links with the leaders are
@@ -74,14 +76,18 @@ def find_links(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame],
     ``every_link``, links that connect nothing new are left out.
     """
     checkpoint_root(postings.sparkSession)
-    leaders = (postings.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-               .filter("leader < last").select("key", "leader"))
-    shared = postings.join(leaders, "key").checkpoint()
-    nodes = shared.select("node").distinct()
+    sizes = postings.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    shared = postings.join(sizes, "key").checkpoint()
+    met = shared.groupBy("node").agg(F.sum("size").alias("met")).checkpoint()
+    nodes = met.select("node")
     items = items_of(nodes).checkpoint()
-    to_leader = shared.filter("node > leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    leaders = (shared.select("node", "key").join(met, "node").groupBy("key")
+               .agg(F.max(F.struct("met", "node")).alias("leader")))
+    to_leader = (shared.select("node", "key").join(leaders.select("key", F.col("leader.node").alias("leader")), "key")
+                 .filter("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
     star = _measured(to_leader, items, similarity, bounds.link).checkpoint()
-    centres = star.filter(F.col("sim") >= bounds.tight).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("centre"))
+    centres = (star.filter(F.col("sim") >= bounds.tight).join(met.withColumnRenamed("node", "b"), "b")
+               .groupBy(F.col("a").alias("node")).agg(F.max(F.struct("met", "b"))["b"].alias("centre")))
     balls = nodes.join(centres, "node", "left").select("node", F.coalesce("centre", "node").alias("centre"))
     if every_link:
         balls = balls.withColumn("label", F.col("centre"))
@@ -93,8 +99,13 @@ def find_links(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame],
     ball_pairs = (meeting.select("key", F.col("centre").alias("a"), F.col("label").alias("label_a"))
                   .join(meeting.select("key", F.col("centre").alias("b"), F.col("label").alias("label_b")), "key")
                   .filter("a < b and label_a != label_b").select("a", "b").distinct())
-    near = _measured(ball_pairs, items, similarity, bounds.loose).checkpoint()
-    opened = near if every_link else near.filter(F.col("sim") < bounds.link)
+    near = _measured(ball_pairs, items, similarity, bounds.loose)
+    # Two balls of one item each are done with; others are opened, unless all that matters is that they are connected.
+    crowds = balls.groupBy("centre").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("only"))
+    crowds = crowds.filter("n > 1 or only != centre").select("centre", F.lit(True).alias("crowd"))
+    judged = (near.join(crowds.toDF("a", "crowd_a"), "a", "left").join(crowds.toDF("b", "crowd_b"), "b", "left")
+              .withColumn("single", F.coalesce("crowd_a", "crowd_b").isNull()).select("a", "b", "sim", "single").checkpoint())
+    opened = judged.filter("not single") if every_link else judged.filter(~F.col("single") & (F.col("sim") < bounds.link))
     # Only members near the other ball's centre can have a link into that ball.
     to_ball = opened.select(F.col("a").alias("centre"), "b").unionByName(
         opened.select(F.col("b").alias("centre"), F.col("a").alias("b")))
@@ -106,9 +117,10 @@ def find_links(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame],
         edge.select(F.col("a").alias("b"), F.col("ball").alias("other"), F.col("other").alias("ball")), ["ball", "other"])
         .select("a", "b"))
     links = _measured(members, items, similarity, bounds.link).select("a", "b")
-    if not every_link:
-        links = (links.unionByName(near.filter(F.col("sim") >= bounds.link).select("a", "b"))
-                 .unionByName(star.select("a", "b")))
+    if every_link:
+        links = links.unionByName(judged.filter(F.col("single") & (F.col("sim") >= bounds.link)).select("a", "b"))
+    else:
+        links = links.unionByName(judged.filter(F.col("sim") >= bounds.link).select("a", "b")).unionByName(star.select("a", "b"))
     return Links(balls.select("node", "centre"), links.checkpoint())
 
 
