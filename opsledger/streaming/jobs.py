@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from opsledger.functions.money import money, rate, ratio_cents, zero
 from opsledger.functions.status import paid_status
 from opsledger.operators.versions import latest_by
 from opsledger.plans.hospital import patient_payable
+from opsledger.plans.retail import inventory_ledger
 from opsledger.sources.tables import SCHEMAS, read_existing, table_path
 
 ORDER_TAX_RATE = "0.08"
@@ -85,63 +85,46 @@ def current_order_totals(spark: SparkSession, out_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stock ledger
 
-LEDGER_SCHEMA = ("order_item_id long, product_id long, reference_id long, quantity int, "
-                 "previous_stock int, new_stock int")
-STOCK_STATE = "stock long, last_item long"
+def stream_sold_lines(lines: DataFrame) -> DataFrame:
+    """Every sold line once, however often it is sent; the state holds every line id seen."""
+    return lines.select("order_item_id", "order_id", "product_id", "quantity").dropDuplicates(["order_item_id"])
 
 
-def _ledger_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    ids = rows["order_item_id"].to_numpy(dtype="int64")
-    order = np.argsort(ids, kind="stable")
-    ids = ids[order]
-    fresh = np.ones(len(ids), dtype=bool)
-    fresh[1:] = ids[1:] != ids[:-1]
-    if state.exists:
-        stock, last = state.get
-        fresh &= ids > last
-    else:
-        stock = int(rows["stock_quantity"].iloc[0])
-    picked = order[fresh]
-    if len(picked) == 0:
-        return
-    qty = rows["quantity"].to_numpy(dtype="int64")[picked]
-    before = stock - np.concatenate(([0], np.cumsum(qty)[:-1]))
-    state.update((int(stock - qty.sum()), int(ids[fresh][-1])))
-    yield pd.DataFrame({"order_item_id": ids[fresh],
-                        "product_id": rows["product_id"].to_numpy(dtype="int64")[picked],
-                        "reference_id": rows["order_id"].to_numpy(dtype="int64")[picked],
-                        "quantity": qty.astype("int32"),
-                        "previous_stock": before.astype("int32"),
-                        "new_stock": (before - qty).astype("int32")})
-
-
-def stream_inventory_ledger(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """One stock movement per arriving line of a known product, with current stock as state.
-
-    State per product is (current stock, last applied line id); ids grow with
-    arrival, so a re-sent or replayed line (id not above the last one) is
-    skipped and never applied twice.  A micro-batch bounds the rows one product
-    hands to its state function.
-    """
-    opening = products.select("product_id", "stock_quantity")
-    known = lines.select("order_item_id", "order_id", "product_id", "quantity").join(opening, "product_id")
-    return known.groupBy("product_id").applyInPandasWithState(
-        _ledger_step, LEDGER_SCHEMA, STOCK_STATE, "append", "NoTimeout")
+def sold_lines_writer(out_root: str) -> Callable[[DataFrame, int], None]:
+    """Append each micro-batch's lines and its units sold per product; a replayed batch replaces its own rows."""
+    write_lines = batch_log_writer(os.path.join(out_root, "lines"))
+    write_sold = batch_log_writer(os.path.join(out_root, "sold"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_lines(batch, batch_id)
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(
+            os.path.join(out_root, "lines", f"batch_id={batch_id}"))
+        write_sold(stored.groupBy("product_id").agg(F.sum(F.col("quantity").cast("long")).alias("sold")), batch_id)
+    return write
 
 
 def run_inventory_ledger(spark: SparkSession, lines_source: str, products: DataFrame, out_root: str,
                          files_per_batch: int = 1, once: bool = True) -> StreamingQuery:
+    """Start the stock ledger stream; the first start fixes the opening stock."""
+    opening = os.path.join(out_root, "opening")
+    if read_existing(spark, opening) is None:
+        products.select("product_id", "stock_quantity").write.parquet(opening)
     lines = table_stream(spark, lines_source, "order_lines", files_per_batch)
-    return _run(stream_inventory_ledger(lines, products), batch_log_writer(os.path.join(out_root, "ledger")),
+    return _run(stream_sold_lines(lines), sold_lines_writer(out_root),
                 os.path.join(out_root, "_checkpoint"), "append", once)
 
 
 def ledger_table(spark: SparkSession, out_root: str) -> DataFrame:
-    ledger = read_log(spark, os.path.join(out_root, "ledger")).drop("batch_id")
-    return ledger.withColumns({"change_type": F.lit("OUT"), "reason": F.lit("SALE"),
-                               "reference_type": F.lit("order")})
+    """Stock movements of all lines so far, in line order; a late line takes its place among the earlier ones."""
+    return inventory_ledger(read_log(spark, os.path.join(out_root, "lines")),
+                            spark.read.parquet(os.path.join(out_root, "opening")))
+
+
+def current_stock(spark: SparkSession, out_root: str) -> DataFrame:
+    """Stock of every product after all lines so far."""
+    sold = read_log(spark, os.path.join(out_root, "sold")).groupBy("product_id").agg(F.sum("sold").alias("sold"))
+    return (spark.read.parquet(os.path.join(out_root, "opening")).join(sold, "product_id", "left")
+            .select("product_id", (F.col("stock_quantity") - F.coalesce("sold", F.lit(0))).alias("stock_quantity")))
 
 
 # ---------------------------------------------------------------- payments

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsledger.plans import hospital, retail
-from opsledger.sources.tables import read_table
+from opsledger.sources.tables import SCHEMAS, read_table
 from opsledger.streaming import jobs
 from tests.conftest import rows_of_spark, sf_dir
 
@@ -123,3 +123,18 @@ def test_payment_stream_in_arrival_order_matches_sql(spark, tmp_path):
     landed = str(tmp_path / "landed")
     read_table(spark, path, "bill_payments").orderBy("recorded_at", "payment_id").coalesce(1).write.parquet(landed)
     assert_same(jobs.stream_payments_job(spark, landed, path), duck(path), jobs.STREAM_PAYMENTS_SQL)
+
+
+def test_inventory_ledger_stream_places_late_lines(spark, tmp_path):
+    """Made-up lines: ids 3 and 4 arrive after 5, line 2 is sent twice, in two runs of the stream."""
+    schema = SCHEMAS["order_lines"]
+    products = spark.createDataFrame([(7, 100), (8, 5)], "product_id long, stock_quantity int")
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for ids in ([(1, 7), (2, 7), (5, 7), (9, 99)], [(3, 7), (2, 7), (6, 7), (4, 8)]):
+        rows = [(i, 1, product, 1, i, None, None) for i, product in ids]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        jobs.run_inventory_ledger(spark, src, products, out).awaitTermination()
+    got = [tuple(r) for r in jobs.ledger_table(spark, out).orderBy("order_item_id")
+           .select("order_item_id", "previous_stock", "new_stock").collect()]
+    assert got == [(1, 100, 99), (2, 99, 97), (3, 97, 94), (4, 5, 1), (5, 94, 89), (6, 89, 83)]
+    assert {tuple(r) for r in jobs.current_stock(spark, out).collect()} == {(7, 83), (8, 1)}
