@@ -1,21 +1,22 @@
 """Users of the store and quiz sites: registrations, login history and stock overwrites.
 
-These jobs run over tables the operational data sets do not carry yet (users,
-login events, registration and stock-update feeds); they take DataFrames of
-the declared shapes below.
+Sign-ups, logins and stock counts arrive as requests of one table, sometimes
+more than once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions.text import strip
 from opsledger.operators.versions import latest_by
+from opsledger.sources.tables import read_table
 
 USERNAME_MIN, USERNAME_MAX = 3, 30
+COUNTED_AT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)   # when the stock feed is applied
 
 
 def admit_registrations(new: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,8 +35,9 @@ def admit_registrations(new: DataFrame, users: DataFrame) -> tuple[DataFrame, Da
     length = F.length("username")
     taken_email = users.select(F.lower(strip("email")).alias("email"), F.lit(True).alias("_email_taken"))
     taken_name = users.select(strip("username").alias("username"), F.lit(True).alias("_name_taken"))
-    by_email = Window.partitionBy("email").orderBy("reg_id")
-    by_name = Window.partitionBy("username").orderBy("reg_id")
+    # Rows without a value conflict with nothing; each is a group of its own, not all of them one.
+    by_email = Window.partitionBy("email", F.when(F.col("email").isNull(), F.col("reg_id"))).orderBy("reg_id")
+    by_name = Window.partitionBy("username", F.when(F.col("username").isNull(), F.col("reg_id"))).orderBy("reg_id")
     checked = (n.join(taken_email.distinct(), "email", "left").join(taken_name.distinct(), "username", "left")
                .withColumn("_email_rank", F.when(F.col("email").isNotNull(), F.row_number().over(by_email)))
                .withColumn("_name_rank", F.when(F.col("username").isNotNull(), F.row_number().over(by_name))))
@@ -78,3 +80,30 @@ def set_stock(products: DataFrame, updates: DataFrame, as_of: dt.datetime) -> tu
                  .withColumn("stock_quantity", F.coalesce("_value", "stock_quantity"))
                  .select(*products.columns))
     return out, rejects
+
+
+def _requests(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Requests of one kind, repeats counted once."""
+    return read_table(spark, root, "app_requests").filter(F.col("kind") == kind).dropDuplicates(["request_id"])
+
+
+def admit_registrations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every sign-up with the reason why it was rejected; admitted ones have none."""
+    new = _requests(spark, root, "registration").select(
+        F.col("request_id").alias("reg_id"), "username", "email", F.lit(None).cast("string").alias("role"))
+    admitted, rejects = admit_registrations(new, read_table(spark, root, "users"))
+    return admitted.unionByName(rejects, allowMissingColumns=True)
+
+
+def last_logins_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest successful login of every active user."""
+    logins = _requests(spark, root, "login").withColumnRenamed("submitted_at", "logged_in_at")
+    return (last_logins(read_table(spark, root, "users"), logins.select("user_id", "logged_in_at", "success"))
+            .select("user_id", "username", "last_login"))
+
+
+def set_stock_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products after all stock counts, the latest valid one of each product winning."""
+    feed = _requests(spark, root, "stock").select(
+        F.struct("submitted_at", "request_id").alias("update_id"), "product_id", "stock_quantity")
+    return set_stock(read_table(spark, root, "products"), feed, COUNTED_AT)[0]

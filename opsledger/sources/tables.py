@@ -1,8 +1,8 @@
 """Declared schemas of the operational tables and a typed Parquet scan.
 
 Every table is read with its declared ``StructType`` rather than the schema
-found in the files, so a file with an extra, missing or retyped column is
-caught at the scan instead of deep inside a job.  Projection and filters given
+found in the files: a retyped column fails at the scan, a missing one is read as
+NULL and an extra one is left out.  Projection and filters given
 to the returned DataFrame are pushed into the Parquet reader by Catalyst.
 """
 
@@ -86,6 +86,23 @@ SCHEMAS: dict[str, T.StructType] = {
     "utterances": _struct(
         ("utterance_id", _L), ("user_id", _L), ("session_id", _L),
         ("spoken_at", _TS), ("received_at", _TS), ("text", _S)),
+    "users": _struct(
+        ("user_id", _L), ("username", _S), ("email", _S), ("role", _S), ("is_active", _B), ("created_at", _TS)),
+    "app_requests": _struct(
+        ("request_id", _L), ("kind", _S), ("user_id", _L), ("username", _S), ("email", _S), ("success", _B),
+        ("product_id", _L), ("stock_quantity", _S), ("submitted_at", _TS)),
+    "hospital_entries": _struct(
+        ("entry_id", _L), ("kind", _S), ("name", _S), ("contact", _S), ("email", _S), ("patient_id", _L),
+        ("doctor_id", _L), ("specialization_id", _L), ("department_id", _L), ("insurance_id", _L),
+        ("company_id", _L), ("room_number", _S), ("hire_date", _D), ("salary", MONEY), ("policy_number", _S),
+        ("coverage_details", _S), ("coverage_limit", MONEY), ("valid_till", _D), ("premium_amount", MONEY),
+        ("age", _I), ("gender", _S), ("admission_date", _D), ("appointment_date", _TS), ("status", _S),
+        ("notes", _S), ("created_at", _TS)),
+    "film_entries": _struct(
+        ("entry_id", _L), ("kind", _S), ("name", _S), ("movie_id", _L), ("actor_id", _L), ("director_id", _L),
+        ("festival_id", _L), ("gender", _S), ("nationality", _S), ("birth_year", _I), ("debut_year", _I),
+        ("role", _S), ("is_lead", _B), ("salary", MONEY), ("year", _I), ("category", _S), ("prize_money", MONEY),
+        ("is_winner", _B), ("written_at", _TS)),
     "conversations": _struct(
         ("conv_id", _L), ("turn", _L), ("role", _S), ("text", _S)),
 }
