@@ -138,12 +138,11 @@ def fit_labellers(combinations: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def fit_scorer(features: np.ndarray, good: np.ndarray) -> np.ndarray:
     """Weights of a logistic model, the last one constant, with both classes of equal weight."""
-    x = np.column_stack([features, np.ones(len(features), np.float32)])
     weight = np.where(good > 0.5, 0.5 / max((good > 0.5).sum(), 1), 0.5 / max((good <= 0.5).sum(), 1)).astype(np.float32)
-    w, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
+    w, speed = np.zeros((2, features.shape[1] + 1), np.float32)
     for _ in range(STEPS):
-        error = (1 / (1 + np.exp(-(x @ w))) - good) * weight
-        speed = 0.9 * speed - 1.0 * (error.astype(np.float32) @ x + 1e-5 * w)
+        error = ((1 / (1 + np.exp(-(features @ w[:-1] + w[-1]))) - good) * weight).astype(np.float32)
+        speed = 0.9 * speed - 1.0 * (np.append(error @ features, error.sum()) + 1e-5 * w)
         w = w + speed
     return w
 
@@ -184,13 +183,16 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for _, texts in _chunks(batches):
             measures, features = measure(texts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(answers(measures)), pa.array([f.tobytes() for f in features], pa.binary())],
+                [pa.array(answers(measures)), pa.array([f.tobytes() for f in features.astype(np.float16)], pa.binary())],
                 names=["combination", "features"])
 
     share = min(1.0, TRAINING_ROWS * 0.95 / max(int(counts.sum()), 1))
     draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit("quality")), 11) <= F.lit(share * (1 << 53))
     sample = (worded.filter(draw).mapInArrow(prepare, "combination long, features binary").limit(TRAINING_ROWS).toArrow())
-    features = np.frombuffer(b"".join(sample.column("features").to_pylist()), np.float32).reshape(-1, BUCKETS)
+    # Half precision on the way and one matrix here keep the sample small in the driver's memory.
+    features = np.empty((sample.num_rows, BUCKETS), np.float32)
+    for row, packed in zip(features, sample.column("features")):
+        row[:] = np.frombuffer(packed.as_buffer(), np.float16)
     weights = fit_scorer(features, good[np.searchsorted(combinations, sample.column("combination").to_numpy())])
 
     def score(batches):
