@@ -3,47 +3,51 @@
 Some rules accept or reject a row depending on which earlier rows of the same
 key were accepted (a payment may not overpay what has been accepted so far; a
 festival may not overlap an accepted one).  Rejected rows do not count later,
-so no running sum or self-join expresses them.  The rows of one key are
-collected, sorted and folded with Spark's ``aggregate`` higher-order function,
-which runs inside the JVM.  Memory is bounded by the rows of one key (the
-payments of one bill, the festivals of one location).
+so no running sum or self-join expresses them.
+
+Amounts are admitted in one pass over each sorted partition that holds no more
+than a running total.  Intervals of one key are collected and folded inside the
+JVM; their number is bounded by the festivals of one location.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-_ACC = "decimal(30,2)"
+from pyspark.sql.types import BooleanType, StructType
 
 
-def admit_within_cap(df: DataFrame, key: str, order: list[str], id_col: str,
-                     amount_col: str, cap_col: str) -> DataFrame:
-    """Per ``key``, accept rows in ``order`` while the accepted total stays within ``cap``.
+def admit_within_cap(df: DataFrame, key: str, order: list[str], amount_col: str, cap_col: str) -> DataFrame:
+    """Add ``accepted``: per ``key``, rows in ``order`` while the accepted total stays within the key's cap.
 
     The first row of a key is always accepted; a NULL amount is accepted and
-    counts 0; a NULL cap accepts everything.  Returns ``(id_col, accepted)``.
+    counts 0.  Rows without a key or a cap are accepted unseen, so they are
+    spread over all tasks instead of forming a group.
     """
-    rows = F.struct(*[F.col(c) for c in order], F.col(id_col).alias("_id"),
-                    F.col(amount_col).alias("_amt"))
-    grouped = df.groupBy(key).agg(
-        F.array_sort(F.collect_list(rows)).alias("_rows"),
-        F.first(cap_col, ignorenulls=True).alias("_cap"))
-    out_type = f"array<struct<_id:{dict(df.dtypes)[id_col]},accepted:boolean>>"
-    init = F.struct(F.lit(0).cast(_ACC).alias("acc"),
-                    F.array().cast(out_type).alias("out"))
+    places = [df.columns.index(c) for c in (key, amount_col, cap_col)]
 
-    def step(state, row):
-        amount = F.coalesce(row["_amt"], F.lit(0)).cast(_ACC)
-        accept = ((F.size(state["out"]) == 0) | F.col("_cap").isNull()
-                  | row["_amt"].isNull() | (state["acc"] + amount <= F.col("_cap")))
-        return F.struct(
-            F.when(accept, state["acc"] + amount).otherwise(state["acc"]).cast(_ACC).alias("acc"),
-            F.concat(state["out"], F.array(F.struct(row["_id"].alias("_id"),
-                                                     accept.alias("accepted")))).alias("out"))
+    def admit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total = None, 0
+        for batch in batches:
+            accepted = []
+            for k, amount, cap in zip(*[batch.column(i).to_pylist() for i in places]):
+                first = k != current
+                if first:
+                    current, total = k, 0
+                ok = first or k is None or cap is None or amount is None or total + amount <= cap
+                if ok and amount is not None:
+                    total += amount
+                accepted.append(ok)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(accepted, pa.bool_())],
+                                             names=[*batch.schema.names, "accepted"])
 
-    folded = grouped.select(F.explode(F.aggregate("_rows", init, step)["out"]).alias("_d"))
-    return folded.select(F.col("_d._id").alias(id_col), F.col("_d.accepted").alias("accepted"))
+    free = F.col(key).isNull() | F.col(cap_col).isNull()
+    return (df.repartition(F.col(key), F.when(free, F.xxhash64(*order)))
+            .sortWithinPartitions(key, *order)
+            .mapInArrow(admit, StructType(df.schema.fields).add("accepted", BooleanType())))
 
 
 def admit_non_overlapping(df: DataFrame, key, order: list[str], id_col: str,

@@ -62,16 +62,18 @@ def admit_payments(payments: DataFrame, bills: DataFrame) -> DataFrame:
     Rejected amounts never count afterwards.  Payments of unknown bills and
     NULL amounts are accepted (a NULL amount counts 0).
     """
-    current = current_payments(payments)
-    payable = patient_payable(bills).select("bill_id", "patient_payable")
-    decided = admit_within_cap(current.join(payable, "bill_id", "left"), "bill_id",
-                               ["recorded_at", "payment_id"], "payment_id", "amount_paid",
-                               "patient_payable")
-    return current.join(decided, "payment_id").select(
+    return admit_in_order(current_payments(payments), bills).select(
         "payment_id", "bill_id", "amount_paid", "accepted", "recorded_at", "payment_date",
         "payment_method", "transaction_id")
 
 
+def admit_in_order(payments: DataFrame, bills: DataFrame) -> DataFrame:
+    """Add ``accepted`` to payments that each occur once."""
+    payable = patient_payable(bills).select("bill_id", "patient_payable")
+    return admit_within_cap(payments.join(payable, "bill_id", "left"), "bill_id", ["recorded_at", "payment_id"],
+                            "amount_paid", "patient_payable").drop("patient_payable")
+
+
 def settle_bill_payments(bills: DataFrame, payments: DataFrame) -> DataFrame:
     """Per bill: payable, accepted total, rejected count and resulting status."""
     return _settle(bills, admit_payments(payments, bills))

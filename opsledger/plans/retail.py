@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions.calendar import on_utc_day, utc_date, utc_midnight
@@ -64,13 +64,14 @@ def order_totals(orders: DataFrame, lines: DataFrame, tax_rate: str = ORDER_TAX_
                   .drop("_line_total"))
 
 
-def sales_measures(priced_orders: DataFrame) -> list:
-    """Count, sales, tax and average order value over completed, priced orders."""
-    total_sales = F.coalesce(F.sum("final_amount"), zero())
-    count = F.count(F.lit(1))
+def sales_measures(counted: Column | None = None) -> list:
+    """Count, sales, tax and average order value over the completed, priced orders, or those ``counted``."""
+    counted = F.lit(True) if counted is None else counted
+    total_sales = F.coalesce(F.sum(F.when(counted, F.col("final_amount"))), zero())
+    count = F.count_if(counted)
     return [count.alias("total_orders"),
             money(total_sales).alias("total_sales"),
-            money(F.coalesce(F.sum("tax_amount"), zero())).alias("total_tax"),
+            money(F.coalesce(F.sum(F.when(counted, F.col("tax_amount"))), zero())).alias("total_tax"),
             F.coalesce(ratio_cents(total_sales, count), zero()).alias("average_order_value")]
 
 
@@ -82,7 +83,7 @@ def daily_sales_summary(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per UTC day of ``order_date``: completed orders, sales, tax and average order value."""
     priced = order_totals(completed(orders).select("order_id", "order_date"), lines)
     return (priced.groupBy(utc_date("order_date").alias("sale_date"))
-                  .agg(*sales_measures(priced)))
+                  .agg(*sales_measures()))
 
 
 PERIOD_DAYS = {"today": 0, "week": 7, "month": 30}
@@ -93,23 +94,29 @@ def period_start(period: str, as_of: dt.date) -> dt.datetime:
     return utc_midnight(as_of - dt.timedelta(days=PERIOD_DAYS.get(period, 0)))
 
 
-def period_sales_summary(orders: DataFrame, lines: DataFrame, period: str = "today",
-                         as_of: dt.date = AS_OF) -> DataFrame:
-    """The sales measures of completed orders since the period start; always one row.
+def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines of the given few orders, so that only those are summed."""
+    return lines.join(orders.select("order_id"), "order_id", "left_semi")
 
-    Any unknown period means today.  There is no upper bound on the window.
+
+def period_sales_summary(orders: DataFrame, lines: DataFrame, *periods: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """One row per period with the sales measures of completed orders since its start.
+
+    Any unknown period means today.  There is no upper bound on the window.  The
+    lines are summed once for all periods.
     """
-    start = period_start(period, as_of)
-    recent = completed(orders).filter(F.col("order_date") >= F.lit(start))
-    priced = order_totals(recent.select("order_id"), lines)
-    return priced.agg(*sales_measures(priced)).select(F.lit(period).alias("period"), "*")
+    starts = {p: period_start(p, as_of) for p in periods or ("today",)}
+    recent = completed(orders).filter(F.col("order_date") >= F.lit(min(starts.values()))).select("order_id", "order_date")
+    rows = [F.struct(F.lit(p).alias("period"), *sales_measures(F.col("order_date") >= F.lit(start)))
+            for p, start in starts.items()]
+    return order_totals(recent, lines_of(recent, lines)).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def retail_dashboard(orders: DataFrame, lines: DataFrame, products: DataFrame,
                      as_of: dt.date = AS_OF) -> DataFrame:
     """One row: today's completed sales and orders, active products, low-stock count."""
     today = completed(orders).filter(on_utc_day("order_date", as_of)).select("order_id")
-    sales = order_totals(today, lines).agg(
+    sales = order_totals(today, lines_of(today, lines)).agg(
         money(F.coalesce(F.sum("final_amount"), zero())).alias("today_sales"),
         F.count(F.lit(1)).alias("today_orders"))
     active = F.col("is_active") == F.lit(True)
@@ -124,7 +131,7 @@ def orders_on_day(orders: DataFrame, lines: DataFrame, day: dt.date = AS_OF) ->
     """Id, number, time, final amount and status of one UTC day's orders, by id."""
     todays = orders.filter(on_utc_day("order_date", day)).select(
         "order_id", "order_number", "order_date", "status")
-    return (order_totals(todays, lines)
+    return (order_totals(todays, lines_of(todays, lines))
             .select("order_id", "order_number", "order_date", "final_amount", "status")
             .orderBy("order_id"))
 
@@ -449,9 +456,7 @@ def daily_sales_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_sales_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    orders, lines = _tables(spark, root, "pos_orders", "order_lines")
-    parts = [period_sales_summary(orders, lines, p) for p in ("today", "week", "month")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return period_sales_summary(*_tables(spark, root, "pos_orders", "order_lines"), "today", "week", "month")
 
 
 def retail_dashboard_job(spark: SparkSession, root: str) -> DataFrame:

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 from opsledger.functions.calendar import utc_date
 from opsledger.functions.money import money, rate, ratio_cents, zero
 from opsledger.functions.status import paid_status
 from opsledger.operators.versions import latest_by
-from opsledger.plans.hospital import patient_payable
+from opsledger.plans.hospital import admit_in_order, patient_payable
 from opsledger.plans.retail import inventory_ledger
 from opsledger.sources.tables import SCHEMAS, read_existing, table_path
 
@@ -129,65 +129,54 @@ def current_stock(spark: SparkSession, out_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- payments
 
-DECISION_SCHEMA = ("payment_id long, bill_id long, amount_paid decimal(18,2), recorded_at timestamp, "
-                   "accepted boolean, paid_after decimal(30,2)")
-PAID_STATE = "paid decimal(30,2), seen long"
-
-
-def _admission_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    from decimal import Decimal
-    parts = list(batches)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.sort_values(["recorded_at", "payment_id"], kind="stable")
-    paid, seen = state.get if state.exists else (Decimal(0), 0)
-    paid = Decimal(paid)
-    accepted, after = [], []
-    for amount, cap in zip(rows["amount_paid"].tolist(), rows["patient_payable"].tolist()):
-        amount = None if amount is None or amount != amount else Decimal(amount)
-        cap = None if cap is None or cap != cap else Decimal(cap)
-        ok = seen == 0 or cap is None or amount is None or paid + amount <= cap
-        if ok and amount is not None:
-            paid += amount
-        seen += 1
-        accepted.append(ok)
-        after.append(paid)
-    state.update((paid, seen))
-    yield pd.DataFrame({"payment_id": rows["payment_id"].to_numpy(dtype="int64"),
-                        "bill_id": rows["bill_id"].astype("Int64"),
-                        "amount_paid": rows["amount_paid"], "recorded_at": rows["recorded_at"],
-                        "accepted": accepted, "paid_after": after})
-
-
-def stream_payments(payments: DataFrame, bills: DataFrame) -> DataFrame:
-    """Admit payments as they arrive, keeping each bill's accepted total as state.
-
-    Only the first arrival of a payment id is admitted: a streaming
-    de-duplication on ``payment_id`` drops exact repeats and later corrections
-    (its state holds every payment id seen).  Within one micro-batch the first
-    arrival is the first row in file order of one file split.  Per bill, the
-    first payment is always accepted and a later one is rejected when it would
-    take the accepted total past the payable; the admission is a short loop over
-    one bill's payments of one micro-batch.
+def stream_first_payments(payments: DataFrame) -> DataFrame:
+    """Earliest recorded version of every payment as payments arrive (update mode).
+
+    The state holds one row per payment, so exact repeats and corrections never
+    count, in whatever order and in however many files they arrive.
+    """
+    first = F.min(F.struct("recorded_at", "bill_id", "amount_paid"))
+    return payments.groupBy("payment_id").agg(first.alias("first")).select("payment_id", "first.*")
+
+
+def payment_writer(bills: DataFrame, out_root: str) -> Callable[[DataFrame, int], None]:
+    """Decide anew on every payment of the bills that a micro-batch touches.
+
+    A payment that arrives late can change the decisions after it and can move a
+    payment to another bill, so both the old and the new bill are settled again.
+    A replayed batch reads only batches up to its own and replaces its own rows.
     """
-    payable = patient_payable(bills).select("bill_id", "patient_payable")
-    first = payments.dropDuplicates(["payment_id"]).join(payable, "bill_id", "left")
-    return (first.select("payment_id", "bill_id", "amount_paid", "recorded_at", "patient_payable")
-            .groupBy("bill_id").applyInPandasWithState(
-                _admission_step, DECISION_SCHEMA, PAID_STATE, "append", "NoTimeout"))
+    write_first = batch_log_writer(os.path.join(out_root, "first"))
+    write_decisions = batch_log_writer(os.path.join(out_root, "decisions"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_first(batch, batch_id)
+        log = (batch.sparkSession.read.schema(StructType(batch.schema.fields).add("batch_id", LongType()))
+               .parquet(os.path.join(out_root, "first")).filter(F.col("batch_id") <= batch_id))
+        changed = log.filter(F.col("batch_id") == batch_id).select("payment_id")
+        touched = log.join(changed, "payment_id", "left_semi").select("bill_id").distinct()
+        current = latest_by(log, ["payment_id"], ["batch_id"]).drop("batch_id")
+        # Payments without a bill are always accepted and settle nothing.
+        write_decisions(admit_in_order(current.join(touched, "bill_id", "left_semi"), bills), batch_id)
+    return write
 
 
 def run_payments(spark: SparkSession, payments_source: str, bills: DataFrame, out_root: str,
                  files_per_batch: int = 1, once: bool = True) -> StreamingQuery:
+    """Start the payment stream; the decisions of every micro-batch land in ``out_root/decisions``."""
     payments = table_stream(spark, payments_source, "bill_payments", files_per_batch)
-    return _run(stream_payments(payments, bills), batch_log_writer(os.path.join(out_root, "decisions")),
-                os.path.join(out_root, "_checkpoint"), "append", once)
+    return _run(stream_first_payments(payments), payment_writer(bills, out_root),
+                os.path.join(out_root, "_checkpoint"), "update", once)
+
+
+def payment_decisions(spark: SparkSession, out_root: str) -> DataFrame:
+    """The latest decision on every payment that names a bill."""
+    return latest_by(read_log(spark, os.path.join(out_root, "decisions")), ["payment_id"], ["batch_id"])
 
 
 def bill_status_from_decisions(spark: SparkSession, out_root: str, bills: DataFrame) -> DataFrame:
     """Per bill that received a payment: accepted total and status."""
-    decisions = read_log(spark, os.path.join(out_root, "decisions"))
-    paid = decisions.groupBy("bill_id").agg(
+    paid = payment_decisions(spark, out_root).groupBy("bill_id").agg(
         F.sum(F.when(F.col("accepted"), F.col("amount_paid"))).alias("_paid"))
     b = patient_payable(bills)
     total = money(F.coalesce("_paid", zero()))
@@ -197,8 +186,7 @@ def bill_status_from_decisions(spark: SparkSession, out_root: str, bills: DataFr
 
 
 def rejected_payments(spark: SparkSession, out_root: str) -> DataFrame:
-    decisions = read_log(spark, os.path.join(out_root, "decisions"))
-    return (decisions.filter(~F.col("accepted"))
+    return (payment_decisions(spark, out_root).filter(~F.col("accepted"))
             .select("payment_id", "bill_id", "amount_paid", "recorded_at",
                     F.lit("exceeds payable").alias("reason")))
 
@@ -326,11 +314,10 @@ def stream_inventory_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     return ledger_table(spark, out).select("order_item_id", "product_id", "quantity", "previous_stock", "new_stock")
 
 
-def stream_payments_job(spark: SparkSession, payments_source: str, bills_root: str) -> DataFrame:
-    """Run the payment stream over a folder of payment files landed in arrival order."""
+def stream_payments_job(spark: SparkSession, root: str) -> DataFrame:
     out = _fresh(spark, "stream-payments")
-    bills = spark.read.schema(SCHEMAS["patient_bills"]).parquet(table_path(bills_root, "patient_bills"))
-    run_payments(spark, payments_source, bills, out).awaitTermination()
+    bills = spark.read.schema(SCHEMAS["patient_bills"]).parquet(table_path(root, "patient_bills"))
+    run_payments(spark, table_path(root, "bill_payments"), bills, out).awaitTermination()
     return bill_status_from_decisions(spark, out, bills)
 
 

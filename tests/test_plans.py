@@ -38,6 +38,7 @@ def test_period_summary_pushes_filters_and_prunes(spark):
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,completed)" in plan or \
         "EqualTo(status,completed)" in plan
     assert "GreaterThanOrEqual(order_da" in plan
+    assert "LeftSemi" in plan  # only the period's lines are summed
     orders_scan = [line for line in plan.splitlines() if "pos_orders" in line][0]
     assert "payment_method" not in orders_scan and "cashier_id" not in orders_scan
 

@@ -70,7 +70,7 @@ def test_running_sum_matches_model(spark, values, width):
 def test_admission_matches_model(spark, payments, caps):
     rows = [(i, b, None if a is None else Decimal(a), Decimal(caps[b])) for i, (b, a) in enumerate(payments)]
     df = spark.createDataFrame(rows, "pid long, bill long, amount decimal(18,2), cap decimal(18,2)")
-    got = dict(admit_within_cap(df, "bill", ["pid"], "pid", "amount", "cap").collect())
+    got = dict(admit_within_cap(df, "bill", ["pid"], "amount", "cap").select("pid", "accepted").collect())
     acc, want = {}, {}
     for pid, bill, amount, cap in rows:
         ok = bill not in acc or amount is None or acc[bill] + amount <= cap

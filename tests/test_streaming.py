@@ -109,7 +109,8 @@ def test_daily_sales_stream_equals_batch(spark, root, tmp_path):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["stream_order_totals", "stream_inventory_ledger", "stream_daily_sales"])
+@pytest.mark.parametrize("name", ["stream_order_totals", "stream_inventory_ledger", "stream_payments",
+                                  "stream_daily_sales"])
 def test_stream_jobs_match_sql(spark, name):
     from tests.conftest import assert_same, duck
     path = sf_dir("odd")
@@ -117,12 +118,20 @@ def test_stream_jobs_match_sql(spark, name):
     assert_same(job(spark, path), duck(path), getattr(jobs, f"{name.upper()}_SQL"))
 
 
-def test_payment_stream_in_arrival_order_matches_sql(spark, tmp_path):
+@pytest.mark.parametrize("files_per_batch", [1, 8])
+def test_payments_in_any_order_match_sql(spark, tmp_path, files_per_batch):
+    """Eight files land latest first, in two runs; rows of a payment are spread over files and bills."""
     from tests.conftest import assert_same, duck
     path = sf_dir("odd")
-    landed = str(tmp_path / "landed")
-    read_table(spark, path, "bill_payments").orderBy("recorded_at", "payment_id").coalesce(1).write.parquet(landed)
-    assert_same(jobs.stream_payments_job(spark, landed, path), duck(path), jobs.STREAM_PAYMENTS_SQL)
+    files = _split(spark, path, "bill_payments", "recorded_at", 8, tmp_path)[::-1]
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    bills = read_table(spark, path, "patient_bills")
+    for upto in (3, len(files)):
+        _feed(files, src, upto)
+        jobs.run_payments(spark, src, bills, out, files_per_batch).awaitTermination()
+    assert_same(jobs.bill_status_from_decisions(spark, out, bills), duck(path), jobs.STREAM_PAYMENTS_SQL)
+    rejected = jobs.rejected_payments(spark, out)
+    assert 0 < rejected.count() == rejected.select("payment_id").distinct().count()
 
 
 def test_inventory_ledger_stream_places_late_lines(spark, tmp_path):
