@@ -1,8 +1,9 @@
 """Copies and versions of keyed rows.
 
-Both helpers are hash aggregates, so Spark combines rows map-side before the
-shuffle: a key that holds a large share of the rows costs one partial row per
-task, not one task holding every copy.
+Rows are combined map-side before the shuffle: a key that holds a large share
+of the rows costs one partial row per task, not one task holding every copy.
+Every column is picked on its own, so columns that are not used later are not
+shuffled; rows that are equal in the order must be copies of each other.
 """
 
 from __future__ import annotations
@@ -16,24 +17,17 @@ def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Per key, the row that is greatest in ``order`` (e.g. the latest version)."""
-    return _extreme_by(df, keys, order, F.max_by)
+def latest_by(df: DataFrame, keys: list[str], order: list[str], versions: str | None = None) -> DataFrame:
+    """Per key, the row that is greatest in ``order`` (e.g. the latest version).
 
+    The order columns of versions are never null.  With ``versions``, a column of that name holds the number of versions, which must be small.
+    """
+    count = [F.size(F.collect_set(F.struct(*order))).alias(versions)] if versions else []
+    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    return df.groupBy(*keys).agg(*[F.max_by(c, rank).alias(c) for c in df.columns if c not in keys], *count)
 
-def earliest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Per key, the row that is least in ``order`` (e.g. the first version)."""
-    return _extreme_by(df, keys, order, F.min_by)
-
-
-def _extreme_by(df: DataFrame, keys, order, pick) -> DataFrame:
-    others = [c for c in df.columns if c not in keys]
-    row = F.struct(*others)
-    rank = F.struct(*order)
-    picked = df.groupBy(*keys).agg(pick(row, rank).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others])
 
-
-def count_versions(df: DataFrame, keys: list[str], version_col: str, name: str) -> DataFrame:
-    """Number of distinct versions per key."""
-    return df.groupBy(*keys).agg(F.count_distinct(version_col).cast("int").alias(name))
+def earliest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Per key, the row that is least in ``order`` (e.g. the first version); a null comes first."""
+    rank = F.struct(*order)  # unlike a bare column, never null as a whole
+    return df.groupBy(*keys).agg(*[F.min_by(c, rank).alias(c) for c in df.columns if c not in keys])

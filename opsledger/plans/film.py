@@ -153,7 +153,7 @@ def admit_screenings(screenings: DataFrame, revisions: DataFrame) -> DataFrame:
 def _screening_sums(screenings: DataFrame) -> DataFrame:
     """Per movie: screenings, tickets and ticket revenue (combined map-side, so a busy movie is cheap)."""
     return screenings.groupBy("movie_id").agg(
-        F.count_distinct("screening_id").alias("_screenings"),
+        F.count("screening_id").alias("_screenings"),
         F.sum("tickets_sold").alias("_tickets"),
         F.sum(F.col("ticket_price") * F.col("tickets_sold")).alias("_revenue"))
 
@@ -188,7 +188,7 @@ def movie_listing(revisions: DataFrame) -> DataFrame:
 
 def movie_details(revisions: DataFrame, screenings: DataFrame) -> DataFrame:
     """Per current movie: ROI, festival, director and number of screenings."""
-    counts = screenings.groupBy("movie_id").agg(F.count_distinct("screening_id").alias("_n"))
+    counts = screenings.groupBy("movie_id").agg(F.count("screening_id").alias("_n"))
     return (current_movies(revisions).join(counts, "movie_id", "left")
             .select("movie_id", "title", roi().alias("roi"),
                     F.col("festival.festival_name").alias("festival_name"), "director_name",

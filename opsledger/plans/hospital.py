@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.functions.money import money, ratio_cents, zero
 from opsledger.functions.status import opening_payment_status, paid_status
 from opsledger.operators.folds import admit_within_cap
 from opsledger.operators.keys import append_new, with_defaults
-from opsledger.operators.versions import count_versions, earliest_by, latest_by
+from opsledger.operators.versions import latest_by
 from opsledger.plans.sqltext import half_up_div
 from opsledger.session import scratch_path
 from opsledger.sources.tables import SCHEMAS, read_table
@@ -24,12 +24,17 @@ from opsledger.sources.tables import SCHEMAS, read_table
 
 # ---------------------------------------------------------------- bills and payments
 
+def payable() -> Column:
+    """Total of a bill less its insurance cover."""
+    return money(F.col("total_amount") - F.coalesce(F.col("insurance_covered"), zero()))
+
+
 def patient_payable(bills: DataFrame) -> DataFrame:
     """Payable (total - cover, may be negative) and opening status of every bill."""
     cover = F.coalesce(F.col("insurance_covered"), zero())
     return bills.select(
         "bill_id", "total_amount", money(cover).alias("insurance_covered"),
-        money(F.col("total_amount") - cover).alias("patient_payable"),
+        payable().alias("patient_payable"),
         opening_payment_status(F.col("total_amount"), cover).alias("payment_status"))
 
 
@@ -124,15 +129,17 @@ def restate_payments(bills: DataFrame, payments: DataFrame) -> DataFrame:
     the earliest version of every payment, after the latest; unlike admission
     status, a bill may fall back to ``Unpaid``.
     """
-    versions = count_versions(payments, ["payment_id"], "recorded_at", "_versions")
-    corrected = versions.filter(F.col("_versions") > 1).select("payment_id")
-    payable = patient_payable(bills).select("bill_id", "patient_payable")
-    touched = (payments.join(corrected, "payment_id", "left_semi")
-               .select("bill_id").distinct()
-               .join(payable, "bill_id"))
-    before = _paid_per_bill(earliest_by(payments, ["payment_id"], ["recorded_at"]), "_before")
-    after = _paid_per_bill(latest_by(payments, ["payment_id"], ["recorded_at"]), "_after")
-    joined = touched.join(before, "bill_id", "left").join(after, "bill_id", "left")
+    versions = payments.groupBy("payment_id").agg(
+        F.min_by(F.struct("bill_id", "amount_paid"), "recorded_at").alias("first"),
+        F.max_by(F.struct("bill_id", "amount_paid"), "recorded_at").alias("last"),
+        (F.min("recorded_at") < F.max("recorded_at")).alias("corrected"),
+        F.collect_set("bill_id").alias("bills"))  # as many as the payment has versions at most
+    amount_in = lambda version, bill: F.when(version["bill_id"] == bill, version["amount_paid"])
+    per_bill = versions.select("first", "last", "corrected", F.explode("bills").alias("bill_id")).groupBy("bill_id").agg(
+        F.sum(amount_in(F.col("first"), F.col("bill_id"))).alias("_before"),
+        F.sum(amount_in(F.col("last"), F.col("bill_id"))).alias("_after"),
+        F.bool_or("corrected").alias("touched"))
+    joined = per_bill.filter("touched").join(patient_payable(bills).select("bill_id", "patient_payable"), "bill_id")
     pb, pa = money(F.coalesce("_before", zero())), money(F.coalesce("_after", zero()))
     return joined.select("bill_id", pb.alias("paid_before"), pa.alias("paid_after"),
                          paid_status(pb, F.col("patient_payable"), "Unpaid").alias("status_before"),
@@ -147,7 +154,7 @@ def billing_summary(bills: DataFrame, payments: DataFrame, treatments: DataFrame
     """
     paid = _paid_per_bill(current_payments(payments), "_paid")
     doctor = treatments.select("treatment_id", "doctor_id")
-    b = (bills.join(patient_payable(bills).select("bill_id", "patient_payable"), "bill_id")
+    b = (bills.withColumn("patient_payable", payable())
               .join(paid, "bill_id", "left")
               .join(doctor, "treatment_id", "left"))
     amount = money(F.coalesce("_paid", zero()))
@@ -168,9 +175,8 @@ def bill_payments_report(payments: DataFrame, bills: DataFrame) -> DataFrame:
 
 def load_bill_payments(payments: DataFrame, bills: DataFrame) -> DataFrame:
     """Current version per payment with a load status: loaded, or quarantined with a reason."""
-    versions = count_versions(payments, ["payment_id"], "recorded_at", "versions")
     known = bills.select("bill_id", F.lit(True).alias("_known"))
-    cur = current_payments(payments).join(known, "bill_id", "left").join(versions, "payment_id")
+    cur = latest_by(payments, ["payment_id"], ["recorded_at"], versions="versions").join(known, "bill_id", "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown bill"))
                .when(F.col("amount_paid").isNull(), F.lit("null amount"))
                .when(F.col("amount_paid") < 0, F.lit("negative amount")))
@@ -214,10 +220,10 @@ def doctor_performance(treatments: DataFrame, bills: DataFrame) -> DataFrame:
     """
     t = treatments.filter(F.col("doctor_id").isNotNull())
     counts = t.groupBy("doctor_id").agg(
-        F.count_distinct("treatment_id").alias("treatments"),
+        F.count("treatment_id").alias("treatments"),
         F.count_distinct("patient_id").alias("patients"))
     billed = (bills.select("treatment_id", "total_amount")
-              .join(t.select("treatment_id", "doctor_id").distinct(), "treatment_id")
+              .join(t.select("treatment_id", "doctor_id"), "treatment_id")
               .groupBy("doctor_id").agg(F.sum("total_amount").alias("_sum"),
                                          F.count(F.lit(1)).alias("_n")))
     return (counts.join(billed, "doctor_id", "left")
@@ -234,7 +240,7 @@ def patient_treatment_summary(treatments: DataFrame, bills: DataFrame) -> DataFr
     two pre-aggregates instead of materialising the fan-out.
     """
     t = (treatments.filter(F.col("patient_id").isNotNull())
-         .groupBy("patient_id").agg(F.count_distinct("treatment_id").alias("treatments")))
+         .groupBy("patient_id").agg(F.count("treatment_id").alias("treatments")))
     b = (bills.filter(F.col("patient_id").isNotNull())
          .groupBy("patient_id").agg(F.sum("total_amount").alias("_billed"),
                                      F.max("created_at").alias("last_bill_at")))
