@@ -20,7 +20,8 @@ def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
 def latest_by(df: DataFrame, keys: list[str], order: list[str], versions: str | None = None) -> DataFrame:
     """Per key, the row that is greatest in ``order`` (e.g. the latest version).
 
-    The order columns of versions are never null.  With ``versions``, a column of that name holds the number of versions, which must be small.
+    The order columns must not be null.  With ``versions``, a column of that
+    name holds the number of versions of each key, which must be small.
     """
     count = [F.size(F.collect_set(F.struct(*order))).alias(versions)] if versions else []
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
