@@ -2,28 +2,31 @@
 
 Pages of one host come from one template.  Their element trees are aligned by
 simple tree matching and merged into the host's wrapper, which knows for every
-element on how many pages it occurs, how much text it carries and whether that
-text is the same everywhere.  Constant elements are template; the smallest
-container that holds nearly all varying text is the host's content slot.  A page
-is then aligned with the wrapper and gives the text of its slot.
+element on how many pages it occurs and which texts recur there.  Text that all
+pages share is template; the smallest container that holds nearly all varying
+text, or the ``article`` or ``main`` element, is the host's content slot.  A page
+is then aligned with the wrapper and gives the text of its slot without template.
 
-Markup that states its own role is believed: navigation, asides, forms, adverts,
-notices and comments are never content, and an ``article`` or ``main`` element
-is taken as a whole, constant parts included.
+Markup that states its own role is believed unless the wrapper contradicts it:
+navigation, asides, forms, adverts, notices and comments are left out, but not
+where such an element holds most of the host's varying text.
 
 Wrappers merge in any order, so each task sends one small wrapper per host and
 no task sees all pages of a host.
 
-Defined cases: null or empty html gives empty text; a page without the host's
-slot keeps all text that is not boilerplate; pages without a host share one
+Defined cases: null or empty html gives empty text and says nothing about the
+host; a page without the host's slot is judged by itself and keeps all text that
+is neither boilerplate nor template; pages without a host share one
 wrapper; unclosed elements end with their parent.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
+import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -32,8 +35,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Elements that never hold article text.
-BOILERPLATE_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "header", "iframe", "menu", "nav",
-                    "noscript", "script", "select", "style", "svg", "template", "textarea"}
+TEXTLESS_TAGS = {"button", "head", "iframe", "noscript", "script", "select", "style", "svg", "template", "textarea"}
+# Elements that hold something else than article text, as a rule.
+BOILERPLATE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 # Words in class, id or role that mark an element as something else than article text.
 BOILERPLATE_WORDS = re.compile(
     r"(?<![a-z])(ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|"
@@ -47,21 +51,26 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "figcaption", "caption"}
 CONTENT_TAGS = {"article", "main"}
 SLOT_SHARE = 0.9           # of a container's varying text that an inner container must hold to replace it
+TEMPLATE_SHARE = 1.0       # of a host's pages that must have a text for it to be template
+TEMPLATE_PAGES = 5         # pages of different text that must share a text inside an article for it to be template
+RECURRING = 16             # texts and words are counted to within this fraction of the pages
 HOSTS_AT_ONCE = 2_000      # wrappers a task holds before it sends them on
 WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]+")
+DIGITS = re.compile(r"\d+")
+CONTENT, MARKED, TEXTLESS = range(3)  # what an element says of itself
 
 
 class Element:
-    """A block element: its name, what it contains, and whether it is boilerplate by its own account."""
+    """A block element: tag, class words, what it says of itself, and what it contains."""
 
-    __slots__ = ("name", "parts", "boilerplate")
+    __slots__ = ("tag", "words", "role", "parts")
 
-    def __init__(self, name: str, boilerplate: bool = False):
-        self.name, self.boilerplate = name, boilerplate
+    def __init__(self, tag: str, words: frozenset[str] = frozenset([""]), role: int = CONTENT):
+        self.tag, self.words, self.role = tag, words, role
         self.parts: list[Element | str] = []
 
-    def text_blocks(self, skip=lambda element: element.boilerplate) -> Iterator[str]:
-        """Text in page order, one string per block, white space folded."""
+    def blocks(self) -> Iterator[Element | str]:
+        """Inner elements and the texts between them, white space folded."""
         run: list[str] = []
         for part in self.parts:
             if isinstance(part, str):
@@ -69,10 +78,17 @@ class Element:
                 continue
             yield from _folded(run)
             run = []
-            if not skip(part):
-                yield from part.text_blocks(skip)
+            yield part
         yield from _folded(run)
 
+    def text_blocks(self, skip: Callable[[Element], bool] = lambda element: element.role != CONTENT) -> Iterator[str]:
+        """Text in page order, one string per block."""
+        for block in self.blocks():
+            if isinstance(block, str):
+                yield block
+            elif not skip(block):
+                yield from block.text_blocks(skip)
+
 
 def _folded(run: list[str]) -> list[str]:
     text = WHITE_SPACE.sub(" ", "".join(run)).strip(" ")
@@ -88,14 +104,18 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.open[-1].parts.append(" ")
+        elif tag == "body" and len(self.open) > 1 and self.open[1].tag == "head":
+            del self.open[1:]
+        if tag in VOID_TAGS or tag in ("html", "body"):  # every page has these two, written or not
+            return
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        boilerplate = tag in BOILERPLATE_TAGS or bool(marks and BOILERPLATE_WORDS.search(marks))
-        if tag in VOID_TAGS or tag in INLINE_TAGS and not boilerplate:
+        role = (CONTENT if tag in CONTENT_TAGS else TEXTLESS if tag in TEXTLESS_TAGS else
+                MARKED if tag in BOILERPLATE_TAGS or marks and BOILERPLATE_WORDS.search(marks) else CONTENT)
+        if tag in INLINE_TAGS and role == CONTENT:
             return
-        if tag not in INLINE_TAGS and self.open[-1].name.split(".")[0] == "p" or tag == "li" and self.open[-1].name.split(
-                ".")[0] == "li":
+        if tag not in INLINE_TAGS and self.open[-1].tag == "p" or tag == self.open[-1].tag == "li":
             self.open.pop()
-        element = Element(f"{tag}.{marks.split()[0]}" if marks.split() else tag, boilerplate)
+        element = Element(tag, frozenset(DIGITS.sub("0", marks).split() or [""]), role)
         self.open[-1].parts.append(element)
         self.open.append(element)
 
@@ -106,7 +126,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag):
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].name.split(".")[0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 return
 
@@ -122,28 +142,58 @@ def parse_page(html: str) -> Element:
     return builder.root
 
 
-# A wrapper element: name, pages it occurs on, own varying or constant text, its length, inner elements.
+# A wrapper element: tag, role, pages it occurs on, class words and own texts with their counts, length of all own
+# text, inner elements.  A count is [pages, length, digests of a few different pages].
 Wrapper = dict
 
 
-def page_wrapper(element: Element) -> Wrapper:
-    """The wrapper of a single page; neighbours of the same name are one repeated element."""
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def page_wrapper(page: Element) -> Wrapper | None:
+    """The wrapper of a single page; None if it has no text."""
+    text = (" ".join(page.text_blocks())
+            or " ".join(page.text_blocks(lambda element: element.role == TEXTLESS)))
+    return _element_wrapper(page, _digest(text)) if text else None
+
+
+def _element_wrapper(element: Element, page: str) -> Wrapper:
+    """Wrapper of one page's element; neighbours that share a name are one repeated element."""
     inner: list[Wrapper] = []
-    for part in element.parts:
-        if isinstance(part, Element) and not part.boilerplate:
-            one = page_wrapper(part)
-            if inner and inner[-1]["name"] == one["name"]:
-                inner[-1] = merge_wrappers(inner[-1], one) | {"pages": 1}
+    texts: dict[str, list] = {}
+    size = 0
+    for block in element.blocks():
+        if isinstance(block, str):
+            texts[_digest(block)] = [1, len(block), [page]]
+            size += len(block)
+        elif block.role != TEXTLESS:
+            one = _element_wrapper(block, page)
+            if inner and _likeness(inner[-1], one) == 2:
+                merge_wrappers(inner[-1], one, max)
             else:
                 inner.append(one)
-    own = " ".join(_folded([p for p in element.parts if isinstance(p, str)]))
-    return {"name": element.name, "pages": 1, "text": own if len(own) < 200 else None, "size": len(own), "inner": inner}
+    return {"tag": element.tag, "role": element.role, "pages": 1, "words": {w: [1, 0, []] for w in element.words},
+            "texts": texts, "most": len(texts), "lost": 0, "size": size, "inner": inner}
+
+
+def recurring_words(wrapper: Wrapper) -> list[str]:
+    """The most common class words of an element, if half of its pages have them; an empty word stands for none."""
+    most = max((count[0] for count in wrapper["words"].values()), default=0)
+    return [word for word, count in wrapper["words"].items() if count[0] == most and 2 * most >= wrapper["pages"]]
 
 
-def _alignment(left: list[Wrapper], right: list[Wrapper]) -> tuple[int, list[tuple[int, int]]]:
+def _likeness(left: Wrapper, right: Wrapper) -> int:
+    """0 for different elements, 1 for the same tag, 2 for the same tag and name."""
+    if left["tag"] != right["tag"] or left["role"] != right["role"]:
+        return 0
+    return 2 * (left["tag"] in TEXT_BLOCKS or left["words"].keys() == right["words"].keys())
+
+
+def _alignment(left: list[Wrapper], right: list[Wrapper]) -> list[tuple[int, int]]:
     """Simple tree matching of two element lists: matched elements in order, as many below them as possible."""
-    if [x["name"] for x in left] == [x["name"] for x in right]:
-        return (sum(matched_elements(a, b) for a, b in zip(left, right)), [(i, i) for i in range(len(left))])
+    if len(left) == len(right) and all(_likeness(a, b) == 2 for a, b in zip(left, right)):
+        return [(i, i) for i in range(len(left))]
     weight = [[matched_elements(a, b) for b in right] for a in left]
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i in range(len(left)):
@@ -158,64 +208,123 @@ def _alignment(left: list[Wrapper], right: list[Wrapper]) -> tuple[int, list[tup
         else:
             i, j = i - 1, j - 1
             pairs.append((i, j))
-    return best[-1][-1], pairs[::-1]
+    return pairs[::-1]
 
 
 def matched_elements(left: Wrapper, right: Wrapper) -> int:
-    """Elements that two trees have in common, in order and from the top."""
-    return 1 + _alignment(left["inner"], right["inner"])[0] if left["name"] == right["name"] else 0
-
-
-def merge_wrappers(left: Wrapper, right: Wrapper) -> Wrapper:
-    """Align two wrappers of the same name; what only one has is kept in its place."""
+    """Elements that two trees have in common, in order and from the top; a common name counts as one more."""
+    alike = _likeness(left, right)
+    return alike and alike + sum(matched_elements(left["inner"][i], right["inner"][j])
+                                 for i, j in _alignment(left["inner"], right["inner"]))
+
+
+def _count_in(counts: dict[str, list], more: dict[str, list], room: int, plus: Callable[[int, int], int]) -> int:
+    """Add ``more`` to ``counts``, keep the ``room`` most frequent, and return what every count has lost for it."""
+    for key, (pages, size, some) in more.items():
+        if key in counts:
+            old = counts[key]
+            counts[key] = [plus(old[0], pages), size, sorted({*old[2], *some})[:TEMPLATE_PAGES]]
+        else:
+            counts[key] = [pages, size, some]
+    if len(counts) <= room:
+        return 0
+    lost = sorted((count[0] for count in counts.values()), reverse=True)[room]
+    for key in [key for key, count in counts.items() if count[0] <= lost]:
+        del counts[key]
+    for count in counts.values():
+        count[0] -= lost
+    return lost
+
+
+def merge_wrappers(left: Wrapper, right: Wrapper, plus: Callable[[int, int], int] = operator.add) -> Wrapper:
+    """Align ``right`` with ``left`` and add it there; what only one has is kept in its place.
+
+    ``plus`` adds numbers of pages: ``max`` for two elements of one page.
+    """
     inner, i, j = [], 0, 0
-    for a, b in [*_alignment(left["inner"], right["inner"])[1], (len(left["inner"]), len(right["inner"]))]:
+    for a, b in [*_alignment(left["inner"], right["inner"]), (len(left["inner"]), len(right["inner"]))]:
         inner += left["inner"][i:a] + right["inner"][j:b]
         if a < len(left["inner"]):
-            inner.append(merge_wrappers(left["inner"][a], right["inner"][b]))
+            inner.append(merge_wrappers(left["inner"][a], right["inner"][b], plus))
         i, j = a + 1, b + 1
-    return {"name": left["name"], "pages": left["pages"] + right["pages"],
-            "text": left["text"] if left["text"] == right["text"] else None,
-            "size": left["size"] + right["size"], "inner": inner}
+    one_page = plus is max
+    left["most"] = left["most"] + right["most"] if one_page else max(left["most"], right["most"])
+    left["lost"] += right["lost"] + _count_in(left["texts"], right["texts"], RECURRING * max(left["most"], 1), plus)
+    _count_in(left["words"], right["words"], RECURRING * 4, plus)
+    left["pages"] = plus(left["pages"], right["pages"])
+    left["size"] += right["size"]
+    left["inner"] = inner
+    return left
 
 
-def _varying(wrapper: Wrapper) -> int:
-    own = wrapper["size"] if wrapper["text"] is None or wrapper["pages"] == 1 else 0
-    return own + sum(map(_varying, wrapper["inner"]))
+def _template(wrapper: Wrapper, pages: int, different: int = 2) -> Iterator[str]:
+    """Digests of an element's own texts that most of the host's pages have, ``different`` ones among them."""
+    for text, (count, _, some) in wrapper["texts"].items():
+        if count + wrapper["lost"] >= TEMPLATE_SHARE * pages and len(some) >= different:
+            yield text
 
 
 def content_slot(wrapper: Wrapper) -> dict:
-    """Path of names to the content slot, and the constant texts beside the content inside it."""
+    """Where a host's content is and what to leave out there.
+
+    ``path`` leads to the content slot and ``open`` lists the elements that are content against their own
+    account, both as tag, role and class words; ``template`` has the digests of the texts that pages share.
+    """
+    pages = wrapper["pages"]
+
+    def varying(x: Wrapper, skip=lambda y: False) -> int:
+        own = x["size"] - sum(x["texts"][t][0] * x["texts"][t][1] for t in _template(x, pages))
+        return max(own, 0) + sum(varying(y, skip) for y in x["inner"] if not skip(y))
+
+    # A single page does not show what varies, so there nearly all text must speak against the markup.
+    most = (0.5 if pages > 1 else SLOT_SHARE) * varying(wrapper) / pages
+    boilerplate = lambda x: x["role"] == MARKED and varying(x) <= most * x["pages"]
+    content = lambda x: varying(x, boilerplate)
+    name = lambda x: [x["tag"], x["role"], recurring_words(x)]
     path, here = [], wrapper
-    while here["name"].split(".")[0] not in CONTENT_TAGS:
-        marked = [x for x in here["inner"] if x["name"].split(".")[0] in CONTENT_TAGS]
-        inner = max(marked or [x for x in here["inner"] if x["name"].split(".")[0] not in TEXT_BLOCKS],
-                    key=_varying, default=None)
-        if inner is None or not marked and _varying(inner) < SLOT_SHARE * max(_varying(here), 1):
+    while here["tag"] not in CONTENT_TAGS:
+        inside = [x for x in here["inner"] if not boilerplate(x)]
+        stated = [x for x in inside if x["tag"] in CONTENT_TAGS and 2 * x["pages"] >= here["pages"]]
+        inner = max(stated or [x for x in inside if x["tag"] not in TEXT_BLOCKS], key=content, default=None)
+        if inner is None or not stated and content(inner) < SLOT_SHARE * max(content(here), 1):
             break
         here = inner
-        path.append(here["name"])
-    constant: list[str] = []
+        path.append(name(here))
+    template: set[str] = set()
+    open_elements: list[list] = []
 
-    def walk(x: Wrapper) -> None:
-        if x["text"] and x["pages"] == wrapper["pages"]:
-            constant.append(x["text"])
+    def walk(x: Wrapper, different: int) -> None:
+        if x["tag"] in CONTENT_TAGS:
+            return
+        template.update(_template(x, pages, different))
         for y in x["inner"]:
-            walk(y)
+            if not boilerplate(y):
+                if y["role"] == MARKED:
+                    open_elements.append(name(y))
+                walk(y, different)
+
+    walk(wrapper, 2)
+    return {"path": path, "open": open_elements, "template": sorted(template)}
+
 
-    if wrapper["pages"] > 1 and _varying(here) and here["name"].split(".")[0] not in CONTENT_TAGS:
-        walk(here)
-    return {"path": path, "constant": constant}
+def _named(element: Element, tag: str, role: int, words: list[str]) -> bool:
+    return element.tag == tag and element.role == role and element.words.issuperset(words)
 
 
 def main_text(page: Element, slot: dict | None) -> str:
-    """Text of the page's content slot; all that is not boilerplate where the page has no such slot."""
-    found = [page]
-    for name in slot["path"] if slot else ():
-        found = [part for element in found for part in element.parts
-                 if isinstance(part, Element) and part.name == name and not part.boilerplate]
-    constant = set(slot["constant"]) if slot and found else set()
-    return " ".join(block for element in found or [page] for block in element.text_blocks() if block not in constant)
+    """Text of the page's content slot; all that is neither boilerplate nor template where the page has no such slot."""
+    found = [page] if slot else []
+    for tag, role, words in slot["path"] if slot else ():
+        near = [part for element in found for part in element.parts if isinstance(part, Element)]
+        found = [part for part in near if _named(part, tag, role, words)]
+    template = set(slot["template"]) if slot else set()
+    if not found:
+        alone = page_wrapper(page)
+        found, slot = [page], content_slot(alone) if alone else {"open": []}
+    skip = lambda element: element.role == TEXTLESS or element.role == MARKED and not any(
+        _named(element, *name) for name in slot["open"])
+    return " ".join(block for element in found for block in element.text_blocks(skip)
+                    if not template or _digest(block) not in template)
 
 
 def host_of(url: Column) -> Column:
@@ -230,6 +339,8 @@ def induce_slots(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
                 one = page_wrapper(parse_page(html.as_py() or ""))
+                if one is None:
+                    continue
                 held[host] = merge_wrappers(held[host], one) if host in held else one
                 if len(held) >= HOSTS_AT_ONCE:
                     yield _wrappers(held)

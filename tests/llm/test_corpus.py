@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import random
@@ -151,6 +152,26 @@ def test_pages(spark):
     assert found == {**{i: f"Story {i} a&b c More of {i}" for i in range(6)}, 7: "", 8: "plain"}
 
 
+def _main_texts(pages):
+    """Main text of made-up pages of one host."""
+    trees = [page_text.parse_page(html) for html in pages]
+    wrappers = [w for w in map(page_text.page_wrapper, trees) if w]
+    slot = page_text.content_slot(functools.reduce(page_text.merge_wrappers, wrappers))
+    return [page_text.main_text(tree, slot) for tree in trees], slot
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar'><div class=menu>Home</div><div><p>{}</p></div></body>",
+    "<body><form id=all><div class=menu>Home</div><div><p>{}</p></div></form></body>",
+    "<main class=footer-top-visible><p>{}</p></main>",
+    "<h1>{}</h1><div class='page has-sidebar'><p>{}</p><p>and more of it</p></div>"])
+@pytest.mark.parametrize("n", [1, 6])
+def test_pages_named_like_boilerplate(page, n):
+    stories = [f"Story {'abcdefgh'[i]} told at length" for i in range(n)]
+    texts, _ = _main_texts([page.replace("{}", story) for story in stories])
+    assert all(story in text and "Home" not in text for story, text in zip(stories, texts))
+
+
 def test_languages_and_quality(docs, rows):
     model = language_mix.learn_languages(docs)
     found = {r.doc_id: r for r in language_mix.identify_languages(docs, model).collect()}
