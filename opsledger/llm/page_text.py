@@ -7,6 +7,9 @@ pages share is template; the smallest container that holds nearly all varying
 text, or the ``article`` or ``main`` element, is the host's content slot.  A page
 is then aligned with the wrapper and gives the text of its slot without template.
 
+Elements align by tag.  Their class words count only where they recur, so names
+made for a single page neither part nor multiply elements.
+
 Markup that states its own role is believed unless the wrapper contradicts it:
 navigation, asides, forms, adverts, notices and comments are left out, but not
 where such an element holds most of the host's varying text.
@@ -187,7 +190,10 @@ def _likeness(left: Wrapper, right: Wrapper) -> int:
     """0 for different elements, 1 for the same tag, 2 for the same tag and name."""
     if left["tag"] != right["tag"] or left["role"] != right["role"]:
         return 0
-    return 2 * (left["tag"] in TEXT_BLOCKS or left["words"].keys() == right["words"].keys())
+    if left["tag"] in TEXT_BLOCKS or not left["words"].keys().isdisjoint(right["words"]):
+        return 2
+    named = any(x["pages"] > 2 and recurring_words(x) for x in (left, right))
+    return int(left["tag"] in CONTENT_TAGS or not named)
 
 
 def _alignment(left: list[Wrapper], right: list[Wrapper]) -> list[tuple[int, int]]:
@@ -316,7 +322,8 @@ def main_text(page: Element, slot: dict | None) -> str:
     found = [page] if slot else []
     for tag, role, words in slot["path"] if slot else ():
         near = [part for element in found for part in element.parts if isinstance(part, Element)]
-        found = [part for part in near if _named(part, tag, role, words)]
+        found = ([part for part in near if _named(part, tag, role, words)]
+                 or [part for part in near if tag in CONTENT_TAGS and part.tag == tag])
     template = set(slot["template"]) if slot else set()
     if not found:
         alone = page_wrapper(page)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -172,6 +173,16 @@ def test_pages_named_like_boilerplate(page, n):
     assert all(story in text and "Home" not in text for story, text in zip(stories, texts))
 
 
+def test_pages_with_names_of_their_own():
+    words = ["".join(p) for p in itertools.permutations("abcde")]
+    pages = [f"<div>Top {w}</div><article class='{w} post'><div id=x{w}><p>Story {w}</p></div></article>" for w in words]
+    texts, slot = _main_texts(pages)
+    assert texts == [f"Story {w}" for w in words]
+    trees = [page_text.page_wrapper(page_text.parse_page(html)) for html in pages]
+    elements = lambda w: 1 + sum(map(elements, w["inner"]))
+    assert elements(functools.reduce(page_text.merge_wrappers, trees)) == 5
+
+
 def test_languages_and_quality(docs, rows):
     model = language_mix.learn_languages(docs)
     found = {r.doc_id: r for r in language_mix.identify_languages(docs, model).collect()}
