@@ -300,8 +300,7 @@ def content_slot(wrapper: Wrapper) -> dict:
     open_elements: list[list] = []
 
     def walk(x: Wrapper, different: int) -> None:
-        if x["tag"] in CONTENT_TAGS:
-            return
+        different = TEMPLATE_PAGES if x["tag"] in CONTENT_TAGS else different
         template.update(_template(x, pages, different))
         for y in x["inner"]:
             if not boilerplate(y):

@@ -183,6 +183,13 @@ def test_pages_with_names_of_their_own():
     assert elements(functools.reduce(page_text.merge_wrappers, trees)) == 5
 
 
+def test_template_inside_articles():
+    page = "<article><p>Read our paper</p><p>Story {}</p><p>It ends {}</p></article>"
+    assert _main_texts([page.replace("{}", w) for w in "abcdef"])[0] == [f"Story {w} It ends {w}" for w in "abcdef"]
+    # Copies of one page do not make its text template.
+    assert _main_texts([page.replace("{}", "a")] * 9)[0] == ["Read our paper Story a It ends a"] * 9
+
+
 def test_languages_and_quality(docs, rows):
     model = language_mix.learn_languages(docs)
     found = {r.doc_id: r for r in language_mix.identify_languages(docs, model).collect()}
