@@ -2,7 +2,7 @@
 
 Pages of one host come from one template.  Their element trees are aligned by
 simple tree matching and merged into the host's wrapper, which knows for every
-element on how many pages it occurs and which texts recur there.  Text that all
+element on how many pages it occurs and which texts recur there.  Text that most
 pages share is template; the smallest container that holds nearly all varying
 text, or the ``article`` or ``main`` element, is the host's content slot.  A page
 is then aligned with the wrapper and gives the text of its slot without template.
@@ -54,7 +54,7 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "figcaption", "caption"}
 CONTENT_TAGS = {"article", "main"}
 SLOT_SHARE = 0.9           # of a container's varying text that an inner container must hold to replace it
-TEMPLATE_SHARE = 1.0       # of a host's pages that must have a text for it to be template
+TEMPLATE_SHARE = 0.8       # of a host's pages that must have a text for it to be template
 TEMPLATE_PAGES = 5         # pages of different text that must share a text inside an article for it to be template
 RECURRING = 16             # texts and words are counted to within this fraction of the pages
 HOSTS_AT_ONCE = 2_000      # wrappers a task holds before it sends them on

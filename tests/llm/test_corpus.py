@@ -190,6 +190,13 @@ def test_template_inside_articles():
     assert _main_texts([page.replace("{}", "a")] * 9)[0] == ["Read our paper Story a It ends a"] * 9
 
 
+def test_template_on_most_pages():
+    notice = "All rights are reserved by us. " * 20
+    pages = [f"<div><p>{notice}</p><div>Story {w}</div></div>" for w in "abcdefghi"]
+    texts, _ = _main_texts([*pages, "", "<section>Another layout</section>"])
+    assert texts == [*[f"Story {w}" for w in "abcdefghi"], "", "Another layout"]
+
+
 def test_languages_and_quality(docs, rows):
     model = language_mix.learn_languages(docs)
     found = {r.doc_id: r for r in language_mix.identify_languages(docs, model).collect()}
