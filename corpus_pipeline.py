@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.llm.exact_dedup import drop_exact_duplicates
-from opsledger.llm.language_mix import UNDETERMINED, identify_languages, learn_languages
+from opsledger.llm.language_mix import UNDETERMINED, has_letter, identify_languages, learn_languages
 from opsledger.llm.source_mix import mix_documents
 from opsledger.llm.text_near_dedup import near_duplicate_groups
 from opsledger.llm.token_stream import encode_documents
@@ -21,14 +21,21 @@ from opsledger.session import scratch_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; a missing label is filled in."""
+    """Documents whose language can be told; a missing label is filled in.
+
+    Without any labelled text there is nothing to tell languages by: all documents with a letter stay, unlabelled.
+    """
     model = learn_languages(docs)
     # Plain names keep the operator's own columns apart from any the documents bring.
     plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
     text, lang = (F.col(f"c{docs.columns.index(c)}") for c in ("text", "lang"))
-    found = (identify_languages(plain.withColumn("read", text), model, text_col="read")
-             .filter(F.col("lang_pred") != UNDETERMINED))
-    columns = [F.coalesce(lang, F.col("lang_pred")) if c == "lang" else F.col(f"c{i}")
+    if model.languages:
+        found = (identify_languages(plain.withColumn("read", text), model, text_col="read")
+                 .filter(F.col("lang_pred") != UNDETERMINED))
+        label = F.coalesce(lang, F.col("lang_pred"))
+    else:
+        found, label = plain.filter(has_letter(text)), lang
+    columns = [label if c == "lang" else F.col(f"c{i}")
                for i, c in enumerate(docs.columns)]
     return found.select(*[column.alias(c) for column, c in zip(columns, docs.columns)])
 

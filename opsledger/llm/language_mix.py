@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,11 @@ def _is_letter() -> np.ndarray:
     return _letters[0]
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 class Words(NamedTuple):
     """Trigrams of several texts: bucket per letter, first letter per word, text per word."""
 

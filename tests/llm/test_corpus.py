@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from opsledger.llm import (exact_dedup, language_mix, page_text, quality_score, repeated_text, secret_scan, source_mix,
                            text_near_dedup, token_stream, vector_near_dedup)
 
@@ -205,6 +206,14 @@ def test_languages_and_quality(docs, rows):
     assert len(scores) == len({r.doc_id for r in rows}) and scores[7].score == 0 and not scores[8].kept
 
 
+def test_documents_without_any_label_stay(spark, docs):
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.known_language(spark, bare, "")
+    want = bare.filter("text rlike '[a-zA-Z]'")
+    assert found.columns == docs.columns and want.count() > 10
+    assert sorted(found.collect(), key=str) == sorted(want.collect(), key=str)
+
+
 @pytest.mark.parametrize("job", [
     exact_dedup.duplicate_groups, exact_dedup.drop_exact_duplicates, text_near_dedup.near_duplicate_groups,
     repeated_text.remove_repeated_text, source_mix.mix_plan, source_mix.mix_documents, secret_scan.scan_secrets,
