@@ -74,6 +74,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget_share: f
             .select("no_source", "source_name", "source_size", "slices", "target", "budget"))
 
 
+def time_slice(finish: Column, slices: int) -> Column:
+    """Slice of a finish time: ``slices`` up to 1, and as many again for every doubling after it.
+
+    A source sends evenly, so whatever its target, no slice holds more than about ``2 / slices`` of its copies.
+    """
+    doublings = F.floor(F.log2(F.greatest(finish, F.lit(1.0))))
+    return F.floor((doublings + finish / F.pow(F.lit(2.0), doublings)) * F.lit(slices))
+
+
 def _cuts(queued: DataFrame, weights, budget_share: float, max_passes: int) -> DataFrame:
     """One row per source: its size, its target and, for every pass, the last turn inside the mix."""
     key = ["no_source", "source_name"]
@@ -91,9 +100,8 @@ def _cuts(queued: DataFrame, weights, budget_share: float, max_passes: int) -> D
               .withColumn("finish", (F.col("start") + F.col("size")) / F.col("target"))
               .select(*key, "pass", "turn", "size", "target", "start", "finish").checkpoint())
     total = targets.agg(F.max("budget").alias("budget"), F.sum("slices").alias("slices")).first()
-    time_slice = F.floor(F.least(F.col("finish"), F.lit(float(max_passes))) * F.lit(total["slices"] or 1))
     order = ["finish", *key, "pass", "turn"]
-    queue = running_sum_before(copies, [], order, time_slice, F.col("size"), "before")
+    queue = running_sum_before(copies, [], order, time_slice(F.col("finish"), total["slices"] or 1), F.col("size"), "before")
     end = queue.filter(F.col("before") + F.col("size") <= (total["budget"] or 0.0)).agg(F.max("finish")).first()[0] or 0.0
     # The document that the end of the mix cuts through is in when at least half of it fits.
     taken = copies.filter((F.col("start") + F.col("size") / 2) / F.col("target") <= F.lit(end))

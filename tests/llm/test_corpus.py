@@ -127,6 +127,15 @@ def test_tokens_match_the_library(docs, rows):
     assert token_stream.encode_documents(docs, path).filter("n_tokens = size(ids)").count() == len(rows)
 
 
+def test_late_copies_are_spread_over_slices(spark):
+    # A source that sends 20,000 copies up to time 50, beside one that sends as many up to time 2.
+    times = spark.range(20_000).selectExpr("explode(array(id * 50D / 20000, id * 2D / 20000)) finish")
+    sliced = times.select("finish", source_mix.time_slice(F.col("finish"), 40).alias("slice"))
+    assert max(r["count"] for r in sliced.groupBy("slice").count().collect()) <= 2 * 40_000 / 40
+    slices = [r.slice for r in sliced.orderBy("finish").collect()]
+    assert slices == sorted(slices)
+
+
 def test_source_mix(docs, rows):
     found = source_mix.mix_plan(docs).collect()
     assert len(found) == len(rows) and all(f.taken in (0, f.size, 2 * f.size) for f in found)
