@@ -29,7 +29,6 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 16        # hashed trigrams per language
 SMOOTHING = 0.5          # added to every trigram count
 ROUNDS = 8               # expectation-maximisation rounds
-MOST_LANGUAGES = 4       # in one document
 PENALTY = 4.0            # log-likelihood per word count's logarithm that a further language must gain
 CHUNK = 1 << 21          # characters handled at a time
 
@@ -153,19 +152,20 @@ def mixtures(texts: list[str | None], model: LanguageModel) -> np.ndarray:
         score = alone.max(1)
         shares, fitted = _fit(likelihood, first, np.full(chosen.shape, 1 / len(model.languages)))
         price = PENALTY * np.log(sizes + 1)
-        # No set of languages fits better than all of them; where even that does not pay, one language stays.
-        open_texts = np.flatnonzero(fitted - price > score)
-        if len(open_texts):
+        # No set of languages fits better than all of them; where even that would not pay for k, the search ends.
+        for k in range(2, len(model.languages) + 1):
+            open_texts = np.flatnonzero(fitted - price * (k - 1) > score)
+            if not len(open_texts):
+                break
             inside = np.isin(np.repeat(np.arange(len(first)), sizes), open_texts)
             few, begin = likelihood[inside], np.cumsum(sizes[open_texts]) - sizes[open_texts]
             rank = (-shares[open_texts]).argsort(1).argsort(1)
-            for k in range(2, min(MOST_LANGUAGES, len(model.languages)) + 1):
-                start = np.where(rank < k, shares[open_texts] + 1e-6, 0)
-                mixed, reached = _fit(few, begin, start / start.sum(1, keepdims=True))
-                reached -= price[open_texts] * (k - 1)
-                better = reached > score[open_texts]
-                chosen[open_texts[better]] = mixed[better]
-                score[open_texts[better]] = reached[better]
+            start = np.where(rank < k, shares[open_texts] + 1e-6, 0)
+            mixed, reached = _fit(few, begin, start / start.sum(1, keepdims=True))
+            reached -= price[open_texts] * (k - 1)
+            better = reached > score[open_texts]
+            chosen[open_texts[better]] = mixed[better]
+            score[open_texts[better]] = reached[better]
         out[at + words.text[first]] = chosen
     return out
 
@@ -183,7 +183,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             order = (-shares).argsort(1, kind="stable")
             top = order[:, 0]
             score = np.where(top == len(model.languages), 0.0, np.minimum(shares[np.arange(len(top)), top], 1.0))
-            found = [[names[i] for i in row if s[i] > 1e-3] for row, s in zip(order[:, :MOST_LANGUAGES], shares)]
+            found = [[names[i] for i in row if s[i] > 1e-3] for row, s in zip(order, shares)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(names[top], pa.string()), pa.array(score),
                  pa.array(found, pa.list_(pa.string()))], names=[*kept, "lang_pred", "score", "languages"])

@@ -215,6 +215,19 @@ def test_languages_and_quality(docs, rows):
     assert len(scores) == len({r.doc_id for r in rows}) and scores[7].score == 0 and not scores[8].kept
 
 
+def test_texts_in_many_languages():
+    # Made-up languages, each with letters of its own.
+    alphabets = ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]
+    rng = random.Random(3)
+    prose = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(200))
+    counts = np.full((language_mix.BUCKETS, 6), language_mix.SMOOTHING)
+    for i, letters in enumerate(alphabets):
+        counts[:, i] += np.bincount(language_mix.words_of([prose(letters)]).buckets, minlength=language_mix.BUCKETS)
+    model = language_mix.LanguageModel(alphabets, np.log(counts / counts.sum(0)).astype(np.float32))
+    mixed, single = language_mix.mixtures([" ".join(map(prose, alphabets)), prose("abcd")], model)
+    assert np.allclose(mixed, 1 / 6, atol=0.01) and single.tolist() == [1, 0, 0, 0, 0, 0]
+
+
 def test_documents_without_any_label_stay(spark, docs):
     bare = docs.withColumn("lang", F.lit(None).cast("string"))
     found = corpus_pipeline.known_language(spark, bare, "")
