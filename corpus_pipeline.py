@@ -16,7 +16,7 @@ from opsledger.llm.exact_dedup import drop_exact_duplicates
 from opsledger.llm.language_mix import UNDETERMINED, has_letter, identify_languages, learn_languages
 from opsledger.llm.source_mix import mix_documents
 from opsledger.llm.text_near_dedup import near_duplicate_groups
-from opsledger.llm.token_stream import encode_documents
+from opsledger.llm.token_stream import decode_documents, encode_documents
 from opsledger.session import scratch_path
 
 
@@ -57,8 +57,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Token ids of every document, and the text they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return decode_documents(encode_documents(docs, tokenizer), tokenizer)
 
 
 STAGES = [

@@ -203,32 +203,48 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     return rows.mapInArrow(encode, "doc_id long, n_tokens long, ids array<int>")
 
 
-def round_trip(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: its token count and SHA-256 digests of its ids and of the text they decode to."""
+def decode_documents(tokens: DataFrame, tokenizer_path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """``tokens`` with the text that the token ids of every row stand for; null ids give empty text."""
     definition = read_definition(tokenizer_path)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = tokens.select(*[F.col(f"`{c}`") for c in tokens.columns if c not in (ids_col, text_col)],
+                         F.col(ids_col).cast("array<int>"))
 
-    def code(batches):
+    def decode(batches):
         stream = token_stream(definition)
+        for batch in batches:
+            ids = batch.column(batch.num_columns - 1)
+            flat, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+            texts, held = [], 0
+            for i in range(len(batch)):
+                row = flat[ends[i]:ends[i + 1]]
+                blocks = (row[at:at + BLOCK].astype("<u4").tobytes() for at in range(0, len(row), BLOCK))
+                texts.append("".join(stream.decode(blocks)))
+                held += row.nbytes + len(texts[-1])
+                if held > ROWS_BYTES or i + 1 == len(batch):
+                    part = batch.slice(i + 1 - len(texts), len(texts))
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                                     names=[*batch.schema.names, text_col])
+                    texts, held = [], 0
+
+    return rows.mapInArrow(decode, rows.withColumn(text_col, F.lit("")).schema)
 
-        def row(doc_id, text):
-            ids_digest, text_digest, n_bytes = hashlib.sha256(), hashlib.sha256(), 0
-
-            def watched():
-                nonlocal n_bytes
-                for block in stream.encode(text):
-                    ids_digest.update(block)
-                    n_bytes += len(block)
-                    yield block
 
-            for part in stream.decode(watched()):
-                text_digest.update(part.encode("utf-8"))
-            return (doc_id, n_bytes // 4, ids_digest.hexdigest(), text_digest.hexdigest()), 0
-
-        return _by_size(batches, row, pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()),
-                                                 ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]))
-
-    return rows.mapInArrow(code, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+def round_trip(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: its token count and SHA-256 digests of its ids and of the text they decode to."""
+    coded = decode_documents(encode_documents(docs, tokenizer_path, id_col, text_col), tokenizer_path)
+
+    def digest(batches):
+        for batch in batches:
+            ids, texts = batch.column(2), batch.column(3)
+            flat, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False), ids.offsets.to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1),
+                 pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string()),
+                 pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts], pa.string())],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return (coded.select("doc_id", "n_tokens", "ids", "text")
+            .mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
 
 
 def token_round_trip_job(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

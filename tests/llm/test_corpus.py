@@ -127,6 +127,16 @@ def test_tokens_match_the_library(docs, rows):
     assert token_stream.encode_documents(docs, path).filter("n_tokens = size(ids)").count() == len(rows)
 
 
+def test_token_ids_become_text_again(docs, rows):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    coded = token_stream.encode_documents(docs, path)
+    found = token_stream.decode_documents(coded, path).collect()
+    assert sorted((str(r.doc_id), r.text) for r in found) == sorted((str(r.doc_id), r.text or "") for r in rows)
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    want = [(r.doc_id, len(r.ids), digest(np.array(r.ids, "<u4").tobytes()), digest(r.text.encode())) for r in found]
+    assert sorted(map(tuple, token_stream.round_trip(docs, path).collect()), key=str) == sorted(want, key=str)
+
+
 def test_late_copies_are_spread_over_slices(spark):
     # A source that sends 20,000 copies up to time 50, beside one that sends as many up to time 2.
     times = spark.range(20_000).selectExpr("explode(array(id * 50D / 20000, id * 2D / 20000)) finish")
