@@ -69,7 +69,7 @@ def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
         for part in range(1, parts):
             step = min(part * reached, depth - reached)
             key <<= np.uint64(bits)
-            key[:len(key) - step] |= rank[step:]
+            key[:max(len(key) - step, 0)] |= rank[step:]
         reached = min(parts * reached, depth)
 
 
