@@ -9,8 +9,12 @@ the item that meets most others under all its keys: the text that others were
 copied from is closer to the copies than they are to each other.  Only balls that
 meet under some key are compared, centre with centre: beyond twice the linking
 distance no members can be linked, and for the rest the members are compared.
-Where it only matters which items are connected, links with the leaders are
-united first, and balls that are connected by then are not compared any more.
+
+Where it only matters which items are connected (``connect``), links with the
+leaders are united first, and items that are connected by then are not compared
+any more.  What a large key leaves is not paired up row by row: its items are
+packed into blocks, sorted by what they are connected to, and a task compares
+two whole blocks and hands on one link for each two groups that it joins.
 
 Similarity must stem from a metric (Jaccard distance, angle).  Joins are keyed
 by node or key and free to be split by Spark where one side is skewed.
@@ -30,6 +34,9 @@ from opsledger.operators.graph import connected_components
 from opsledger.session import checkpoint_root
 
 PAIRS_AT_ONCE = 4096
+CROWD = 64               # nodes under a key from which on they are compared in blocks
+BLOCK = 512              # nodes of a block
+BLOCK_BYTES = 1 << 23    # and the size of their items
 
 
 class Bounds(NamedTuple):
@@ -67,45 +74,43 @@ def _measured(pairs: DataFrame, items: DataFrame, similarity: Callable, least: f
     return both.mapInArrow(measure, "a long, b long, sim double")
 
 
-def find_links(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame], similarity: Callable,
-               bounds: Bounds, every_link: bool) -> Links:
-    """Links between the nodes of ``postings`` (``node, key``).
-
-    ``items_of(nodes)`` returns ``(node, item)`` for the nodes that share a key
-    with another; ``similarity`` takes two Arrow arrays of items.  Without
-    ``every_link``, links that connect nothing new are left out.
-    """
+def _led(postings: DataFrame, items_of: Callable, similarity: Callable, link: float) -> tuple[DataFrame, ...]:
+    """Postings under shared keys, how many others each node meets, the items, and the links with the leaders of keys."""
     checkpoint_root(postings.sparkSession)
     sizes = postings.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     shared = postings.join(sizes, "key").checkpoint()
     met = shared.groupBy("node").agg(F.sum("size").alias("met")).checkpoint()
-    nodes = met.select("node")
-    items = items_of(nodes).checkpoint()
+    items = items_of(met.select("node")).checkpoint()
     leaders = (shared.select("node", "key").join(met, "node").groupBy("key")
                .agg(F.max(F.struct("met", "node")).alias("leader")))
     to_leader = (shared.select("node", "key").join(leaders.select("key", F.col("leader.node").alias("leader")), "key")
                  .filter("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
-    star = _measured(to_leader, items, similarity, bounds.link).checkpoint()
+    return shared, met, items, _measured(to_leader, items, similarity, link).checkpoint()
+
+
+def find_links(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame], similarity: Callable,
+               bounds: Bounds) -> Links:
+    """Links between the nodes of ``postings`` (``node, key``).
+
+    ``items_of(nodes)`` returns ``(node, item)`` for the nodes that share a key
+    with another; ``similarity`` takes two Arrow arrays of items.
+    """
+    shared, met, items, star = _led(postings, items_of, similarity, bounds.link)
+    nodes = met.select("node")
     centres = (star.filter(F.col("sim") >= bounds.tight).join(met.withColumnRenamed("node", "b"), "b")
                .groupBy(F.col("a").alias("node")).agg(F.max(F.struct("met", "b"))["b"].alias("centre")))
     balls = nodes.join(centres, "node", "left").select("node", F.coalesce("centre", "node").alias("centre"))
-    if every_link:
-        balls = balls.withColumn("label", F.col("centre"))
-    else:
-        balls = (balls.join(unite(star.select("a", "b")), "node", "left")
-                 .select("node", "centre", F.coalesce("label", "node").alias("label")))
     balls = balls.checkpoint()
-    meeting = shared.select("key", "node").join(balls, "node").select("key", "centre", "label").distinct()
-    ball_pairs = (meeting.select("key", F.col("centre").alias("a"), F.col("label").alias("label_a"))
-                  .join(meeting.select("key", F.col("centre").alias("b"), F.col("label").alias("label_b")), "key")
-                  .filter("a < b and label_a != label_b").select("a", "b").distinct())
+    meeting = shared.select("key", "node").join(balls, "node").select("key", "centre").distinct()
+    ball_pairs = (meeting.select("key", F.col("centre").alias("a")).join(meeting.select("key", F.col("centre").alias("b")), "key")
+                  .filter("a < b").select("a", "b").distinct())
     near = _measured(ball_pairs, items, similarity, bounds.loose)
-    # Two balls of one item each are done with; others are opened, unless all that matters is that they are connected.
+    # Two balls of one item each are done with; others are opened.
     crowds = balls.groupBy("centre").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("only"))
     crowds = crowds.filter("n > 1 or only != centre").select("centre", F.lit(True).alias("crowd"))
     judged = (near.join(crowds.toDF("a", "crowd_a"), "a", "left").join(crowds.toDF("b", "crowd_b"), "b", "left")
               .withColumn("single", F.coalesce("crowd_a", "crowd_b").isNull()).select("a", "b", "sim", "single").checkpoint())
-    opened = judged.filter("not single") if every_link else judged.filter(~F.col("single") & (F.col("sim") < bounds.link))
+    opened = judged.filter("not single")
     # Only members near the other ball's centre can have a link into that ball.
     to_ball = opened.select(F.col("a").alias("centre"), "b").unionByName(
         opened.select(F.col("b").alias("centre"), F.col("a").alias("b")))
@@ -117,13 +122,79 @@ def find_links(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame],
         edge.select(F.col("a").alias("b"), F.col("ball").alias("other"), F.col("other").alias("ball")), ["ball", "other"])
         .select("a", "b"))
     links = _measured(members, items, similarity, bounds.link).select("a", "b")
-    if every_link:
-        links = links.unionByName(judged.filter(F.col("single") & (F.col("sim") >= bounds.link)).select("a", "b"))
-    else:
-        links = links.unionByName(judged.filter(F.col("sim") >= bounds.link).select("a", "b")).unionByName(star.select("a", "b"))
+    links = links.unionByName(judged.filter(F.col("single") & (F.col("sim") >= bounds.link)).select("a", "b"))
     return Links(balls.select("node", "centre"), links.checkpoint())
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """``(block, crowds, label_from, label_to, labels, nodes, items)``: neighbours in crowd and label, packed together."""
+    schema = "crowds array<long>, label_from long, label_to long, labels array<long>, nodes array<long>, items array<binary>"
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            while start < batch.num_rows:
+                part = batch.slice(start, BLOCK)
+                ends = np.cumsum([len(x.as_buffer()) for x in part.column(3)])
+                part = part.slice(0, max(1, int(np.searchsorted(ends, BLOCK_BYTES, "right"))))     # fewer if they are large
+                start += part.num_rows
+                crowd, label, node, item = (c.to_pylist() for c in part.columns)
+                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in (
+                    (sorted(set(crowd)), pa.list_(pa.int64())), (min(label), pa.int64()), (max(label), pa.int64()),
+                    (label, pa.list_(pa.int64())), (node, pa.list_(pa.int64())), (item, pa.list_(pa.binary())))],
+                    names=["crowds", "label_from", "label_to", "labels", "nodes", "items"])
+
+    return (members.select("crowd", "label", "node", "item").repartitionByRange("crowd", "label", "node")
+            .sortWithinPartitions("crowd", "label", "node").mapInArrow(pack, schema)
+            .withColumn("block", F.monotonically_increasing_id()))
+
+
+def connect(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame], similarity: Callable, compare: Callable,
+            link: float) -> DataFrame:
+    """``(node, label)``: the smallest node reachable from each node that shares a key, over links of nodes that share one.
+
+    As in :func:`find_links`; ``compare`` takes two lists of items and returns the matrix of their similarities.
+    """
+    shared, met, items, star = _led(postings, items_of, similarity, link)
+    star = star.select("a", "b")
+    labels = (met.select("node").join(unite(star), "node", "left")
+              .select("node", F.coalesce("label", "node").alias("label")).checkpoint())
+    open_keys = shared.join(labels, "node").groupBy("key").agg(
+        F.first("size").alias("size"), F.min("node").alias("first"), (F.min("label") != F.max("label")).alias("open")).filter("open")
+    meeting = (shared.select("key", "node").join(open_keys.select("key", "size", "first"), "key").join(labels, "node")
+               .checkpoint())
+    few = meeting.filter(F.col("size") <= CROWD)
+    pairs = (few.select("key", F.col("node").alias("a"), F.col("label").alias("label_a"))
+             .join(few.select("key", F.col("node").alias("b"), F.col("label").alias("label_b")), "key")
+             .filter("a < b and label_a != label_b").select("a", "b").distinct())
+    links = _measured(pairs, items, similarity, link).select("a", "b")
+    # Large keys mostly hold the same nodes, so nodes that meet under any of them form one crowd.
+    many = meeting.filter(F.col("size") > CROWD).select(F.col("node").alias("a"), F.col("first").alias("b"))
+    crowds = unite(many).select("node", F.col("label").alias("crowd"))
+    blocks = _blocks(crowds.join(labels, "node").join(items, "node")).checkpoint()
+    names = blocks.select("block", "label_from", "label_to", F.explode("crowds").alias("crowd"))
+    left, right = (names.toDF(f"block_{s}", f"from_{s}", f"to_{s}", "crowd") for s in "ab")
+    # Two blocks of one and the same label have nothing to add.
+    meets = (F.col("block_a") <= F.col("block_b")) & ((F.least("from_a", "from_b") != F.greatest("to_a", "to_b")))
+    block_pairs = left.join(right, "crowd").filter(meets).select("block_a", "block_b").distinct()
+    for side in "ab":
+        block_pairs = block_pairs.join(blocks.select(*[F.col(c).alias(f"{c}_{side}") for c in ("block", "labels", "nodes", "items")]),
+                                       f"block_{side}")
+
+    def join_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {c: batch.column(c)[i].values for c in batch.schema.names if not c.startswith("block")}
+                (label_a, node_a), (label_b, node_b) = ((row[f"labels_{s}"].to_numpy(), row[f"nodes_{s}"].to_numpy()) for s in "ab")
+                a, b = np.nonzero((compare(row["items_a"], row["items_b"]) >= link) & (label_a[:, None] != label_b))
+                once = np.unique(np.stack([label_a[a], label_b[b]]), axis=1, return_index=True)[1]
+                yield pa.RecordBatch.from_arrays([pa.array(node_a[a[once]]), pa.array(node_b[b[once]])], names=["a", "b"])
+
+    crowded = block_pairs.select("labels_a", "nodes_a", "items_a", "labels_b", "nodes_b", "items_b").mapInArrow(
+        join_groups, "a long, b long")
+    return unite(star.unionByName(links).unionByName(crowded).checkpoint())
+
+
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over a task's links: every node once, with its group's smallest node."""
     parent: dict[int, int] = {}

@@ -28,7 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsledger.llm.near_links import Bounds, find_links, group_linked
+from opsledger.llm.near_links import connect
+from opsledger.llm.words import mix, word_hashes
 from opsledger.session import checkpoint_root
 
 SLOTS = 127              # signature length, a prime
@@ -36,42 +37,23 @@ BAND_ROWS = 5            # slots that must agree
 BANDS = SLOTS // BAND_ROWS
 SIMILARITY = 0.8         # shared shingles over all shingles of two documents
 SHINGLE_WORDS = 5
-CHUNK_BYTES = 1 << 21    # text handled at a time
+CHUNK_BYTES = 1 << 19    # text handled at a time
+LONG_SET = 1 << 17       # shingles of a set that are hashed at a time
+COLUMNS = 1 << 13        # shingles that two blocks of sets are compared on at a time
 
-_FACTOR = np.uint64(0x9E3779B97F4A7C17)      # odd, so it has an inverse modulo 2^64
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C17, -1, 1 << 64))
-_random = np.random.default_rng(7)
-_BYTE_VALUES = _random.integers(1, 1 << 63, 256, np.uint64)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]   # A-Z count as a-z
-_IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers one to one."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+_FACTOR = np.uint64(0x9E3779B97F4A7C17)
+_IN_WORD = ~np.isin(np.arange(256), [32, *range(9, 14)])
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     """Sorted distinct shingles of each text, as 64-bit hashes."""
-    data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    space = _IS_SPACE[data]
-    begin = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    stop = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    # The hash of a word is a polynomial in its bytes, read off running sums over the whole text.
-    powers = np.full(len(data), _FACTOR, np.uint64)
-    powers[0] = 1
-    powers = np.cumprod(powers)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers)])
-    back = np.full(len(data), _INVERSE, np.uint64)
-    back[0] = 1
-    words = _mix((sums[stop] - sums[begin]) * np.cumprod(back)[begin] + (stop - begin).astype(np.uint64))
-    first = np.searchsorted(begin, np.concatenate([[0], ends]) + 1)
+    starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64)), *word_hashes(np.frombuffer(b" ".join(texts), np.uint8), _IN_WORD)]
+    begin, words = (np.concatenate(c) for c in zip(*found))
+    first = np.searchsorted(begin, starts)
     shingles = words[:max(len(words) - width + 1, 0)].copy()
     for k in range(1, width):
-        shingles = _mix(shingles * _FACTOR + words[k:k + len(shingles)])
+        shingles = mix(shingles * _FACTOR + words[k:k + len(shingles)])
     out = []
     for a, b in zip(first[:-1], first[1:]):
         if b - a >= width:
@@ -79,7 +61,7 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
         else:
             whole = words[a:b][:1].copy()
             for word in words[a + 1:b]:
-                whole = _mix(whole * _FACTOR + word)
+                whole = mix(whole * _FACTOR + word)
             out.append(whole)
     return out
 
@@ -87,13 +69,13 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
 def super_min_hash(sets: list[np.ndarray]) -> np.ndarray:
     """Signatures of non-empty sets, one row each: the round and fraction of every slot's least offer."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    element = _mix(np.concatenate(sets) + np.uint64(0x5851F42D4C957F2D))
+    element = mix(np.concatenate(sets) + np.uint64(0x5851F42D4C957F2D))
     at = (element % np.uint64(SLOTS)).astype(np.int64)
     step = (element // np.uint64(SLOTS) % np.uint64(SLOTS - 1)).astype(np.int64) + 1
     signature = np.full(len(sets) * SLOTS, np.iinfo(np.uint64).max, np.uint64)
     fraction_bits = np.uint64(56)
     for turn in range(SLOTS):
-        element = _mix(element)
+        element = mix(element)
         offer = (np.uint64(turn) << fraction_bits) | (element >> np.uint64(8))
         np.minimum.at(signature, owner * SLOTS + at, offer)
         worst = signature.reshape(-1, SLOTS).max(1)
@@ -106,12 +88,21 @@ def super_min_hash(sets: list[np.ndarray]) -> np.ndarray:
     return signature.reshape(-1, SLOTS)
 
 
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """As :func:`super_min_hash`; long sets are hashed in parts, whose least offers are the set's."""
+    out = super_min_hash([s[:LONG_SET] for s in sets])
+    for row, s in zip(out, sets):
+        for start in range(LONG_SET, len(s), LONG_SET):
+            np.minimum(row, super_min_hash([s[start:start + LONG_SET]])[0], out=row)
+    return out
+
+
 def band_keys(signatures: np.ndarray) -> np.ndarray:
     """One 64-bit key per band of each signature."""
     bands = signatures[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
     for row in range(BAND_ROWS):
-        keys = _mix(keys * _FACTOR + bands[:, :, row])
+        keys = mix(keys * _FACTOR + bands[:, :, row])
     return keys.view(np.int64)
 
 
@@ -139,7 +130,7 @@ def _sketches(rows: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for ids, sets in _sets_in_chunks(batch, width):
                 full = [s for s in sets if len(s)]
-                keys = iter(band_keys(super_min_hash(full)) if full else ())
+                keys = iter(band_keys(signatures(full)) if full else ())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([_digest(s) if len(s) else None for s in sets], pa.string()),
@@ -160,6 +151,26 @@ def _jaccard(left: pa.Array, right: pa.Array) -> list[float]:
     return out
 
 
+def jaccard_matrix(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Jaccard similarities of all sets of one block with all of another."""
+    sides = [[np.frombuffer(x.as_buffer(), np.uint64) for x in side] for side in (left, right)]
+    values = [np.concatenate(side) for side in sides]
+    owners = [np.repeat(np.arange(len(side)), [len(x) for x in side]) for side in sides]
+    common = np.intersect1d(*values)
+    shared = np.zeros([len(side) for side in sides])
+    for start in range(0, len(common), COLUMNS):
+        columns = common[start:start + COLUMNS]
+        tables = []
+        for side, value, owner in zip(sides, values, owners):
+            at = np.minimum(np.searchsorted(columns, value), len(columns) - 1)
+            held = columns[at] == value
+            tables.append(np.zeros((len(side), len(columns)), np.float32))
+            tables[-1][owner[held], at[held]] = 1
+        shared += tables[0] @ tables[1].T
+    sizes = [np.array([len(x) for x in side]) for side in sides]
+    return shared / (sizes[0][:, None] + sizes[1] - shared)
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Every document's shingle count, group (smallest id in it) and whether it is the one to keep."""
@@ -185,10 +196,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return (texts.select("doc_id", "text").mapInArrow(sets_of, "digest string, item binary")
                 .join(named, "digest").select("node", "item").dropDuplicates(["node"]))
 
-    distance = 1 - similarity
-    found = find_links(nodes.select("node", F.explode("keys").alias("key")), full_sets, _jaccard,
-                       Bounds(similarity, 1 - distance / 2, 1 - 1.5 * distance - 1e-9, 1 - 2 * distance - 1e-9), every_link=False)
-    labels = group_linked(found)
+    labels = connect(nodes.select("node", F.explode("keys").alias("key")), full_sets, _jaccard, jaccard_matrix, similarity)
     labelled = nodes.select("node", "digest", "first_id").join(labels, "node", "left")
     groups = labelled.filter("label is not null").groupBy("label").agg(F.min("first_id").alias("least_id"))
     of_digest = (labelled.join(groups, "label", "left")

@@ -146,7 +146,7 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     postings = nodes.select("node", "item").mapInArrow(post, "node long, key long")
     at = lambda times: math.cos(min(times * math.acos(cosine), math.pi))
     found = find_links(postings, lambda wanted: nodes.select("node", "item").join(wanted, "node"), _cosines,
-                       Bounds(cosine, at(0.5) + 1e-9, at(1.5) - 1e-9, at(2) - 1e-9), every_link=True)
+                       Bounds(cosine, at(0.5) + 1e-9, at(1.5) - 1e-9, at(2) - 1e-9))
     copies = nodes.select("node", "copies")
     in_ball = found.balls.join(copies, "node").groupBy("centre").agg(F.sum("copies").alias("in_ball"))
     ends = found.links.unionByName(found.links.select(F.col("b").alias("a"), F.col("a").alias("b")))
