@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsledger.llm.batches import small_text_batches
 from opsledger.llm.words import mix, word_hashes
 
 WIDTH = 10                   # words of a window
@@ -85,7 +86,7 @@ class Windows(NamedTuple):
 
 def windows_of(items: list[tuple[str | None, np.ndarray]], width: int) -> Windows:
     """Distinct windows of ``(item_id, words)``."""
-    lengths = [len(words) for _, words in items]
+    lengths = np.array([len(words) for _, words in items], np.int64)
     words = np.concatenate([*(w for _, w in items), np.zeros(width, np.uint64)])
     first = np.cumsum([0, *lengths])[:-1]
     size = np.minimum(lengths, width)
@@ -215,6 +216,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     With ``keyed``, also ``text_key``, the MD5 of the text.
     """
+    small_text_batches(docs.sparkSession)
     items = benchmark.select(F.col(item_id_col).cast("string").alias("item_id"), F.col(item_text_col).alias("text"))
     blocks = list(_benchmark_blocks(items, width)) or [windows_of([], width)]
     key = F.md5(text_col) if keyed or len(blocks) > 1 else F.lit(None).cast("string")

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsledger.llm.batches import small_text_batches
+
 UNDETERMINED = "und"
 BUCKETS = 1 << 16        # hashed trigrams per language
 SMOOTHING = 0.5          # added to every trigram count
@@ -93,6 +95,7 @@ class LanguageModel(NamedTuple):
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Count trigrams of all labelled documents; rows without text or label are left out."""
+    small_text_batches(docs.sparkSession)
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
 
     def count(batches):
@@ -172,6 +175,7 @@ def mixtures(texts: list[str | None], model: LanguageModel) -> np.ndarray:
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` without its text column, with ``lang_pred``, ``score`` and ``languages`` (largest share first)."""
+    small_text_batches(docs.sparkSession)
     kept = [c for c in docs.columns if c not in (text_col, "lang_pred", "score", "languages")]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text_col).alias("_text"))
 

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsledger.llm.batches import small_text_batches
 from opsledger.llm.near_links import connect
 from opsledger.llm.words import mix, word_hashes
 from opsledger.session import checkpoint_root
@@ -176,6 +177,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Every document's shingle count, group (smallest id in it) and whether it is the one to keep."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     checkpoint_root(docs.sparkSession)
+    small_text_batches(docs.sparkSession)
     sketches = _sketches(rows, width).checkpoint()
     # A node is a distinct set.  Its number is fixed by the checkpoint.
     nodes = (sketches.filter("digest is not null and doc_id is not null").groupBy("digest")

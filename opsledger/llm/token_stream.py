@@ -33,6 +33,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsledger.llm.batches import small_text_batches
+
 PIECE = re.compile(r"\s*\S+|\s+")
 CUT = re.compile(r"(?<=\S)(?=\s)")
 # The pretokens of byte-level tokenizers, for text below U+0250; other text goes through the tokenizer's own splitter.
@@ -188,6 +190,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
                      text_col: str = "text") -> DataFrame:
     """``(doc_id, n_tokens, ids)`` of every document; ``ids`` is an array of token ids."""
     definition = read_definition(tokenizer_path)
+    small_text_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def encode(batches):
