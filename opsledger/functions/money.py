@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from opsledger.functions.text import strip
 from opsledger.sources.tables import MONEY
 
-# Typed amounts beyond this count as this much, so that sums with them still fit the money type.
-LARGEST_TYPED = 10 ** 15
-
 
 def zero() -> Column:
     """Money zero."""
@@ -36,16 +33,10 @@ def rate(value: float | str) -> Column:
 
 
 def decimal_text(c: Column | str) -> Column:
-    """Parse typed text such as ``' 12.50 '`` or ``'-3'`` as money; NULL if it is not a number.
-
-    Numbers too large for an amount are held at ``LARGEST_TYPED``.
-    """
+    """Parse typed text such as ``' 12.50 '`` or ``'-3'`` as money; NULL if it is not a number that fits the money type."""
     trimmed = strip(c)
     numeric = trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
-    largest = F.lit(LARGEST_TYPED).cast("decimal(38,10)")
-    beyond = F.when(trimmed.startswith("-"), -largest).otherwise(largest)
-    value = F.coalesce(trimmed.try_cast("decimal(38,10)"), beyond)
-    return F.when(numeric, money(F.greatest(F.least(value, largest), -largest)))
+    return F.when(numeric, F.round(trimmed.try_cast("decimal(38,10)"), 2).try_cast(MONEY))
 
 
 def ratio_cents(numerator: Column, denominator: Column) -> Column:

@@ -5,7 +5,8 @@ key were accepted (a payment may not overpay what has been accepted so far; a
 festival may not overlap an accepted one).  Rejected rows do not count later,
 so no running sum or self-join expresses them.
 
-Amounts are admitted in one pass over each sorted partition that holds no more
+Rows that must not share a value with an accepted one are settled in rounds,
+whole tables at a time.  Amounts are admitted in one pass over each sorted partition that holds no more
 than a running total.  Intervals of one key are collected and folded inside the
 JVM; their number is bounded by the festivals of one location.
 """
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from opsledger.session import checkpoint_root
+
 
 def admit_within_cap(df: DataFrame, key: str, order: list[str], amount_col: str, cap_col: str) -> DataFrame:
     """Add ``accepted``: per ``key``, rows in ``order`` while the accepted total stays within the key's cap.
@@ -76,3 +79,27 @@ def admit_non_overlapping(df: DataFrame, key, order: list[str], id_col: str,
     decided = (grouped.select(F.explode(F.aggregate("_rows", init, step)["out"]).alias("_d"))
                       .select(F.col("_d._id").alias(id_col), F.col("_d.accepted").alias("accepted")))
     return decided.unionByName(free.select(id_col, F.lit(True).alias("accepted")))
+
+
+def admit_unclaimed(df: DataFrame, order: str, keys: list[str]) -> DataFrame:
+    """Rows that are accepted when each, in ``order``, needs all its ``keys`` unclaimed by accepted earlier rows.
+
+    A row is decided once all earlier rows with one of its keys are.  Each round
+    accepts the rows that come first under every key among those still open, and
+    drops all others that share a key with them; rounds grow with the longest
+    chain of rows that wait for one another, not with the table.  ``order`` is
+    unique and keys are not NULL.
+    """
+    checkpoint_root(df.sparkSession)
+    open_rows, accepted = df.checkpoint(), None
+    while not open_rows.isEmpty():
+        first = open_rows
+        for key in keys:
+            least = open_rows.groupBy(key).agg(F.min(order).alias("_least"))
+            first = first.join(least, key).filter(F.col(order) == F.col("_least")).drop("_least")
+        first = first.select(*df.columns).checkpoint()
+        accepted = first if accepted is None else accepted.unionByName(first)
+        for key in keys:
+            open_rows = open_rows.join(first.select(key), key, "left_anti")
+        open_rows = open_rows.select(*df.columns).checkpoint()
+    return df.limit(0) if accepted is None else accepted

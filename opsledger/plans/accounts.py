@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.functions.text import strip
+from opsledger.operators.folds import admit_unclaimed
 from opsledger.operators.versions import latest_by
 from opsledger.sources.tables import read_table
 
@@ -23,30 +24,33 @@ def admit_registrations(new: DataFrame, users: DataFrame) -> tuple[DataFrame, Da
     """Admit registrations ``(reg_id, username, email, role)`` against existing ``users``.
 
     Text is trimmed and e-mail lower-cased; a username must have 3..30
-    characters; role defaults to ``user``.  A registration is rejected when
-    its e-mail **or** its username is taken, by an existing user or by an
-    earlier registration of the same batch (by ``reg_id``).  The OR condition
-    is two equi anti joins, not one OR join.  Returns ``(ok, rejects)``;
-    rejects carry a ``reason``.
+    characters; role defaults to ``user``.  Registrations are judged by
+    ``reg_id``: one is rejected when its e-mail or its username is taken by an
+    existing user or by an earlier registration that was itself admitted.
+    Returns ``(ok, rejects)``; rejects carry a ``reason``.
     """
     n = (new.select("reg_id", strip("username").alias("username"),
                     F.lower(strip("email")).alias("email"),
                     F.coalesce(F.nullif(strip("role"), F.lit("")), F.lit("user")).alias("role")))
     length = F.length("username")
-    taken_email = users.select(F.lower(strip("email")).alias("email"), F.lit(True).alias("_email_taken"))
-    taken_name = users.select(strip("username").alias("username"), F.lit(True).alias("_name_taken"))
-    # Rows without a value conflict with nothing; each is a group of its own, not all of them one.
-    by_email = Window.partitionBy("email", F.when(F.col("email").isNull(), F.col("reg_id"))).orderBy("reg_id")
-    by_name = Window.partitionBy("username", F.when(F.col("username").isNull(), F.col("reg_id"))).orderBy("reg_id")
-    checked = (n.join(taken_email.distinct(), "email", "left").join(taken_name.distinct(), "username", "left")
-               .withColumn("_email_rank", F.when(F.col("email").isNotNull(), F.row_number().over(by_email)))
-               .withColumn("_name_rank", F.when(F.col("username").isNotNull(), F.row_number().over(by_name))))
-    reason = (F.when(F.col("username").isNull() | (length < USERNAME_MIN) | (length > USERNAME_MAX),
-                     F.lit("invalid username"))
-               .when(F.col("email").isNull() | (F.col("email") == ""), F.lit("missing email"))
-               .when(F.col("_email_taken").isNotNull() | (F.col("_email_rank") > 1), F.lit("email taken"))
-               .when(F.col("_name_taken").isNotNull() | (F.col("_name_rank") > 1), F.lit("username taken")))
-    judged = checked.withColumn("reason", reason).select("reg_id", "username", "email", "role", "reason")
+    invalid = (F.when(F.col("username").isNull() | (length < USERNAME_MIN) | (length > USERNAME_MAX), F.lit("invalid username"))
+               .when(F.col("email").isNull() | (F.col("email") == ""), F.lit("missing email")))
+    # Existing users hold their names and addresses before the first registration.
+    held = {"email": users.select(F.lower(strip("email")).alias("email")).distinct(),
+            "username": users.select(strip("username").alias("username")).distinct()}
+    free = n.filter(invalid.isNull())
+    for key, values in held.items():
+        free = free.join(values, key, "left_anti")
+    admitted = admit_unclaimed(free.select("reg_id", "email", "username"), "reg_id", ["email", "username"])
+    judged = n.withColumn("reason", invalid)
+    for key, values in held.items():
+        # An admitted row holds its values against later rows only.
+        holders = values.withColumn("_holder", F.lit(None).cast("long")).unionByName(
+            admitted.join(values, key, "left_anti").select(key, F.col("reg_id").alias("_holder")))
+        taken = F.col("_taken") & (F.col("_holder").isNull() | (F.col("_holder") < F.col("reg_id")))
+        judged = (judged.join(holders.withColumn("_taken", F.lit(True)), key, "left")
+                  .withColumn("reason", F.coalesce("reason", F.when(taken, F.lit(f"{key} taken")))).drop("_taken", "_holder"))
+    judged = judged.select("reg_id", "username", "email", "role", "reason")
     return judged.filter(F.col("reason").isNull()).drop("reason"), judged.filter(F.col("reason").isNotNull())
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from opsledger.functions.money import money, ratio_cents
 from opsledger.functions.text import insensitive_key
 from opsledger.operators.folds import admit_non_overlapping
+from opsledger.operators.scans import running_sum_before
 from opsledger.operators.versions import distinct_by, latest_by
 from opsledger.plans.sqltext import half_up_div
-from opsledger.sources.tables import read_table
+from opsledger.sources.tables import read_table, read_tables
 
 # Reporting date, and the movie cleansing limits: budget and revenue caps, and how far
 # beyond the current year a release year may lie before it is reset to the current year.
@@ -444,6 +445,62 @@ FROM cur
 """
 
 
+# ---------------------------------------------------------------- venue bookings
+
+def screening_times(screenings: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Start and end (UTC) of every screening at a known venue whose date, time and length can be read."""
+    minutes = current_movies(revisions).filter(F.col("duration") >= 1).select("movie_id", "duration")
+    part = lambda i: F.regexp_extract("screening_time", r"^([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$", i).try_cast("long")
+    start = F.unix_date("screening_date") * F.lit(86400).cast("long") + part(1) * 3600 + part(2) * 60 + part(3)
+    return (screenings.select("screening_id", "movie_id", F.col("venue.venue_id").alias("venue_id"), start.alias("start"))
+            .filter("venue_id is not null and start is not null").join(minutes, "movie_id")
+            .select("screening_id", "venue_id", "start", (F.col("start") + F.col("duration") * 60).alias("end")))
+
+
+def screening_conflicts(screenings: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Screenings that overlap others at their venue, with the number of the others.
+
+    Pairs are never listed.  All starts and ends of a venue are put in order of
+    time: those that overlap a screening are the ones that start before its end,
+    less the ones that end by its start.  Both are running counts, which stay
+    parallel for a venue that holds most screenings.
+    """
+    times = screening_times(screenings, revisions)
+    # Ends come before starts at the same second: a screening may begin when another ends.
+    moments = times.select("screening_id", "venue_id", "start", "end", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(True).alias("starts")),
+        F.struct(F.col("end").alias("at"), F.lit(False).alias("starts")))).alias("m")).select("*", "m.*").drop("m")
+    # One sum holds both counts: starts in its upper half, ends in its lower half.
+    both = F.when(F.col("starts"), F.lit(1 << 32)).otherwise(F.lit(1))
+    counted = running_sum_before(moments, ["venue_id"], ["at", "starts", "screening_id"],
+                                 F.floor(F.col("at") / 86400), both, "before")
+    ended = F.sum(F.when(F.col("starts"), F.col("before").bitwiseAND(F.lit((1 << 32) - 1))))
+    started = F.sum(F.when(~F.col("starts"), F.shiftright("before", 32)))
+    return (counted.groupBy("screening_id", "venue_id", "start", "end").agg((started - ended - 1).alias("conflicts"))
+            .filter("conflicts > 0")
+            .select("screening_id", "venue_id", F.timestamp_seconds("start").alias("starts_at"),
+                    F.timestamp_seconds("end").alias("ends_at"), "conflicts"))
+
+
+SCREENING_CONFLICTS_SQL = """
+WITH movie AS (SELECT movie_id, arg_max(struct_pack(d := duration), revision).d AS duration FROM movie_revisions GROUP BY movie_id),
+     t AS (SELECT screening_id, venue.venue_id AS venue_id, duration,
+                  try_cast(screening_date::VARCHAR || ' ' || screening_time AS TIMESTAMP) AS starts_at
+           FROM screenings JOIN movie USING (movie_id)),
+     s AS (SELECT screening_id, venue_id, starts_at, starts_at + to_minutes(duration) AS ends_at FROM t
+           WHERE duration >= 1 AND venue_id IS NOT NULL AND starts_at IS NOT NULL)
+SELECT a.screening_id, a.venue_id, a.starts_at, a.ends_at, count(*) AS conflicts
+FROM s a JOIN s b ON a.venue_id = b.venue_id AND a.screening_id <> b.screening_id
+                 AND a.starts_at < b.ends_at AND b.starts_at < a.ends_at
+GROUP BY ALL
+"""
+
+
+def screening_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Double bookings over all screenings."""
+    return screening_conflicts(*read_tables(spark, root, "screenings", "movie_revisions"))
+
+
 # ---------------------------------------------------------------- people
 
 MIN_ACTOR_AGE = 5

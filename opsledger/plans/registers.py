@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions.calendar import utc_date
-from opsledger.functions.money import money, zero
+from opsledger.functions.money import money, ratio_cents, zero
 from opsledger.functions.text import insensitive_key, strip
+from opsledger.operators.graph import connected_components
+from opsledger.operators.versions import distinct_by
+from opsledger.plans.film import audit_budget_changes, current_movies, normalize_actors, touch_parents
+from opsledger.session import checkpoint_root
 from opsledger.sources.tables import read_tables
 
 
@@ -85,6 +89,35 @@ def lookup_directories(entries: DataFrame, treatments: DataFrame) -> DataFrame:
     return every.orderBy("directory", F.col("at").desc_nulls_last(), insensitive_key("name"), "id")
 
 
+def link_patients(entries: DataFrame) -> DataFrame:
+    """Registrations of the same person: equal names with an equal phone number or e-mail, also through other records.
+
+    Records that share a name and a phone number (or e-mail) are each linked to
+    the first of them, so a number that very many records share costs one link
+    per record.  ``person_id`` is the person's lowest patient id.
+    """
+    patients = distinct_by(of_kind(entries, "patient", "patient_id", "name", "contact", "email"), "patient_id")
+    value = lambda c: F.nullif(c, F.lit(""))
+    compared = patients.select("patient_id", value(F.lower(strip("name"))).alias("name"),
+                               value(F.regexp_replace("contact", "[^0-9]", "")).alias("contact"),
+                               value(F.lower(strip("email"))).alias("email"))
+    links = None
+    for shared in ("contact", "email"):
+        known = compared.select("name", shared, "patient_id").dropna()
+        first = known.groupBy("name", shared).agg(F.min("patient_id").alias("first"))
+        found = known.join(first, ["name", shared]).filter("patient_id != first").select(
+            F.explode(F.array(F.struct(F.col("patient_id").alias("src"), F.col("first").alias("dst")),
+                              F.struct(F.col("first").alias("src"), F.col("patient_id").alias("dst")))).alias("arc")).select("arc.*")
+        links = found if links is None else links.unionByName(found)
+    checkpoint_root(entries.sparkSession)
+    links = links.distinct().checkpoint()
+    linked = connected_components(links.select(F.col("src").alias("v")).distinct(), links)
+    people = linked.groupBy("label").agg(F.count(F.lit(1)).alias("records"))
+    return (patients.select("patient_id").join(linked.join(people, "label").withColumnRenamed("v", "patient_id"), "patient_id", "left")
+            .select("patient_id", F.coalesce("label", "patient_id").alias("person_id"),
+                    F.coalesce("records", F.lit(1)).cast("long").alias("records")))
+
+
 # ---------------------------------------------------------------- film people
 
 def _titles(revisions: DataFrame) -> DataFrame:
@@ -102,6 +135,68 @@ def cast_lists(entries: DataFrame, revisions: DataFrame) -> DataFrame:
             .select("casting_id", "movie_id", "title", "actor_id", "actor_name", "role", "is_lead", "salary", "billing"))
 
 
+def admitted_actors(entries: DataFrame) -> DataFrame:
+    """Actors that pass the rules for birth and debut, each touched when one of its castings was written later."""
+    actors = of_kind(entries, "actor", "actor_id", "name", "gender", "nationality", "birth_year", "debut_year", "written_at")
+    castings = of_kind(entries, "casting", "casting_id", "actor_id", "written_at")
+    return touch_parents(normalize_actors(actors)[0], castings, "actor_id", "written_at", "written_at")
+
+
+def actor_statistics(entries: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per admitted actor, cast or not: distinct movies, lead roles, average and total pay, first and latest year.
+
+    Castings are summed per actor before they meet the actors.
+    """
+    years = current_movies(revisions).select("movie_id", "release_year")
+    roles = (of_kind(entries, "casting", "casting_id", "movie_id", "actor_id", "is_lead", "salary").join(years, "movie_id", "left")
+             .groupBy("actor_id").agg(F.count_distinct("movie_id").alias("movies"), F.count_if("is_lead").alias("lead_roles"),
+                                      ratio_cents(F.sum("salary"), F.count("salary")).alias("average_salary"),
+                                      money(F.sum("salary")).alias("total_salary"), F.min("release_year").alias("first_year"),
+                                      F.max("release_year").alias("latest_year")))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return (admitted_actors(entries).join(roles, "actor_id", "left")
+            .select("actor_id", strip("name").alias("name"), "gender", "nationality", "debut_year", count("movies"), count("lead_roles"),
+                    "average_salary", "total_salary", "first_year", "latest_year", F.col("written_at").alias("updated_at")))
+
+
+ACTOR_STATISTICS_SQL = """
+WITH movie AS (SELECT movie_id, arg_max(struct_pack(y := release_year), revision).y AS y FROM movie_revisions GROUP BY movie_id),
+     c AS (SELECT f.*, y FROM film_entries f LEFT JOIN movie USING (movie_id) WHERE kind = 'casting')
+SELECT a.entry_id AS actor_id, regexp_replace(a.name, '^\\s+|\\s+$', '', 'g') AS name, a.gender, a.nationality,
+       CASE WHEN a.debut_year < a.birth_year + 5 THEN a.birth_year + 5 ELSE a.debut_year END AS debut_year,
+       count(DISTINCT c.movie_id) AS movies, count(*) FILTER (c.is_lead) AS lead_roles,
+       CAST(round(sum(c.salary)::DECIMAL(30, 10) / count(c.salary), 2) AS DECIMAL(18, 2)) AS average_salary,
+       sum(c.salary)::DECIMAL(18, 2) AS total_salary, min(c.y) AS first_year, max(c.y) AS latest_year,
+       greatest(any_value(a.written_at), max(c.written_at)) AS updated_at
+FROM film_entries a LEFT JOIN c ON c.actor_id = a.entry_id
+WHERE a.kind = 'actor' AND coalesce(a.birth_year, 0) <= 2020
+GROUP BY a.entry_id, a.name, a.gender, a.nationality, a.debut_year, a.birth_year
+"""
+
+
+def film_dashboard(entries: DataFrame, revisions: DataFrame) -> DataFrame:
+    """One row: movies, awards, festivals, admitted actors, and rows of the audit log.
+
+    The log has a row for every new movie, casting and award, and one for each large change of a budget.
+    """
+    seen = revisions.agg(F.count_distinct("movie_id").alias("movies"), F.count_distinct("festival.festival_id").alias("festivals"))
+    kinds = entries.agg(F.count_if(F.col("kind") == "award").alias("awards"), F.count_if(F.col("kind") == "casting").alias("castings"))
+    actors = normalize_actors(of_kind(entries, "actor", "actor_id", "birth_year", "debut_year"))[0].agg(F.count(F.lit(1)).alias("actors"))
+    changes = audit_budget_changes(revisions).agg(F.count(F.lit(1)).alias("changes"))
+    return seen.crossJoin(kinds).crossJoin(actors).crossJoin(changes).select(
+        "movies", "awards", "festivals", "actors", (F.col("movies") + F.col("castings") + F.col("awards") + F.col("changes")).alias("system_events"))
+
+
+FILM_DASHBOARD_SQL = """
+WITH r AS (SELECT *, lag(budget) OVER (PARTITION BY movie_id ORDER BY revision) AS old FROM movie_revisions),
+     m AS (SELECT count(DISTINCT movie_id) AS movies, count(DISTINCT festival.festival_id) AS festivals,
+                  count(*) FILTER (abs(budget - old) > old * 0.5) AS changes FROM r),
+     e AS (SELECT count(*) FILTER (kind = 'award') AS awards, count(*) FILTER (kind = 'casting') AS castings,
+                  count(*) FILTER (kind = 'actor' AND coalesce(birth_year, 0) <= 2020) AS actors FROM film_entries)
+SELECT movies, awards, festivals, actors, movies + castings + awards + changes AS system_events FROM m, e
+"""
+
+
 def award_winners(entries: DataFrame, revisions: DataFrame) -> DataFrame:
     """Every award with its movie, director, actor and festival, newest first; unknown parents are null."""
     awards = of_kind(entries, "award", "award_id", "category", "year", "prize_money", "movie_id", "actor_id",
@@ -173,3 +268,18 @@ FROM film_entries w LEFT JOIN t USING (movie_id) LEFT JOIN d ON d.director_id =
 LEFT JOIN film_entries a ON a.kind = 'actor' AND a.entry_id = w.actor_id LEFT JOIN f ON f.id = w.festival_id
 WHERE w.kind = 'award'
 """
+
+
+def link_patients_job(spark: SparkSession, root: str) -> DataFrame:
+    """Persons behind all patient registrations."""
+    return link_patients(read_tables(spark, root, "hospital_entries")[0])
+
+
+def actor_statistics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Roles, pay and active years of every actor."""
+    return actor_statistics(*read_tables(spark, root, "film_entries", "movie_revisions"))
+
+
+def film_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
+    """Counts for the start page of the film circuit."""
+    return film_dashboard(*read_tables(spark, root, "film_entries", "movie_revisions"))

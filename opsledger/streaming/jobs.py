@@ -156,8 +156,10 @@ def payment_writer(bills: DataFrame, out_root: str) -> Callable[[DataFrame, int]
         changed = log.filter(F.col("batch_id") == batch_id).select("payment_id")
         touched = log.join(changed, "payment_id", "left_semi").select("bill_id").distinct()
         current = latest_by(log, ["payment_id"], ["batch_id"]).drop("batch_id")
-        # Payments without a bill are always accepted and settle nothing.
-        write_decisions(admit_in_order(current.join(touched, "bill_id", "left_semi"), bills), batch_id)
+        # A changed payment gets a decision even if it names no bill any more, which withdraws the one on its old bill.
+        again = current.join(touched, "bill_id", "left_semi").unionByName(
+            current.filter("bill_id is null").join(changed, "payment_id", "left_semi"))
+        write_decisions(admit_in_order(again, bills), batch_id)
     return write
 
 
@@ -171,7 +173,8 @@ def run_payments(spark: SparkSession, payments_source: str, bills: DataFrame, ou
 
 def payment_decisions(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest decision on every payment that names a bill."""
-    return latest_by(read_log(spark, os.path.join(out_root, "decisions")), ["payment_id"], ["batch_id"])
+    latest = latest_by(read_log(spark, os.path.join(out_root, "decisions")), ["payment_id"], ["batch_id"])
+    return latest.filter("bill_id is not null")
 
 
 def bill_status_from_decisions(spark: SparkSession, out_root: str, bills: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Registrations, login history, stock overwrites, actor cleansing and lookups on small made-up rows."""
 
 import datetime as dt
+import random
+
+import pytest
 
 from opsledger.operators.ordering import sorted_lookup
 from opsledger.plans import accounts, film
@@ -21,6 +24,35 @@ def test_registrations(spark):
                    6: "username taken"}
 
 
+def _admitted_one_by_one(users, rows):
+    """Judge registrations in order, keeping the taken names and addresses in memory."""
+    names = {u.username.strip(" \t\n") for u in users if u.username}
+    emails = {u.email.strip(" \t\n").lower() for u in users if u.email}
+    reasons = {}
+    for r in sorted(rows, key=lambda r: r.reg_id):
+        name, email = (r.username or "").strip(" \t\n"), (r.email or "").strip(" \t\n").lower()
+        reasons[r.reg_id] = ("invalid username" if not 3 <= len(name) <= 30 else "missing email" if not email
+                             else "email taken" if email in emails else "username taken" if name in names else None)
+        if reasons[r.reg_id] is None:
+            names.add(name)
+            emails.add(email)
+    return reasons
+
+
+@pytest.mark.parametrize("chained", [False, True])
+def test_registrations_equal_judging_one_by_one(spark, chained):
+    """Made-up sign-ups, many of them rejected for one value while another row waits for the other value."""
+    rng = random.Random(6)
+    pick = lambda kind, i: f"{kind}{(i + rng.randint(0, 1)) // 2 if chained else rng.randint(0, 150)}"
+    rows = [(i, rng.choice([" {} ", "{}"]).format(pick("name", i)), rng.choice([None, "", pick("e", i) + "@x.org", pick("E", i) + "@x.org"]), None)
+            for i in range(40 if chained else 600)] + [(1000, "ab", "e1@x.org", None), (1001, None, "e2@x.org", None)]
+    new = spark.createDataFrame(rows, "reg_id long, username string, email string, role string").repartition(5)
+    users = spark.createDataFrame([(1, "name5", "E7@x.org"), (2, "name9", None)], "user_id long, username string, email string")
+    ok, rejects = accounts.admit_registrations(new, users)
+    got = {**{r.reg_id: None for r in ok.collect()}, **{r.reg_id: r.reason for r in rejects.collect()}}
+    assert got == _admitted_one_by_one(users.collect(), new.collect())
+
+
 def test_last_logins(spark):
     users = spark.createDataFrame([(1, True), (2, True), (3, False)], "user_id long, is_active boolean")
     t = dt.datetime(2025, 1, 1)

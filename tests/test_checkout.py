@@ -99,8 +99,23 @@ def test_receipts_follow_item_order(spark):
 
 
 def test_typed_amounts_of_any_size(spark):
-    from opsledger.functions.money import LARGEST_TYPED, decimal_text
-    typed = {"5\t": 5, " 12.50 ": 12.5, "9" * 20: LARGEST_TYPED, "9" * 60: LARGEST_TYPED, "-" + "9" * 40: -LARGEST_TYPED,
-             "abc": None}
+    from opsledger.functions.money import decimal_text
+    typed = {"5\t": 5, " 12.50 ": 12.5, "9" * 15: int("9" * 15), "-5" + "0" * 15: -5 * 10 ** 15,
+             "9" * 17: None, "9" * 60: None, "abc": None}
     rows = spark.createDataFrame([(t,) for t in typed], "t string").select("t", decimal_text("t").alias("v")).collect()
     assert {r.t: r.v if r.v is None else float(r.v) for r in rows} == typed
+
+
+def test_typed_numbers_of_any_size(spark):
+    # Made-up carts: a quantity beyond 64 bits, and discounts at and beyond the limit of an amount.
+    products = spark.createDataFrame([(1, "pen", None, Decimal("2.00"), 10)],
+                                     "product_id long, product_name string, barcode string, price decimal(18,2), stock_quantity int")
+    row = lambda i, quantity, discount: (i, 1, 1, "cash", discount, [(1, quantity)], None)
+    carts = spark.createDataFrame(
+        [row(1, "99999999999999999999", None), row(2, "1", "5000000000000000"), row(3, "1", "9" * 17), row(4, "1", "-3")],
+        "cart_id long, customer_id long, employee_id long, payment_method string, discount string, "
+        "items array<struct<product_id:long,quantity:string>>, submitted_at timestamp")
+    judged = {r.cart_id: (r.accepted, r.reason) for r in checkout.validate_carts(carts, products).collect()}
+    assert judged == {1: (False, "insufficient stock"), 2: (True, None), 3: (True, None), 4: (True, None)}
+    final = {r.cart_id: r.final_amount for r in checkout.bill_totals(carts, products).collect()}
+    assert final == {2: Decimal("-4999999999999997.90"), 3: Decimal("2.10"), 4: Decimal("5.10")}

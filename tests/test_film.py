@@ -90,3 +90,21 @@ def test_recent_audit_is_latest_hundred(spark):
     assert 0 < len(rows) <= 100
     stamps = [(r.changed_at, r.record_id) for r in rows]
     assert stamps == sorted(stamps, reverse=True)
+
+
+@pytest.mark.parametrize("root", ["sf0.001", "sf0.01", "odd"])
+def test_screening_conflicts_match_sql(spark, root):
+    assert_same(film.screening_conflicts_job(spark, sf_dir(root)), duck(sf_dir(root)), film.SCREENING_CONFLICTS_SQL)
+
+
+def test_screenings_that_meet_do_not_conflict(spark):
+    """Made-up screenings of one venue: back to back, past midnight, equal times, and rows that cannot be read."""
+    day = dt.date(2025, 3, 1)
+    revisions = spark.createDataFrame([(1, 1, 30), (1, 2, 60), (2, 1, None)], "movie_id long, revision int, duration int")
+    rows = [(1, 1, 5, day, "23:30:00"), (2, 1, 5, day + dt.timedelta(1), "00:30:00"), (3, 1, 5, day + dt.timedelta(1), "00:29:59"),
+            (4, 1, 5, day, "23:30:00"), (5, 1, 6, day, "23:30:00"), (6, 2, 5, day, "23:30:00"), (7, 1, None, day, "23:30:00"),
+            (8, 1, 5, None, "23:30:00"), (9, 1, 5, day, "25:00:00"), (10, 1, 5, day, None), (11, 9, 5, day, "23:30:00")]
+    screenings = spark.createDataFrame(rows, "screening_id long, movie_id long, v long, screening_date date, screening_time string").selectExpr(
+        "screening_id", "movie_id", "named_struct('venue_id', v) venue", "screening_date", "screening_time")
+    found = {r.screening_id: r.conflicts for r in film.screening_conflicts(screenings, revisions).collect()}
+    assert found == {1: 2, 2: 1, 3: 3, 4: 2}

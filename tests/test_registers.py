@@ -1,5 +1,9 @@
 """Register reports equal their SQL; account feeds equal plain Python models."""
 
+import random
+import re
+from collections import Counter
+
 import pytest
 
 from opsledger.plans import accounts, registers
@@ -49,3 +53,30 @@ def test_account_feeds(spark, root):
     taken = {u.username.strip() for u in read_table(spark, root, "users").collect()}
     assert len({r.email for r in admitted}) == len({r.username for r in admitted}) == len(admitted) > 0
     assert not taken & {r.username for r in admitted}
+
+
+def test_people_reports_match_sql(spark):
+    for root in ("sf0.001", "odd"):
+        con = duck(sf_dir(root))
+        assert_same(registers.actor_statistics_job(spark, sf_dir(root)), con, registers.ACTOR_STATISTICS_SQL)
+        assert_same(registers.film_dashboard_job(spark, sf_dir(root)), con, registers.FILM_DASHBOARD_SQL)
+
+
+def test_patients_are_linked_as_one_by_one(spark):
+    """Made-up patients: few names, phones and addresses, so that chains and a much shared phone arise."""
+    rng = random.Random(2)
+    rows = [(i, "patient", rng.choice([" Ann Lee", "ANN LEE ", "Bo", "Cy\t", "", None]), rng.choice([None, "", "-", f"+1 ({rng.randint(0, 40)}) 2-3"]),
+             rng.choice([None, " ", f"A{rng.randint(0, 40)}@x.org", f"a{rng.randint(0, 40)}@X.org "])) for i in range(300)]
+    rows += [(1000 + i, "patient", "Di", "555", None) for i in range(200)] + [(7, "doctor", "Di", "555", None)]
+    entries = spark.createDataFrame(rows, "entry_id long, kind string, name string, contact string, email string")
+    person = {r[0]: r[0] for r in rows if r[1] == "patient"}
+    seen = {}
+    for i, kind, name, contact, email in rows:
+        for shared in (re.sub("[^0-9]", "", contact or ""), (email or "").strip().lower()):
+            if kind == "patient" and (name or "").strip() and shared:
+                first = seen.setdefault((name.strip().lower(), shared), i)
+                old, new = sorted((person[first], person[i]), reverse=True)
+                person = {k: new if v == old else v for k, v in person.items()}
+    size = Counter(person.values())
+    found = {r.patient_id: (r.person_id, r.records) for r in registers.link_patients(entries).collect()}
+    assert found == {i: (p, size[p]) for i, p in person.items()} and max(size.values()) >= 200

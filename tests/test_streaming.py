@@ -1,7 +1,9 @@
 """Streams equal their batch twins over several micro-batches and a restart."""
 
+import datetime as dt
 import os
 import shutil
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +149,19 @@ def test_inventory_ledger_stream_places_late_lines(spark, tmp_path):
            .select("order_item_id", "previous_stock", "new_stock").collect()]
     assert got == [(1, 100, 99), (2, 99, 97), (3, 97, 94), (4, 5, 1), (5, 94, 89), (6, 89, 83)]
     assert {tuple(r) for r in jobs.current_stock(spark, out).collect()} == {(7, 83), (8, 1)}
+
+
+def test_payment_that_lost_its_bill_is_withdrawn(spark, tmp_path):
+    """Made-up payments: the earlier version of payment 2, which names no bill, arrives last."""
+    day = dt.datetime(2025, 1, 1)
+    bills = spark.createDataFrame([(1, Decimal(100))], "bill_id long, total_amount decimal(18,2)").select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["patient_bills"] if f.name not in ("bill_id", "total_amount")])
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for rows in ([(1, 1, 10, 3), (2, 1, 50, 2)], [(2, None, 50, 1)]):
+        payments = spark.createDataFrame([(p, b, Decimal(a), day + dt.timedelta(at)) for p, b, a, at in rows],
+                                         "payment_id long, bill_id long, amount_paid decimal(18,2), recorded_at timestamp")
+        columns = [F.col(f.name) if f.name in payments.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in SCHEMAS["bill_payments"]]
+        payments.select(*columns).coalesce(1).write.mode("append").parquet(src)
+        jobs.run_payments(spark, src, bills, out).awaitTermination()
+    assert [r.paid for r in jobs.bill_status_from_decisions(spark, out, bills).collect()] == [Decimal("10.00")]
