@@ -197,104 +197,82 @@ def rejected_payments(spark: SparkSession, out_root: str) -> DataFrame:
 # ---------------------------------------------------------------- daily sales
 
 def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders and their lines as one event stream keyed by order id, each event with a unique key."""
+    """Orders and their lines as one event stream keyed by order id, each event with a unique key.
+
+    ``arrived`` is the time of the micro-batch, one and the same for all its events, also when it is replayed.
+    """
     o = orders.select("order_id", F.concat(F.lit("order:"), F.col("order_id").cast("string")).alias("event_key"),
-                      F.lit(True).alias("is_header"), "order_date", "status",
-                      F.lit(None).cast("decimal(30,2)").alias("subtotal"))
+                      "order_date", "status", F.lit(None).cast("decimal(30,2)").alias("subtotal"))
     ln = lines.select("order_id", F.concat(F.lit("line:"), F.col("order_item_id").cast("string")).alias("event_key"),
-                      F.lit(False).alias("is_header"), F.lit(None).cast("timestamp").alias("order_date"),
-                      F.lit(None).cast("string").alias("status"),
+                      F.lit(None).cast("timestamp").alias("order_date"), F.lit(None).cast("string").alias("status"),
                       (F.col("quantity") * F.col("unit_price")).cast("decimal(30,2)").alias("subtotal"))
-    return o.unionByName(ln)
+    return o.unionByName(ln).withColumn("arrived", F.current_timestamp())
 
 
-def stream_order_snapshots(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Date, status and line total of every order as they change (update mode).
+def stream_order_changes(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Line total of every order that a micro-batch touches, now and before the batch (update mode).
 
     Orders and lines are one event stream; a streaming de-duplication on the
     event key drops re-sent lines, and a built-in streaming aggregation per
-    order keeps its header and running total.  An order's row is emitted
-    whenever one of its events arrives; rows without a header yet carry a NULL
-    date and are held back by the sink.
+    order keeps its header and what each of its lines came to.  Orders without a
+    header yet carry a NULL date; ``total_before`` is NULL where there was none.
     """
     events = order_events(orders, lines).dropDuplicates(["event_key"])
-    return events.groupBy("order_id").agg(
+    state = events.groupBy("order_id").agg(
         F.max("order_date").alias("order_date"), F.max("status").alias("status"),
-        F.coalesce(F.sum("subtotal"), F.lit(0).cast("decimal(30,2)")).alias("total_amount"),
-        F.max("is_header").alias("known"))
-
-
-def _daily_rows(snapshots: DataFrame, tax_rate: str = ORDER_TAX_RATE) -> DataFrame:
-    total = money(F.col("total_amount"))
-    tax = money(total * rate(tax_rate))
-    priced = (snapshots.filter(F.col("status") == "completed")
-              .select("day", tax.alias("tax_amount"), money(total + tax).alias("final_amount")))
-    sales = F.coalesce(F.sum("final_amount"), zero())
-    return priced.groupBy("day").agg(
-        F.count(F.lit(1)).alias("total_orders"), money(sales).alias("total_sales"),
-        money(F.coalesce(F.sum("tax_amount"), zero())).alias("total_tax"),
-        ratio_cents(sales, F.count(F.lit(1))).alias("average_order_value"))
-
-
-def daily_sales_writer(out_root: str) -> Callable[[DataFrame, int], None]:
-    """Merge a batch of order snapshots into per-day order tables and rewrite only those days' totals.
-
-    Orders are stored partitioned by UTC day; a batch rewrites the partitions
-    of the days it touches (current rows of other orders kept, its own orders
-    replaced), then recomputes the daily figures of exactly those days.  Both
-    rewrites are partition overwrites, so replaying a batch gives the same
-    tables.
-    """
-    orders_path, daily_path = os.path.join(out_root, "orders_by_day"), os.path.join(out_root, "daily")
+        F.max(F.when(F.col("order_date").isNotNull(), F.col("arrived"))).alias("header_at"),
+        F.collect_list(F.when(F.col("subtotal").isNotNull(), F.struct("arrived", "subtotal"))).alias("parts"))
+    total = lambda parts: F.aggregate(parts, F.lit(0).cast("decimal(30,2)"),
+                                      lambda total, part: (total + part["subtotal"]).cast("decimal(30,2)"))
+    earlier = F.filter("parts", lambda part: part["arrived"] != F.current_timestamp())
+    return state.select("order_id", "order_date", "status", total(F.col("parts")).alias("total_amount"),
+                        F.when(F.col("header_at") != F.current_timestamp(), total(earlier)).alias("total_before"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The batch is written once and read back, so the stateful plan runs once.
-        batch_path = os.path.join(out_root, "_changes", f"batch_id={batch_id}")
-        batch.withColumn("_seq", F.monotonically_increasing_id()).write.mode("overwrite").parquet(batch_path)
-        changed = (latest_by(spark.read.parquet(batch_path), ["order_id"], ["_seq"]).drop("_seq")
-                   .filter(F.col("known")).drop("known")
-                   .withColumn("day", utc_date("order_date")))
-        # The days one micro-batch touches: a short list.
-        days = [r.day for r in changed.select("day").distinct().collect()]
-        if not days:
-            return
-        merged = changed
-        existing = read_existing(spark, orders_path)
-        if existing is not None:
-            old = existing.filter(F.col("day").isin(days))
-            merged = old.join(changed.select("order_id"), "order_id", "left_anti").unionByName(changed)
-        staged = os.path.join(out_root, "_staged", f"batch_id={batch_id}")
-        merged.write.mode("overwrite").parquet(staged)
-        merged = spark.read.parquet(staged)
-        (merged.repartitionByRange("day", "order_id").write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic")
-               .partitionBy("day").parquet(orders_path))
-        (_daily_rows(merged).repartitionByRange("day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(daily_path))
-    return write
+
+def daily_changes(orders: DataFrame, tax_rate: str = ORDER_TAX_RATE) -> DataFrame:
+    """What changed orders add to each day's figures: orders, sales and tax, which may be negative."""
+    def priced(column: str) -> list:
+        total = money(F.col(column))
+        tax = money(total * rate(tax_rate))
+        return [F.when(total.isNotNull(), 1).otherwise(0), F.coalesce(total + tax, zero()), F.coalesce(tax, zero())]
+
+    new_old = zip(("orders", "sales", "tax"), priced("total_amount"), priced("total_before"))
+    return (orders.filter((F.col("status") == "completed") & F.col("order_date").isNotNull())
+            .groupBy(utc_date("order_date").alias("sale_date"))
+            .agg(*[F.sum(new - old).cast("long" if name == "orders" else "decimal(30,2)").alias(name) for name, new, old in new_old]))
 
 
 def run_daily_sales(spark: SparkSession, orders_source: str, lines_source: str, out_root: str,
                     files_per_batch: int = 1, once: bool = True) -> StreamingQuery:
+    """Start the daily-sales stream; a micro-batch adds one small row per day it touches to ``out_root/changes``."""
     orders = table_stream(spark, orders_source, "pos_orders", files_per_batch)
     lines = table_stream(spark, lines_source, "order_lines", files_per_batch)
-    return _run(stream_order_snapshots(orders, lines), daily_sales_writer(out_root),
+    write = batch_log_writer(os.path.join(out_root, "changes"))
+    return _run(stream_order_changes(orders, lines), lambda batch, batch_id: write(daily_changes(batch), batch_id),
                 os.path.join(out_root, "_checkpoint"), "update", once)
 
 
 def daily_sales_table(spark: SparkSession, out_root: str) -> DataFrame:
-    daily = spark.read.parquet(os.path.join(out_root, "daily"))
-    return daily.select(F.col("day").cast("date").alias("sale_date"), "total_orders", "total_sales",
-                        "total_tax", "average_order_value")
+    """Figures of every day: the sum of all changes so far."""
+    sales = F.sum("sales")
+    return (read_log(spark, os.path.join(out_root, "changes")).groupBy("sale_date")
+            .agg(F.sum("orders").alias("total_orders"), money(sales).alias("total_sales"), money(F.sum("tax")).alias("total_tax"),
+                 ratio_cents(sales, F.sum("orders")).alias("average_order_value"))
+            .filter("total_orders > 0"))
 
 
 def repair_days(spark: SparkSession, orders: DataFrame, lines: DataFrame, out_root: str) -> None:
-    """Recompute the daily figures of the days present in ``orders`` from the batch tables."""
+    """Bring the days present in ``orders`` in line with the batch tables, by adding what they lack.
+
+    Repeating a repair adds nothing.
+    """
     from opsledger.plans.retail import daily_sales_summary
-    fixed = daily_sales_summary(orders, lines).withColumnRenamed("sale_date", "day")
-    (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
-     .parquet(os.path.join(out_root, "daily")))
+    names = {"orders": "total_orders", "sales": "total_sales", "tax": "total_tax"}
+    right = daily_sales_summary(orders, lines).select("sale_date", *[F.col(c).alias(n) for n, c in names.items()])
+    current = daily_sales_table(spark, out_root).select("sale_date", *[F.col(c).alias(f"{n}_now") for n, c in names.items()])
+    lacking = [(F.col(n) - F.coalesce(f"{n}_now", F.lit(0))).cast("long" if n == "orders" else "decimal(30,2)").alias(n) for n in names]
+    (right.join(current, "sale_date", "left").select("sale_date", *lacking).filter("orders != 0 or sales != 0 or tax != 0")
+     .write.mode("append").parquet(os.path.join(out_root, "changes", "batch_id=-1")))
 
 
 # ---------------------------------------------------------------- jobs

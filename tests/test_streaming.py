@@ -165,3 +165,31 @@ def test_payment_that_lost_its_bill_is_withdrawn(spark, tmp_path):
         payments.select(*columns).coalesce(1).write.mode("append").parquet(src)
         jobs.run_payments(spark, src, bills, out).awaitTermination()
     assert [r.paid for r in jobs.bill_status_from_decisions(spark, out, bills).collect()] == [Decimal("10.00")]
+
+
+def test_late_line_writes_one_small_row_and_repairs_add_up(spark, tmp_path):
+    """Made-up orders: a line of an old day arrives in a second run; then the batch tables know of one more order."""
+    day = dt.datetime(2025, 5, 1, 12, tzinfo=dt.timezone.utc)
+    osrc, lsrc, out = (str(tmp_path / name) for name in ("o", "l", "out"))
+
+    def table(name, rows):
+        made = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in {
+            "pos_orders": {"order_id": "long", "order_date": "timestamp", "status": "string"},
+            "order_lines": {"order_item_id": "long", "order_id": "long", "quantity": "int", "unit_price": "decimal(18,2)"}}[name].items()))
+        return made.select(*[F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
+
+    orders = [(i, day + dt.timedelta(i % 5), "completed") for i in range(20)]
+    lines = [(i, i, 1, Decimal("1.10")) for i in range(20)]
+    for late in ([], [(50, 3, 2, Decimal("5.03"))]):
+        if not late:
+            table("pos_orders", orders).coalesce(1).write.mode("append").parquet(osrc)
+        table("order_lines", late or lines).coalesce(1).write.mode("append").parquet(lsrc)
+        jobs.run_daily_sales(spark, osrc, lsrc, out).awaitTermination()
+    log = spark.read.parquet(os.path.join(out, "changes"))
+    last = log.filter(F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]).collect()
+    assert [(r.sale_date, r.orders, r.sales, r.tax) for r in last] == [
+        ((day + dt.timedelta(3)).date(), 0, Decimal("10.86"), Decimal("0.80"))]
+    more = table("pos_orders", orders + [(90, day, "completed")]), table("order_lines", lines + late + [(90, 90, 1, Decimal(7))])
+    for _ in range(2):
+        jobs.repair_days(spark, *more, out)
+        assert rows_of_spark(jobs.daily_sales_table(spark, out)) == rows_of_spark(retail.daily_sales_summary(*more))
