@@ -67,6 +67,40 @@ def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
     return max([1, *claim.values(), *inner.values()])
 
 
+def byte_symbols() -> dict[str, int]:
+    """The character that stands for each byte in the tokenizer's file.
+
+    The format writes a visible Latin-1 byte as itself and the others, in order, from U+0100 on.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)) - set(visible))
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+
+
+class TokenTexts:
+    """Decoder for one tokenizer file: one flat array with the bytes of all tokens, and where each starts."""
+
+    def __init__(self, definition: str):
+        parsed, byte_of = json.loads(definition), byte_symbols()
+        tokens = {i: bytes(byte_of[c] for c in token) for token, i in parsed["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"].encode() for token in parsed.get("added_tokens") or ()}
+        ordered = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.token_bytes = np.frombuffer(b"".join(ordered), np.uint8)
+        self.token_sizes = np.array([len(t) for t in ordered], np.int64)
+        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
+
+    def decode(self, blocks: Iterator[bytes]) -> Iterator[str]:
+        """Text of a stream of token ids, block by block."""
+        decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
+        for block in blocks:
+            ids = np.frombuffer(block, "<u4")
+            sizes = self.token_sizes[ids]
+            ends = np.cumsum(sizes)
+            at = np.repeat(self.token_starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+            yield decoder.decode(self.token_bytes[at].tobytes())
+        yield decoder.decode(b"", final=True)
+
+
 class TokenStream:
     """Encoder and decoder for one tokenizer file (byte-level BPE in the ``tokenizers`` JSON format)."""
 
@@ -85,22 +119,9 @@ class TokenStream:
         self.special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
         self.special_text = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
-        self._prepare_decoding(model["vocab"])
-
-    def _prepare_decoding(self, vocabulary: dict[str, int]) -> None:
-        """One flat array with the bytes of all tokens, and where each starts."""
-        # The format writes a visible Latin-1 byte as itself and the others, in order, from U+0100 on.
-        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        hidden = sorted(set(range(256)) - set(visible))
-        byte_of = {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-        tokens = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
-        tokens |= {i: text.encode() for text, i in self.special.items()}
-        self.symbol_of = {b: c for c, b in byte_of.items()}
-        ordered = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-        self.packed = [i.to_bytes(4, "little") for i in range(len(ordered))]
-        self.token_bytes = np.frombuffer(b"".join(ordered), np.uint8)
-        self.token_sizes = np.array([len(t) for t in ordered], np.int64)
-        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
+        self.symbol_of = {b: c for c, b in byte_symbols().items()}
+        self.packed = [i.to_bytes(4, "little") for i in range(1 + max(*model["vocab"].values(), *self.special.values(), 0))]
+        self.decode = TokenTexts(definition).decode
 
     def _transduce(self, symbols: str) -> bytes:
         """Token ids of one pretoken, emitted as soon as the lookahead settles them."""
@@ -146,17 +167,6 @@ class TokenStream:
                 self.known = {}
             start = end
 
-    def decode(self, blocks: Iterator[bytes]) -> Iterator[str]:
-        """Text of a stream of token ids, block by block."""
-        decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
-        for block in blocks:
-            ids = np.frombuffer(block, "<u4")
-            sizes = self.token_sizes[ids]
-            ends = np.cumsum(sizes)
-            at = np.repeat(self.token_starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-            yield decoder.decode(self.token_bytes[at].tobytes())
-        yield decoder.decode(b"", final=True)
-
 
 @functools.lru_cache(maxsize=2)
 def token_stream(definition: str) -> TokenStream:
@@ -208,12 +218,11 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
 
 def decode_documents(tokens: DataFrame, tokenizer_path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """``tokens`` with the text that the token ids of every row stand for; null ids give empty text."""
-    definition = read_definition(tokenizer_path)
+    texts_of = TokenTexts(read_definition(tokenizer_path))      # small, and all that a decoding worker needs
     rows = tokens.select(*[F.col(f"`{c}`") for c in tokens.columns if c not in (ids_col, text_col)],
                          F.col(ids_col).cast("array<int>"))
 
     def decode(batches):
-        stream = token_stream(definition)
         for batch in batches:
             ids = batch.column(batch.num_columns - 1)
             flat, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
@@ -221,7 +230,7 @@ def decode_documents(tokens: DataFrame, tokenizer_path: str, ids_col: str = "ids
             for i in range(len(batch)):
                 row = flat[ends[i]:ends[i + 1]]
                 blocks = (row[at:at + BLOCK].astype("<u4").tobytes() for at in range(0, len(row), BLOCK))
-                texts.append("".join(stream.decode(blocks)))
+                texts.append("".join(texts_of.decode(blocks)))
                 held += row.nbytes + len(texts[-1])
                 if held > ROWS_BYTES or i + 1 == len(batch):
                     part = batch.slice(i + 1 - len(texts), len(texts))
