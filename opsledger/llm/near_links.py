@@ -13,7 +13,7 @@ distance no members can be linked, and for the rest the members are compared.
 Where it only matters which items are connected (``connect``), links with the
 leaders are united first, and items that are connected by then are not compared
 any more.  What a large key leaves is not paired up row by row: its items are
-packed into blocks, sorted by what they are connected to, and a task compares
+packed into blocks by what they are connected to, and a task compares
 two whole blocks and hands on one link for each two groups that it joins.
 
 Similarity must stem from a metric (Jaccard distance, angle).  Joins are keyed
@@ -127,26 +127,23 @@ def find_links(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame],
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """``(block, crowds, label_from, label_to, labels, nodes, items)``: neighbours in crowd and label, packed together."""
-    schema = "crowds array<long>, label_from long, label_to long, labels array<long>, nodes array<long>, items array<binary>"
+    """``(block, crowd, label_from, label_to, labels, nodes, items)``: nodes of a crowd, packed together by label.
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start = 0
-            while start < batch.num_rows:
-                part = batch.slice(start, BLOCK)
-                ends = np.cumsum([len(x.as_buffer()) for x in part.column(3)])
-                part = part.slice(0, max(1, int(np.searchsorted(ends, BLOCK_BYTES, "right"))))     # fewer if they are large
-                start += part.num_rows
-                crowd, label, node, item = (c.to_pylist() for c in part.columns)
-                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in (
-                    (sorted(set(crowd)), pa.list_(pa.int64())), (min(label), pa.int64()), (max(label), pa.int64()),
-                    (label, pa.list_(pa.int64())), (node, pa.list_(pa.int64())), (item, pa.list_(pa.binary())))],
-                    names=["crowds", "label_from", "label_to", "labels", "nodes", "items"])
-
-    return (members.select("crowd", "label", "node", "item").repartitionByRange("crowd", "label", "node")
-            .sortWithinPartitions("crowd", "label", "node").mapInArrow(pack, schema)
-            .withColumn("block", F.monotonically_increasing_id()))
+    Blocks hold about ``BLOCK`` nodes or ``BLOCK_BYTES`` of items, however many partitions there are; a label that
+    fills several blocks has them to itself.
+    """
+    parts = lambda count, size: F.ceil(F.greatest(F.col(count) / BLOCK, F.col(size) / BLOCK_BYTES))
+    labels = members.groupBy("crowd", "label").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("item")).alias("bytes"))
+    crowds = labels.groupBy("crowd").agg(F.sum("n").alias("crowd_n"), F.sum("bytes").alias("crowd_bytes"))
+    own, common = parts("n", "bytes"), parts("crowd_n", "crowd_bytes")
+    slots = labels.join(crowds, "crowd").select("crowd", "label", F.when(own > 1, own).alias("own"), common.alias("common"))
+    slot = F.when(F.col("own").isNotNull(), F.struct("label", F.pmod(F.xxhash64("node"), "own").alias("part"))).otherwise(
+        F.struct(F.lit(None).cast("long").alias("label"), F.pmod(F.xxhash64("label"), "common").alias("part")))
+    return (members.join(slots, ["crowd", "label"]).groupBy("crowd", slot.alias("slot"))
+            .agg(F.min("label").alias("label_from"), F.max("label").alias("label_to"),
+                 F.collect_list(F.struct("label", "node", "item")).alias("m"))
+            .select(F.monotonically_increasing_id().alias("block"), "crowd", "label_from", "label_to",
+                    F.col("m.label").alias("labels"), F.col("m.node").alias("nodes"), F.col("m.item").alias("items")))
 
 
 def connect(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame], similarity: Callable, compare: Callable,
@@ -172,11 +169,11 @@ def connect(postings: DataFrame, items_of: Callable[[DataFrame], DataFrame], sim
     many = meeting.filter(F.col("size") > CROWD).select(F.col("node").alias("a"), F.col("first").alias("b"))
     crowds = unite(many).select("node", F.col("label").alias("crowd"))
     blocks = _blocks(crowds.join(labels, "node").join(items, "node")).checkpoint()
-    names = blocks.select("block", "label_from", "label_to", F.explode("crowds").alias("crowd"))
+    names = blocks.select("block", "label_from", "label_to", "crowd")
     left, right = (names.toDF(f"block_{s}", f"from_{s}", f"to_{s}", "crowd") for s in "ab")
     # Two blocks of one and the same label have nothing to add.
     meets = (F.col("block_a") <= F.col("block_b")) & ((F.least("from_a", "from_b") != F.greatest("to_a", "to_b")))
-    block_pairs = left.join(right, "crowd").filter(meets).select("block_a", "block_b").distinct()
+    block_pairs = left.join(right, "crowd").filter(meets).select("block_a", "block_b")
     for side in "ab":
         block_pairs = block_pairs.join(blocks.select(*[F.col(c).alias(f"{c}_{side}") for c in ("block", "labels", "nodes", "items")]),
                                        f"block_{side}")
