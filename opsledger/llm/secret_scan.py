@@ -3,9 +3,10 @@
 Three kinds of span are secrets by their own look: an assignment to a password
 or token, an access key id and a long hexadecimal string.  Three more are weak:
 a bare 40-character key, a user name and an endpoint are everyday text unless
-their complement is near.  A credential has an identifier, a secret and an
-endpoint, so a weak span is reported when a part of another role lies in the
-same scope, i.e. within ``SCOPE`` characters.  That test is an interval join:
+their complement is near.  A credential is a secret with the identifier or the
+endpoint it belongs to, so a weak identifier or endpoint is reported when a
+secret lies in the same scope, i.e. within ``SCOPE`` characters, and a weak
+secret when one of the other two does.  That test is an interval join:
 spans are placed in cells as wide as a scope and a weak span looks into its own
 and the neighbouring cells, as a semi-join that never lists pairs.
 
@@ -13,7 +14,8 @@ Spark has no function for the positions of all matches; they follow from the
 lengths of the matches and of the pieces between them, summed per document.
 
 Defined cases: a null text is empty and has no spans; repeated rows get the
-same result each; positions are code points, ends exclusive.
+same result each; an empty table gives an empty result; positions are code
+points, ends exclusive.  Patterns take linear time on texts of any length.
 """
 
 from __future__ import annotations
@@ -48,7 +50,7 @@ KINDS = [
     Kind("key", "secret", True, r"(?<![A-Za-z0-9+/])(?![0-9a-f]{40})[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])"),
     Kind("user", "identifier", True, r"""((?i)username|user|login|account)["']?\x20*[:=]\x20*["']?[\w.@-]+"""),
     Kind("endpoint", "endpoint", True,
-         r"""[a-z][a-z0-9+]*://[^\x20\x09-\x0D"'<>]+|(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d.])"""),
+         r"""(?<![a-z0-9+])[a-z][a-z0-9+]*+://[^\x20\x09-\x0D"'<>]+|(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d.])"""),
 ]
 
 
@@ -86,7 +88,7 @@ def all_spans(rows: DataFrame) -> DataFrame:
 
 
 def link_parts(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """``spans`` without the weak ones that have no part of another role within ``scope`` characters."""
+    """``spans`` without the weak ones that have no complement within ``scope`` characters."""
     role = F.element_at(F.array(*[F.lit(k.role) for k in KINDS]), F.col("kind") + 1)
     weak = F.col("kind").isin([i for i, k in enumerate(KINDS) if k.weak])
     cell = lambda c: F.floor(F.col(c) / scope)
@@ -95,7 +97,8 @@ def link_parts(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
                          role.alias("part_role"), F.explode(F.sequence(cell("start"), cell("end"))).alias("cell"))
     looking = spans.filter(weak).withColumn("role", role).withColumn(
         "cell", F.explode(F.sequence(cell("start") - 1, cell("end") + 1)))
-    near = ((F.col("role") != F.col("part_role")) & (F.col("part_start") <= F.col("end") + scope)
+    complement = (F.col("role") == "secret") != (F.col("part_role") == "secret")
+    near = (complement & (F.col("part_start") <= F.col("end") + scope)
             & (F.col("start") <= F.col("part_end") + scope))
     linked = (looking.alias("w").join(parts.alias("p"), (F.col("w.doc_key") == F.col("p.doc_key"))
                                       & (F.col("w.cell") == F.col("p.cell")) & near, "left_semi")

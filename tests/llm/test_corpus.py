@@ -164,6 +164,34 @@ def test_secrets(spark):
     assert found == {1: [("assign", 27, 46), ("access", 48, 68)], 2: [], 3: [], 4: [("user", 0, 8), ("assign", 9, 26)]}
 
 
+def test_secrets_like_a_plain_search(spark):
+    # Made-up credentials and what resembles them.
+    pieces = ["password: ", "Token=", "api_key = '", "user=ann ", "login: bob, ", "https://host.example/x ", "1ab://c ",
+              "10.0.0.1 ", "AKIA" + "Z9" * 6, "AKIA12 ", "0a" * 16, "0a" * 15 + " ", "Qw/+" * 10 + " ", "é ", "\n", "' ",
+              "abcdefgh ", "abc ", "plain words " * 12, "😀"]
+    rng = random.Random(6)
+    texts = ["".join(rng.choice(pieces) for _ in range(40)) for _ in range(60)]
+
+    def search(text):
+        found = []
+        for number, kind in enumerate(secret_scan.KINDS):
+            pattern = re.sub(r"\(\(\?i\)([^)]*)\)", r"((?i:\1))", kind.pattern)
+            found += [(m.start(), number, m.end()) for m in re.finditer(pattern, text) if len(m[kind.group]) >= kind.least]
+        role = lambda span: secret_scan.KINDS[span[1]].role == "secret"
+        return sorted(a for a in found if not secret_scan.KINDS[a[1]].weak or any(
+            role(a) != role(b) and b[0] <= a[2] + 200 and a[0] <= b[2] + 200 for b in found))
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.scan_secrets(table).collect()}
+    assert found == {i: search(t) for i, t in enumerate(texts)}
+
+
+def test_everyday_text_and_long_runs_have_no_secrets(spark):
+    table = spark.createDataFrame([(1, "login: ann, see https://example.com/help"), (2, "xyz" * 400_000)],
+                                  "doc_id long, text string")
+    assert [r.spans for r in secret_scan.scan_secrets(table).collect()] == [[], []]
+
+
 def test_pages(spark):
     page = lambda i: (f"<html><body><div class=nav>menu {i}</div><div><p>Welcome to us</p><div><p>Story {i} a&amp;b<br>c"
                       f"<p>More\n of <b>{i}</b></div></div><script>x</script></body></html>")
