@@ -11,20 +11,26 @@ Elements align by tag.  Their class words count only where they recur, so names
 made for a single page neither part nor multiply elements.
 
 Markup that states its own role is believed unless the wrapper contradicts it:
-navigation, asides, forms, adverts, notices and comments are left out, but not
-where such an element holds most of the host's varying text.
+navigation, asides, forms, adverts and notices are left out, but not where such
+an element holds most of the host's varying text.  Reader comments always go,
+however long they are.  Headings inside an article always stay, also those that
+recur ("Background").
 
-Wrappers merge in any order, so each task sends one small wrapper per host and
-no task sees all pages of a host.
+Wrappers merge in any order, so each task sends one small wrapper per host, these
+merge in two levels, and no task sees all pages of a host.
 
 Defined cases: null or empty html gives empty text and says nothing about the
 host; a page without the host's slot is judged by itself and keeps all text that
 is neither boilerplate nor template; pages without a host share one
-wrapper; unclosed elements end with their parent.
+wrapper; unclosed elements end with their parent; text nested deeper than
+``DEEPEST`` elements keeps its place and role but joins the element at that depth;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import collections
+import functools
 import hashlib
 import json
 import operator
@@ -34,6 +40,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +53,10 @@ BOILERPLATE_WORDS = re.compile(
     r"(?<![a-z])(ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|"
     r"disqus|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|"
     r"share|sharing|sidebar|social|sponsored|subscribe|widget)(?![a-z])", re.I)
+# A class or id that names a list of reader comments or one of them; "has-comments" and the like do not.
+COMMENT_NAMES = re.compile(
+    r"(?<!\S)((reader|user|post|article)[-_]?)?(comments?|commentlist|disqus|replies)"
+    r"([-_](area|block|body|box|container|content|list|section|text|thread|wrapper|\d+))*(?!\S)", re.I)
 # Inline elements: part of the text around them.
 INLINE_TAGS = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font",
                "i", "ins", "kbd", "label", "mark", "q", "ruby", "rt", "rp", "s", "samp", "small", "span", "strike",
@@ -53,10 +64,13 @@ INLINE_TAGS = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code",
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track"}
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "figcaption", "caption"}
 CONTENT_TAGS = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+DEEPEST = 100              # levels of elements that are told apart; real pages have some tens
 SLOT_SHARE = 0.9           # of a container's varying text that an inner container must hold to replace it
 TEMPLATE_SHARE = 0.8       # of a host's pages that must have a text for it to be template
 TEMPLATE_PAGES = 5         # pages of different text that must share a text inside an article for it to be template
-RECURRING = 16             # texts and words are counted to within this fraction of the pages
+RECURRING = 16             # texts are counted to within a 16th of the pages, so template starts at 74 to 80% of them
+PARTS_AT_ONCE = 256        # tasks whose wrappers merge first
 HOSTS_AT_ONCE = 2_000      # wrappers a task holds before it sends them on
 WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 DIGITS = re.compile(r"\d+")
@@ -103,24 +117,46 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("page")
         self.open = [self.root]
+        self.tags = collections.Counter()  # of the open elements
+        self.deep: tuple[Element, Element] | None = None  # an element below the deepest level and what holds its text
+
+    def _close(self, first: int) -> None:
+        self.tags.subtract(element.tag for element in self.open[first:])
+        del self.open[first:]
+
+    def _text(self, data: str) -> None:
+        here = self.open[-1]
+        if len(self.open) > DEEPEST:
+            if self.deep is None or self.deep[0] is not here or self.open[DEEPEST - 1].parts[-1] is not self.deep[1]:
+                self.deep = here, Element(here.tag, here.words, here.role)
+                self.open[DEEPEST - 1].parts.append(self.deep[1])
+            here = self.deep[1]
+        here.parts.append(data)
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
-            self.open[-1].parts.append(" ")
+            self._text(" ")
         elif tag == "body" and len(self.open) > 1 and self.open[1].tag == "head":
-            del self.open[1:]
+            self._close(1)
         if tag in VOID_TAGS or tag in ("html", "body"):  # every page has these two, written or not
             return
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        role = (CONTENT if tag in CONTENT_TAGS else TEXTLESS if tag in TEXTLESS_TAGS else
-                MARKED if tag in BOILERPLATE_TAGS or marks and BOILERPLATE_WORDS.search(marks) else CONTENT)
+        own_header = tag == "header" and self.tags["article"] > 0  # holds the article's headline
+        role = (TEXTLESS if tag in TEXTLESS_TAGS or tag != "main" and marks and COMMENT_NAMES.search(marks) else
+                CONTENT if tag in CONTENT_TAGS else
+                MARKED if tag in BOILERPLATE_TAGS and not own_header
+                or marks and not own_header and BOILERPLATE_WORDS.search(marks) else CONTENT)
         if tag in INLINE_TAGS and role == CONTENT:
             return
         if tag not in INLINE_TAGS and self.open[-1].tag == "p" or tag == self.open[-1].tag == "li":
-            self.open.pop()
+            self._close(-1)
         element = Element(tag, frozenset(DIGITS.sub("0", marks).split() or [""]), role)
-        self.open[-1].parts.append(element)
+        if len(self.open) < DEEPEST:
+            self.open[-1].parts.append(element)
+        elif len(self.open) > DEEPEST:  # no element of the tree holds it, so it takes over the role around it
+            element.role = max(role, self.open[-1].role)
         self.open.append(element)
+        self.tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -128,13 +164,11 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                return
+        if self.tags[tag] > 0:
+            self._close(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag))
 
     def handle_data(self, data):
-        self.open[-1].parts.append(data)
+        self._text(data)
 
 
 def parse_page(html: str) -> Element:
@@ -301,7 +335,8 @@ def content_slot(wrapper: Wrapper) -> dict:
 
     def walk(x: Wrapper, different: int) -> None:
         different = TEMPLATE_PAGES if x["tag"] in CONTENT_TAGS else different
-        template.update(_template(x, pages, different))
+        if different != TEMPLATE_PAGES or x["tag"] not in HEADINGS:
+            template.update(_template(x, pages, different))
         for y in x["inner"]:
             if not boilerplate(y):
                 if y["role"] == MARKED:
@@ -341,6 +376,7 @@ def host_of(url: Column) -> Column:
 def induce_slots(pages: DataFrame) -> DataFrame:
     """``(host, slot)`` from ``host, html``: the content slot of every host, as JSON."""
     def wrap(batches):
+        part = TaskContext.get().partitionId() // PARTS_AT_ONCE
         held: dict[str, Wrapper] = {}
         for batch in batches:
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -349,25 +385,24 @@ def induce_slots(pages: DataFrame) -> DataFrame:
                     continue
                 held[host] = merge_wrappers(held[host], one) if host in held else one
                 if len(held) >= HOSTS_AT_ONCE:
-                    yield _wrappers(held)
+                    yield _wrappers(held, part)
                     held = {}
         if held:
-            yield _wrappers(held)
+            yield _wrappers(held, part)
 
-    def merge(wrappers: pd.DataFrame) -> pd.DataFrame:
-        merged = None
-        for text in wrappers["wrapper"]:
-            merged = json.loads(text) if merged is None else merge_wrappers(merged, json.loads(text))
-        return pd.DataFrame({"host": [wrappers["host"].iloc[0]], "slot": [json.dumps(content_slot(merged))]})
+    def merge(wrappers: pd.DataFrame, result: str, of: Callable[[Wrapper], dict]) -> pd.DataFrame:
+        merged = functools.reduce(merge_wrappers, map(json.loads, wrappers["wrapper"]))
+        return pd.DataFrame({"host": [wrappers["host"].iloc[0]], result: [json.dumps(of(merged))]})
 
-    return (pages.select("host", "html").mapInArrow(wrap, "host string, wrapper string")
-            .groupBy("host").applyInPandas(merge, "host string, slot string"))
+    return (pages.select("host", "html").mapInArrow(wrap, "host string, wrapper string, part int")
+            .groupBy("host", "part").applyInPandas(lambda w: merge(w, "wrapper", lambda x: x), "host string, wrapper string")
+            .groupBy("host").applyInPandas(lambda w: merge(w, "slot", content_slot), "host string, slot string"))
 
 
-def _wrappers(held: dict[str, Wrapper]) -> pa.RecordBatch:
+def _wrappers(held: dict[str, Wrapper], part: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()),
-                                       pa.array([json.dumps(w) for w in held.values()], pa.string())],
-                                      names=["host", "wrapper"])
+                                       pa.array([json.dumps(w) for w in held.values()], pa.string()),
+                                       pa.array([part] * len(held), pa.int32())], names=["host", "wrapper", "part"])
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -238,6 +238,29 @@ def test_template_inside_articles():
     assert _main_texts([page.replace("{}", "a")] * 9)[0] == ["Read our paper Story a It ends a"] * 9
 
 
+def test_reader_comments_go_and_headings_stay():
+    comments = "<div class='comment-list'><article class=comment><p>{} I think so too, and at length</p></article></div>"
+    page = ("<article><header><h1>Title {}</h1></header><h2>Background</h2><p>Story {}</p>" + comments * 5 + "</article>"
+            "<section id=comments><p>{} likes it</p></section>")
+    assert _main_texts([page.replace("{}", w) for w in "abcdefgh"])[0] == [f"Title {w} Background Story {w}" for w in "abcdefgh"]
+
+
+@pytest.mark.parametrize("depth", [90, 99, 100, 101, 150, 100_000])
+def test_deeply_nested_pages(depth):
+    inner = "<p>First {}</p>one<div class=ad><p>Buy<b> it</b></p></div><script>x</script>two {}<div>three</div>"
+    pages = ["<div>" * depth + inner.replace("{}", w) + "</div>" * (depth // 2) + f"<p>Last {w}</p>" for w in "abcdefgh"]
+    texts, slot = _main_texts(pages[:1 if depth > 1000 else 8])
+    assert "template" in slot
+    assert texts[0] == ("First a one two a three Last a" if depth > 1000 else "First a two a Last a")
+
+
+def test_unclosed_elements_on_one_page_in_a_table(spark):
+    table = spark.createDataFrame([(1, "http://a.example/", "<div><span class=x>" * 20_000 + "a"), (2, "http://a.example/", "<p>b")],
+                                  "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_main_text(table).collect()}
+    assert found == {1: "a", 2: "b"}
+
+
 def test_template_on_most_pages():
     notice = "All rights are reserved by us. " * 20
     pages = [f"<div><p>{notice}</p><div>Story {w}</div></div>" for w in "abcdefghi"]
