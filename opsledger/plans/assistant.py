@@ -171,6 +171,10 @@ def run_command_log(spark: SparkSession, log_path: str, out_root: str) -> dict[s
 RULE = "─" * 70
 ASSISTANT_NAME = "Assistant"
 CONVERSATIONS_PER_FILE = 10_000
+_HEADER = "Conversation with "
+_TURN = r"\[(\d{1,2}:\d{2} [AP]M)\] ([^:\n]+): ?"
+# A line of a message that reads like a header, turn or rule, or like one that is already escaped.
+_LOOKS_LIKE_MARKUP = rf"\\*(?:{_HEADER}|\[\d{{1,2}}:\d{{2}} [AP]M\] [^:\n]+:|{RULE}(?:\n|\z))"
 
 
 def render_transcripts(turns: DataFrame, assistant_name: str = ASSISTANT_NAME) -> DataFrame:
@@ -178,15 +182,17 @@ def render_transcripts(turns: DataFrame, assistant_name: str = ASSISTANT_NAME) -
 
     ``turns`` has conv_id, turn, role ('user' or another speaker), text and ts.
     The header names the assistant, the conversation and the first turn's
-    time, then a line of ``=``.
+    time, then a line of ``=``.  Message lines that look like a header, turn or
+    rule get a backslash in front, so that reading gives the message back.
     """
+    text = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), rf"(?<=\n)(?={_LOOKS_LIKE_MARKUP})", r"\\")
     speaker = F.when(F.col("role") == "user", F.lit("You")).otherwise(F.lit(assistant_name))
     line = F.concat(F.lit("["), F.date_format(utc_wall(F.col("ts")), "hh:mm a"), F.lit("] "), speaker,
-                    F.lit(": "), F.coalesce(F.col("text"), F.lit("")))
+                    F.lit(": "), text)
     grouped = turns.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("turn", line.alias("line")))).alias("_lines"),
         F.min("ts").alias("_start"))
-    header = F.concat(F.lit(f"Conversation with {assistant_name}\nSession: "), F.col("conv_id").cast("string"),
+    header = F.concat(F.lit(f"{_HEADER}{assistant_name}\nSession: "), F.col("conv_id").cast("string"),
                       F.lit("\nExported: "), F.date_format(utc_wall(F.col("_start")), "yyyy-MM-dd HH:mm:ss"),
                       F.lit("\n" + "=" * 50 + "\n\n"))
     body = F.array_join(F.transform("_lines", lambda x: x["line"]), "\n" + RULE + "\n")
@@ -201,59 +207,44 @@ def write_transcripts(rendered: DataFrame, path: str,
     return path
 
 
-_TURN_START = r"^\[(\d{1,2}:\d{2} [AP]M)\] ([^:]+): ?(.*)$"
-_TURNS_TYPE = "array<struct<head:string,body:array<string>>>"
-
-
 def parse_transcripts(spark: SparkSession, path: str) -> DataFrame:
     """Exported chat files to one row per turn: file, conversation, session, turn, role, ts and text.
 
-    A file may hold one or many conversations, each starting with its
+    A file may hold any number of conversations, each starting with its
     ``Conversation with`` header; ``Session:`` (optional) names it and
-    ``Exported:`` dates it.  ``[hh:mm AM] Role: text`` starts a turn, other
-    lines continue it, rule lines separate turns.  A turn earlier in the day
-    than the one before it is taken to be after midnight.  Each conversation is
-    parsed inside its own row with array functions, so nothing is regrouped.
+    ``Exported:`` dates it.  Files are read conversation by conversation, so
+    many tasks share a large one; ``conversation`` increases in file order.
+    ``[hh:mm AM] Role: text`` starts a turn, other lines continue it, rule lines
+    separate turns, and a backslash marks message lines that only look like one
+    of these.  Line ends after a message are not part of it.  A turn earlier in
+    the day than the one before it is taken to be after midnight; without a date
+    a turn has no time.  Turns before the first header of a file are a
+    conversation of their own.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), "value")
-    convs = (files.select("file", F.posexplode(F.split("value", r"(?m)^(?=Conversation with )"))
-                          .alias("conversation", "body"))
-             .filter(F.col("body").rlike("^Conversation with ")))
-    convs = convs.select(
-        "file", "conversation",
-        F.nullif(F.regexp_extract("body", r"(?m)^Session: (.*)$", 1), F.lit("")).alias("session"),
-        F.nullif(F.regexp_extract("body", r"(?m)^Exported: (\d{4}-\d{2}-\d{2})", 1), F.lit("")).alias("_day"),
-        F.filter(F.split("body", "\n"), lambda ln: ln != RULE).alias("_lines"))
-
-    def step(acc, line):
-        last = F.element_at(acc, -1)
-        extended = F.concat(F.slice(acc, 1, F.size(acc) - 1),
-                            F.array(F.struct(last["head"].alias("head"),
-                                             F.array_append(last["body"], line).alias("body"))))
-        opened = F.array_append(acc, F.struct(line.alias("head"), F.array().cast("array<string>").alias("body")))
-        return (F.when(line.rlike(_TURN_START), opened)
-                 .when(F.size(acc) == 0, acc)
-                 .otherwise(extended))
-
-    turns = F.aggregate("_lines", F.array().cast(_TURNS_TYPE), step)
-    clocks = F.transform(turns, lambda t: F.to_timestamp(
-        F.concat(F.col("_day"), F.lit(" "), F.regexp_extract(t["head"], _TURN_START, 1)), "yyyy-MM-dd hh:mm a"))
-    convs = convs.select("file", "conversation", "session", turns.alias("_turns"), clocks.alias("_clock"))
-    # Days rolled over before turn i: the number of earlier turns whose clock went backwards.
-    rolled = F.transform("_clock", lambda c, i: F.size(F.filter(
-        F.sequence(F.lit(1), F.greatest(i, F.lit(1))),
-        lambda k: (i > 0) & (F.get(F.col("_clock"), k) < F.get(F.col("_clock"), k - 1)))))
-    exploded = convs.select("file", "conversation", "session",
-                            F.posexplode(F.arrays_zip(F.col("_turns").alias("t"), F.col("_clock").alias("c"),
-                                                      rolled.alias("r"))).alias("_i", "_z"))
-    head = F.col("_z.t.head")
-    text = F.array_join(F.array_prepend(F.col("_z.t.body"), F.regexp_extract(head, _TURN_START, 3)), "\n")
-    return exploded.select(
-        "file", "conversation", "session", (F.col("_i") + 1).cast("int").alias("turn"),
-        F.regexp_extract(head, _TURN_START, 2).alias("role"),
-        F.timestamp_add("DAY", F.col("_z.r"), F.col("_z.c")).alias("ts"),
-        F.regexp_replace(text, r"\n+$", "").alias("text"))
+    records = spark.read.option("lineSep", "\n" + _HEADER).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("conversation"),
+        F.split("value", rf"(?<![^\n])(?={_TURN})").alias("_parts"))
+    head = F.col("_parts")[0]
+    named = lambda pattern: F.nullif(F.regexp_extract(head, pattern, 1), F.lit(""))
+    # The first part is the header, unless the record starts with a turn.
+    turns = F.filter("_parts", lambda part: part.rlike(rf"\A{_TURN}"))
+    convs = records.select("file", "conversation", named(r"\nSession: ([^\n]*)").alias("session"),
+                           named(r"\nExported: (\d{4}-\d{2}-\d{2})").alias("_day"), turns.alias("_turns"))
+    clocks = F.transform("_turns", lambda t: F.to_timestamp(
+        F.concat(F.col("_day"), F.lit(" "), F.regexp_extract(t, _TURN, 1)), "yyyy-MM-dd hh:mm a"))
+    convs = convs.withColumn("_clocks", clocks)
+    midnight = F.transform("_clocks", lambda c, i: F.coalesce(
+        (c < F.get("_clocks", i - 1)).cast("int"), F.lit(0)))
+    days = F.aggregate(midnight, F.array().cast("array<int>"), lambda days, more: F.array_append(
+        days, F.coalesce(F.try_element_at(days, F.lit(-1)), F.lit(0)) + more))
+    rows = convs.select("file", "conversation", "session", F.posexplode(F.arrays_zip(
+        F.col("_turns").alias("text"), F.col("_clocks").alias("clock"), days.alias("days"))).alias("_i", "_t"))
+    text = F.regexp_replace("_t.text", rf"\A{_TURN}", "")
+    for markup in (rf"(?<=\n){RULE}(?:\n|\z)", r"\n+\z", rf"(?<=\n)\\(?={_LOOKS_LIKE_MARKUP})"):
+        text = F.regexp_replace(text, markup, "")
+    return rows.select("file", "conversation", "session", (F.col("_i") + 1).cast("int").alias("turn"),
+                       F.regexp_extract("_t.text", _TURN, 2).alias("role"),
+                       F.timestamp_add("DAY", F.col("_t.days"), F.col("_t.clock")).alias("ts"), text.alias("text"))
 
 
 def session_turns(utterances: DataFrame) -> DataFrame:

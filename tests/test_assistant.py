@@ -77,3 +77,25 @@ def test_transcripts_roll_over_midnight(spark, tmp_path):
     assert [(r.role, r.text) for r in rows] == [("You", "open gmail"), ("Assistant", "Opening gmail\nsecond line"),
                                                ("You", "time")]
     assert rows[2].ts == dt.datetime(2025, 3, 2, 0, 5) and rows[0].session is None
+
+
+def test_messages_that_look_like_markup(spark, tmp_path):
+    # Made-up chat turns, among them quoted transcripts.
+    quoted = "\n".join(["see:", "Conversation with Ann", "Session: 9", "[10:00 AM] You: hi", assistant.RULE, "\\[1:00 PM] Bo: x",
+                        "\\n", "", "C:\\temp", "\\\\Conversation with", "Conversation with ", " end"])
+    texts = ["Conversation with me", quoted, "[11:00 AM] You: no", assistant.RULE + "\n" + assistant.RULE, None, "a\r\nb\u2028c", " x"]
+    turns = [(conv, i, ["user", "bot"][i % 2], t, dt.datetime(2025, 3, 1, 23, 0) + dt.timedelta(minutes=20 * i))
+             for conv in range(300) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string, ts timestamp").coalesce(1)
+    path = assistant.write_transcripts(assistant.render_transcripts(table).coalesce(1), str(tmp_path / "t"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10007")
+    try:
+        parsed = assistant.parse_transcripts(spark, path)
+        assert parsed.rdd.getNumPartitions() > 10  # one file, many tasks
+        rows = parsed.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    found = sorted((int(r.session), r.turn - 1, r.text, r.ts) for r in rows)
+    assert found == [(conv, i, t or "", ts) for conv, i, _, t, ts in turns]
+    assert len({r.conversation for r in rows}) == 300
