@@ -2,8 +2,10 @@
 
 Rows are combined map-side before the shuffle: a key that holds a large share
 of the rows costs one partial row per task, not one task holding every copy.
-Every column is picked on its own, so columns that are not used later are not
-shuffled; rows that are equal in the order must be copies of each other.
+``latest_by`` picks every column on its own, so columns that are not used later
+are not shuffled; rows that are equal in the order must be copies of each other.
+``earliest_by`` picks whole rows, as its callers store them, and so carries the
+order, which may hold a file's path, only once.
 """
 
 from __future__ import annotations
@@ -31,4 +33,5 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str], versions: str |
 def earliest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Per key, the row that is least in ``order`` (e.g. the first version); a null comes first."""
     rank = F.struct(*order)  # unlike a bare column, never null as a whole
-    return df.groupBy(*keys).agg(*[F.min_by(c, rank).alias(c) for c in df.columns if c not in keys])
+    first = df.groupBy(*keys).agg(F.min_by(F.struct(*[c for c in df.columns if c not in keys]), rank).alias("_first"))
+    return first.select(*keys, "_first.*")
