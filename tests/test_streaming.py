@@ -38,9 +38,9 @@ def test_order_totals_stream_equals_batch_after_restart(spark, root, tmp_path):
     files = _split(spark, path, "order_lines", "order_item_id", 4, tmp_path)
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     _feed(files, src, 2)
-    jobs.run_order_totals(spark, src, out).awaitTermination()
+    jobs.run_order_totals(spark, src, out, files_per_batch=1).awaitTermination()
     _feed(files, src, len(files))
-    jobs.run_order_totals(spark, src, out).awaitTermination()
+    jobs.run_order_totals(spark, src, out, files_per_batch=1).awaitTermination()
     got = rows_of_spark(jobs.current_order_totals(spark, out))
     orders = read_table(spark, path, "pos_orders")
     lines = read_table(spark, path, "order_lines")
@@ -58,9 +58,9 @@ def test_inventory_ledger_stream_equals_batch(spark, root, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     products = read_table(spark, path, "products")
     _feed(files, src, 1)
-    jobs.run_inventory_ledger(spark, src, products, out).awaitTermination()
+    jobs.run_inventory_ledger(spark, src, products, out, files_per_batch=1).awaitTermination()
     _feed(files, src, len(files))
-    jobs.run_inventory_ledger(spark, src, products, out).awaitTermination()
+    jobs.run_inventory_ledger(spark, src, products, out, files_per_batch=1).awaitTermination()
     cols = ["order_item_id", "product_id", "quantity", "previous_stock", "new_stock"]
     got = rows_of_spark(jobs.ledger_table(spark, out).select(*cols))
     want = rows_of_spark(retail.inventory_ledger(read_table(spark, path, "order_lines"), products).select(*cols))
@@ -74,9 +74,9 @@ def test_payment_stream_admits_first_arrivals(spark, root, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     bills = read_table(spark, path, "patient_bills")
     _feed(files, src, 2)
-    jobs.run_payments(spark, src, bills, out).awaitTermination()
+    jobs.run_payments(spark, src, bills, out, files_per_batch=1).awaitTermination()
     _feed(files, src, len(files))
-    jobs.run_payments(spark, src, bills, out).awaitTermination()
+    jobs.run_payments(spark, src, bills, out, files_per_batch=1).awaitTermination()
     got = rows_of_spark(jobs.bill_status_from_decisions(spark, out, bills))
     # Batch twin: admission over the first arrival of every payment id.
     payments = read_table(spark, path, "bill_payments")
@@ -101,10 +101,10 @@ def test_daily_sales_stream_equals_batch(spark, root, tmp_path):
     osrc, lsrc, out = str(tmp_path / "o"), str(tmp_path / "l"), str(tmp_path / "out")
     _feed(ofiles, osrc, 1)
     _feed(lfiles, lsrc, 1)
-    jobs.run_daily_sales(spark, osrc, lsrc, out).awaitTermination()
+    jobs.run_daily_sales(spark, osrc, lsrc, out, files_per_batch=1).awaitTermination()
     _feed(ofiles, osrc, len(ofiles))
     _feed(lfiles, lsrc, len(lfiles))
-    jobs.run_daily_sales(spark, osrc, lsrc, out).awaitTermination()
+    jobs.run_daily_sales(spark, osrc, lsrc, out, files_per_batch=1).awaitTermination()
     got = rows_of_spark(jobs.daily_sales_table(spark, out))
     want = rows_of_spark(retail.daily_sales_summary(read_table(spark, path, "pos_orders"),
                                                     read_table(spark, path, "order_lines")))
@@ -144,7 +144,7 @@ def test_inventory_ledger_stream_places_late_lines(spark, tmp_path):
     for ids in ([(1, 7), (2, 7), (5, 7), (9, 99)], [(3, 7), (2, 7), (6, 7), (4, 8)]):
         rows = [(i, 1, product, 1, i, None, None) for i, product in ids]
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
-        jobs.run_inventory_ledger(spark, src, products, out).awaitTermination()
+        jobs.run_inventory_ledger(spark, src, products, out, files_per_batch=1).awaitTermination()
     got = [tuple(r) for r in jobs.ledger_table(spark, out).orderBy("order_item_id")
            .select("order_item_id", "previous_stock", "new_stock").collect()]
     assert got == [(1, 100, 99), (2, 99, 97), (3, 97, 94), (4, 5, 1), (5, 94, 89), (6, 89, 83)]
@@ -163,7 +163,7 @@ def test_payment_that_lost_its_bill_is_withdrawn(spark, tmp_path):
         columns = [F.col(f.name) if f.name in payments.columns else F.lit(None).cast(f.dataType).alias(f.name)
                    for f in SCHEMAS["bill_payments"]]
         payments.select(*columns).coalesce(1).write.mode("append").parquet(src)
-        jobs.run_payments(spark, src, bills, out).awaitTermination()
+        jobs.run_payments(spark, src, bills, out, files_per_batch=1).awaitTermination()
     assert [r.paid for r in jobs.bill_status_from_decisions(spark, out, bills).collect()] == [Decimal("10.00")]
 
 
@@ -184,7 +184,7 @@ def test_late_line_writes_one_small_row_and_repairs_add_up(spark, tmp_path):
         if not late:
             table("pos_orders", orders).coalesce(1).write.mode("append").parquet(osrc)
         table("order_lines", late or lines).coalesce(1).write.mode("append").parquet(lsrc)
-        jobs.run_daily_sales(spark, osrc, lsrc, out).awaitTermination()
+        jobs.run_daily_sales(spark, osrc, lsrc, out, files_per_batch=1).awaitTermination()
     log = spark.read.parquet(os.path.join(out, "changes"))
     last = log.filter(F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]).collect()
     assert [(r.sale_date, r.orders, r.sales, r.tax) for r in last] == [
@@ -193,3 +193,21 @@ def test_late_line_writes_one_small_row_and_repairs_add_up(spark, tmp_path):
     for _ in range(2):
         jobs.repair_days(spark, *more, out)
         assert rows_of_spark(jobs.daily_sales_table(spark, out)) == rows_of_spark(retail.daily_sales_summary(*more))
+
+
+@pytest.mark.parametrize("name", ["daily_sales"])
+def test_small_files_share_a_micro_batch(spark, name, tmp_path):
+    """Eight small files of every streamed table take one micro-batch and one look at the state; the session's settings stay."""
+    path = sf_dir("odd")
+    source = {t: str(tmp_path / t) for t in ("pos_orders", "order_lines", "bill_payments")}
+    for table, folder in source.items():
+        read_table(spark, path, table).repartition(8).write.parquet(folder)
+    products, bills = read_table(spark, path, "products"), read_table(spark, path, "patient_bills")
+    out = str(tmp_path / "out")
+    query = {"daily_sales": lambda: jobs.run_daily_sales(spark, source["pos_orders"], source["order_lines"], out),
+             "payments": lambda: jobs.run_payments(spark, source["bill_payments"], bills, out),
+             "order_totals": lambda: jobs.run_order_totals(spark, source["order_lines"], out),
+             "inventory_ledger": lambda: jobs.run_inventory_ledger(spark, source["order_lines"], products, out)}[name]()
+    query.awaitTermination()
+    assert [f for f in os.listdir(os.path.join(out, "_checkpoint", "commits")) if f.isdigit()] == ["0"]
+    assert spark.conf.get(jobs.STATE_STORE, None) is None
