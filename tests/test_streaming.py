@@ -195,7 +195,7 @@ def test_late_line_writes_one_small_row_and_repairs_add_up(spark, tmp_path):
         assert rows_of_spark(jobs.daily_sales_table(spark, out)) == rows_of_spark(retail.daily_sales_summary(*more))
 
 
-@pytest.mark.parametrize("name", ["daily_sales", "payments", "order_totals"])
+@pytest.mark.parametrize("name", ["daily_sales", "payments", "order_totals", "inventory_ledger"])
 def test_small_files_share_a_micro_batch(spark, name, tmp_path):
     """Eight small files of every streamed table take one micro-batch and one look at the state; the session's settings stay."""
     path = sf_dir("odd")
