@@ -197,12 +197,18 @@ def test_late_line_writes_one_small_row_and_repairs_add_up(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["daily_sales", "payments", "order_totals", "inventory_ledger"])
 def test_small_files_share_a_micro_batch(spark, name, tmp_path):
-    """Eight small files of every streamed table take one micro-batch and one look at the state; the session's settings stay."""
-    path = sf_dir("odd")
+    """Eight small files of made-up rows take one micro-batch and one look at the state; the session's settings stay."""
+    values = {"timestamp": "2025-01-01 12:00:00", "date": "2025-01-01", "string": "completed"}
+
+    def table(of):
+        return spark.range(16).select(*[
+            (F.col("id") if f.dataType.typeName() == "long" else F.lit(values.get(f.dataType.typeName(), 1))).cast(f.dataType).alias(f.name)
+            for f in SCHEMAS[of]])
+
     source = {t: str(tmp_path / t) for t in ("pos_orders", "order_lines", "bill_payments")}
-    for table, folder in source.items():
-        read_table(spark, path, table).repartition(8).write.parquet(folder)
-    products, bills = read_table(spark, path, "products"), read_table(spark, path, "patient_bills")
+    for of, folder in source.items():
+        table(of).repartition(8).write.parquet(folder)
+    products, bills = table("products"), table("patient_bills")
     out = str(tmp_path / "out")
     query = {"daily_sales": lambda: jobs.run_daily_sales(spark, source["pos_orders"], source["order_lines"], out),
              "payments": lambda: jobs.run_payments(spark, source["bill_payments"], bills, out),
@@ -211,3 +217,8 @@ def test_small_files_share_a_micro_batch(spark, name, tmp_path):
     query.awaitTermination()
     assert [f for f in os.listdir(os.path.join(out, "_checkpoint", "commits")) if f.isdigit()] == ["0"]
     assert spark.conf.get(jobs.STATE_STORE, None) is None
+    rows = {"daily_sales": lambda: jobs.daily_sales_table(spark, out).select("total_orders").first()[0],
+            "payments": lambda: jobs.payment_decisions(spark, out).count(),
+            "order_totals": lambda: jobs.current_order_totals(spark, out).count(),
+            "inventory_ledger": lambda: jobs.ledger_table(spark, out).count()}[name]()
+    assert rows == 16
