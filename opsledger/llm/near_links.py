@@ -37,6 +37,7 @@ PAIRS_AT_ONCE = 4096
 CROWD = 64               # nodes under a key from which on they are compared in blocks
 BLOCK = 512              # nodes of a block
 BLOCK_BYTES = 1 << 23    # and the size of their items
+TASK_LINKS = 1 << 17     # links that one task unites
 
 
 class Bounds(NamedTuple):
@@ -210,13 +211,18 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*roots)], names=["a", "b"])
 
 
-def unite(links: DataFrame) -> DataFrame:
+def unite(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """``(node, label)``: the smallest node reachable over ``links`` (``a, b``) from each node in them.
 
     Links are first united within tasks, which leaves fewer links than nodes
-    per task, then across tasks.
+    per task.  What is left is dealt to as many tasks as it fills; rounds across
+    tasks follow only if it fills more than one.
     """
-    united = links.filter("a != b").mapInArrow(_joined, "a long, b long").filter("a != b").distinct().checkpoint()
+    united = links.filter("a != b").mapInArrow(_joined, "a long, b long").filter("a != b").checkpoint()
+    tasks = -(-united.count() // task_links)
+    if tasks <= 1:
+        return united.coalesce(1).mapInArrow(_joined, "a long, b long").toDF("node", "label").checkpoint()
+    united = united.coalesce(tasks).mapInArrow(_joined, "a long, b long").filter("a != b").distinct().checkpoint()
     arcs = united.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     arcs = arcs.unionByName(united.select(F.col("b").alias("src"), F.col("a").alias("dst")))
     return (connected_components(arcs.select(F.col("src").alias("v")).distinct(), arcs)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from opsledger.llm.batches import small_text_batches
 from opsledger.llm.near_links import connect
 from opsledger.llm.words import mix, word_hashes
-from opsledger.session import checkpoint_root
+from opsledger.session import checkpoint_root, short_lived_shuffles
 
 SLOTS = 127              # signature length, a prime
 BAND_ROWS = 5            # slots that must agree
@@ -178,11 +178,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     checkpoint_root(docs.sparkSession)
     small_text_batches(docs.sparkSession)
-    sketches = _sketches(rows, width).checkpoint()
-    # A node is a distinct set.  Its number is fixed by the checkpoint.
-    nodes = (sketches.filter("digest is not null and doc_id is not null").groupBy("digest")
-             .agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"))
-             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    with short_lived_shuffles(docs.sparkSession):
+        sketches = _sketches(rows, width).checkpoint()
+        # A node is a distinct set.  Its number is fixed by the checkpoint.
+        nodes = (sketches.filter("digest is not null and doc_id is not null").groupBy("digest")
+                 .agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"))
+                 .withColumn("node", F.monotonically_increasing_id()).checkpoint())
 
     def full_sets(wanted: DataFrame) -> DataFrame:
         named = nodes.select("node", "digest", "first_id").join(wanted, "node")
@@ -198,7 +199,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return (texts.select("doc_id", "text").mapInArrow(sets_of, "digest string, item binary")
                 .join(named, "digest").select("node", "item").dropDuplicates(["node"]))
 
-    labels = connect(nodes.select("node", F.explode("keys").alias("key")), full_sets, _jaccard, jaccard_matrix, similarity)
+    with short_lived_shuffles(docs.sparkSession):
+        labels = connect(nodes.select("node", F.explode("keys").alias("key")), full_sets, _jaccard, jaccard_matrix, similarity)
     labelled = nodes.select("node", "digest", "first_id").join(labels, "node", "left")
     groups = labelled.filter("label is not null").groupBy("label").agg(F.min("first_id").alias("least_id"))
     of_digest = (labelled.join(groups, "label", "left")

@@ -44,7 +44,7 @@ LATIN_PRETOKEN = re.compile(
     f"'(?:[stmd]|re|ve|ll)| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+"
     f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 BLOCK = 1 << 16          # characters taken from a text at a time
-REMEMBERED = 400_000     # pieces whose tokens a task keeps at hand
+REMEMBERED = 100_000     # pieces whose tokens a task keeps at hand
 LONG_PIECE = 64          # longer pieces are not remembered
 ROWS_BYTES = 1 << 23     # size of a returned batch
 
